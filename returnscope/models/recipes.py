@@ -4,13 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.models.base import Baseline, Learner, Model
 from returnscope.models.encoding import FeatureSet, summarize
 from returnscope.models.logistic import Logistic
-from returnscope.models.periods import TEST, TRAIN, Periods, in_split
+from returnscope.models.periods import N_FOLDS, TEST, TRAIN, Periods, in_split
 from returnscope.models.trees import Boosting, Forest
 from returnscope.orders.history import HISTORY_COLUMNS
 from returnscope.orders.leakage import require_no_leaks
@@ -20,22 +20,27 @@ UNUSABLE = "unusable"
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train a model from a feature table. Earlier ``candidates`` win ties."""
+    """How to train a model from a feature table.
+
+    Earlier ``candidates`` win ties. The winner is cross-validated on ``n_folds`` folds, if any.
+    """
 
     name: str
     features: FeatureSet
     periods: Periods
     candidates: Mapping[str, Learner]
+    n_folds: int = 0
 
     def __post_init__(self):
         require_no_leaks(self.features.names)
 
-    def examples(self, feature_table: DataFrame) -> DataFrame:
-        """The columns that training needs, with each order's ``split``.
+    def is_usable(self, orders: DataFrame) -> Column:
+        """Whether an order falls in one of the periods and has no null numeric."""
+        return self.periods.through(TEST) & self.features.is_complete(orders)
 
-        Orders outside all periods or with a null numeric get the split ``UNUSABLE``.
-        """
-        is_usable = self.periods.through(TEST) & self.features.is_complete(feature_table)
+    def examples(self, feature_table: DataFrame) -> DataFrame:
+        """The columns that training needs, with each order's ``split`` or else ``UNUSABLE``."""
+        is_usable = self.is_usable(feature_table)
         split = F.when(is_usable, self.periods.split()).otherwise(UNUSABLE).alias("split")
         return feature_table.select("order_id", "order_date", "returned", *self.features.names, split)
 
@@ -70,6 +75,7 @@ ORDER_MODEL = Recipe(
             n_trees=200, depth=4, learning_rate=0.08, row_share=0.9, feature_share=0.9
         ),
     },
+    n_folds=N_FOLDS,
 )
 
 # Learns straight from the order database, with smoothed customer and market rates.

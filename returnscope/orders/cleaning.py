@@ -10,6 +10,7 @@ CLEAN_NAMES = {
     "total_quantity": "quantity",
     "average_discount": "discount",
 }
+AMOUNTS = ("order_value", "quantity", "discount", "max_discount")
 
 
 def clean(delivered: DataFrame, *columns: str) -> DataFrame:

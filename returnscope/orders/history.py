@@ -14,6 +14,7 @@ from returnscope.operators.asof import totals_before, with_totals_before
 from returnscope.operators.reshape import named
 from returnscope.operators.running_totals import running_totals
 
+EVENT_COLUMNS = ("customer_id", "order_date", "order_value", "returned")
 TOTALS = ("n_orders", "n_returns", "value_sum", "n_values")
 HISTORY_COLUMNS = (
     "previous_order_count",
@@ -66,42 +67,47 @@ def with_previous_returns(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_smoothed_rates(placed: DataFrame) -> DataFrame:
-    """Flattened database orders with calendar fields and smoothed customer and market rates.
-
-    ``placed`` is read several times, so it should be a stored table.
-    """
-    returned = F.col("returned")
-    by_customer = running_totals(
-        placed,
+def with_customer_rate(orders: DataFrame) -> DataFrame:
+    """Orders with their customer's earlier counts and smoothed return rate."""
+    totals = running_totals(
+        orders,
         ["customer_id"],
         placement_order(),
-        sums={"historical_orders": F.lit(1), "historical_returns": returned},
+        sums={"historical_orders": F.lit(1), "historical_returns": F.col("returned")},
         maxima={"last_date": F.col("order_date")},
     )
-    by_market = running_totals(
-        placed.where(F.col("market").isNotNull()),
-        ["market"],
-        placement_order(),
-        sums={"market_historical_orders": F.lit(1), "market_historical_returns": returned},
-    ).select("order_id", "market_historical_orders", "market_historical_returns")
-    return by_customer.join(by_market, "order_id", "left").select(
-        *placed.columns,
-        *named(calendar_fields()),
+    rate = smoothed_rate("historical_returns", "historical_orders")
+    return totals.select(
+        *orders.columns,
         days_since("last_date", "order_date").alias("days_since_previous_order"),
         "historical_orders",
         "historical_returns",
-        smoothed_rate("historical_returns", "historical_orders").alias(
-            "customer_historical_return_rate"
-        ),
-        "market_historical_orders",
-        "market_historical_returns",
-        smoothed_rate("market_historical_returns", "market_historical_orders").alias(
-            "market_historical_return_rate"
-        ),
+        rate.alias("customer_historical_return_rate"),
     )
 
 
+def with_market_rate(orders: DataFrame) -> DataFrame:
+    """Orders with their market's earlier counts and smoothed return rate; null without a market."""
+    sums = {"n_orders": F.lit(1), "n_returns": F.col("returned")}
+    history = {
+        "market_historical_orders": F.col("n_orders"),
+        "market_historical_returns": F.col("n_returns"),
+        "market_historical_return_rate": smoothed_rate("n_returns", "n_orders"),
+    }
+    has_market = F.col("market").isNotNull()
+    return running_totals(orders, ["market"], placement_order(), sums).select(
+        *orders.columns, *(F.when(has_market, value).alias(name) for name, value in history.items())
+    )
+
+
+def with_placement_features(placed: DataFrame) -> DataFrame:
+    """Flattened database orders with calendar fields and smoothed customer and market rates.
+
+    ``placed`` is read several times, so it should be a stored table.
+    """
+    return with_market_rate(with_customer_rate(placed.withColumns(calendar_fields())))
+
+
 def order_events(orders: DataFrame) -> DataFrame:
     """Clean orders as dated additions to their customer's ``TOTALS``."""
     return orders.select("customer_id", "order_date", *named(order_measures()))

@@ -1,0 +1,7 @@
+-- The 400 most active customers whose id contains 'eb.' in any case.
+SELECT customer_id, (row_number() OVER (ORDER BY n_orders DESC, customer_id))::INT AS rank_no,
+    n_orders, n_returns, last_order,
+    (SELECT count(DISTINCT customer_id) FROM labeled_orders) AS n_total
+FROM ${customer_profiles}
+WHERE contains(lower(customer_id), 'eb.')
+QUALIFY rank_no <= 400

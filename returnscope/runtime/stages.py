@@ -3,25 +3,28 @@
 import logging
 from collections.abc import Callable, Mapping
 
+from pyspark.sql import DataFrame
+
 from returnscope.runtime.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Stages = Mapping[str, Callable[[], object]]
+Stages = Mapping[str, Callable[[], DataFrame]]
+
 
+def run_stage(stages: Stages, name: str) -> DataFrame:
+    """Run one stage alone, from the outputs that were stored before it."""
+    if name not in stages:
+        raise ValueError(f"There is no stage '{name}'; choose from {', '.join(stages)}")
+    return stages[name]()
 
-def run_stages(warehouse: Warehouse, job: str, stages: Stages, only: str | None = None) -> None:
+
+def run_stages(warehouse: Warehouse, job: str, stages: Stages) -> None:
     """Run ``stages`` in order, stopping at the first failure.
 
-    A run that stopped early is resumed after its last finished stage; after a complete run, the
-    next one starts from the top. ``only`` runs one stage from the outputs stored before it.
+    A run that stopped early is resumed after its last finished stage. After a complete run, the
+    next one starts from the top.
     """
-    if only is not None:
-        if only not in stages:
-            raise ValueError(f"{job} has no stage '{only}'; choose from {', '.join(stages)}")
-        stages[only]()
-        return
-
     progress = f"{job}_progress"
     finished = warehouse.read_note(progress)["finished"] if warehouse.has(progress) else []
     if set(stages) <= set(finished):
