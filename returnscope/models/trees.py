@@ -120,6 +120,9 @@ def _fit(
     )
     with cached(design):
         ensemble = estimator.fit(design)
+    if isinstance(ensemble, RandomForestClassificationModel):
+        # The training summary holds the session, which cannot always be sent to the scoring tasks.
+        ensemble._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
     return TreeModel(encoder, ensemble.setRawPredictionCol("").setPredictionCol(""))
 
 

@@ -1,8 +1,11 @@
-"""Compare a job's result with its plain-SQL definition."""
+"""Compare results with expected rows and with plain-SQL definitions."""
 
 import math
+from datetime import datetime
+from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from returnscope.definitions import definition
@@ -11,6 +14,7 @@ from returnscope.sources.schemas import SCHEMAS
 DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
+    "timestamp": "TIMESTAMP WITH TIME ZONE",
     "array<string>": "VARCHAR[]",
     "array<int>": "INTEGER[]",
 }
@@ -20,15 +24,28 @@ def database(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in ``data_dir``."""
     connection = duckdb.connect()
     for table in SCHEMAS:
-        path = data_dir / f"{table}.parquet"
+        path = Path(data_dir, f"{table}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(table)
     return connection
 
 
+def query(data_dir, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the tables in ``data_dir``."""
+    with database(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
+def defined_frame(data_dir, name: str) -> pd.DataFrame:
+    """The result of the definition called ``name``."""
+    with database(data_dir) as connection:
+        return connection.sql(definition(name)).df()
+
+
 def assert_same_rows(actual, expected) -> None:
     """Both hold the same rows in any order, doubles agreeing to about nine digits."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_agree, got, wanted)), f"{got} != {wanted}"
@@ -41,12 +58,22 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir) -> None:
         columns = [(column, DUCKDB_TYPES.get(kind, kind.upper())) for column, kind in result.dtypes]
         wanted = list(zip(expected.columns, map(str, expected.types)))
         assert columns == wanted, f"{columns} != {wanted}"
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert_same_rows(result, expected.fetchall())
+
+
+def _sorted_rows(rows) -> list[tuple]:
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
+    return sorted((tuple(map(_comparable, row)) for row in rows), key=_sort_key)
+
+
+def _comparable(value):
+    return int(value.timestamp()) if isinstance(value, datetime) else value
 
 
 def _sort_key(row: tuple) -> tuple:
     exact = [None if isinstance(value, float) else value for value in row]
-    return repr(exact), [(index, value) for index, value in enumerate(row) if isinstance(value, float)]
+    doubles = [(index, value) for index, value in enumerate(row) if isinstance(value, float)]
+    return repr(exact), doubles
 
 
 def _agree(got, wanted) -> bool:
