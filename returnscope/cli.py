@@ -9,12 +9,15 @@ from returnscope.jobs import all_jobs
 from returnscope.runtime.warehouse import Warehouse
 from returnscope.session import build_session
 
+WRITERS = {"parquet": Warehouse.write, "csv": Warehouse.write_csv, "json": Warehouse.write_json}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, show the start of its result, and store all of it if asked to."""
     options = vars(build_parser().parse_args(arguments))
     name, data_dir, output_dir = options.pop("job"), options.pop("data"), options.pop("output")
     save_as, n_shown = options.pop("save_as"), options.pop("show")
+    write = WRITERS[options.pop("format")]
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("returnscope").setLevel(logging.INFO)
 
@@ -26,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["output_dir"] = warehouse.root
     result = function(spark, data_dir, **options)
     if save_as:
-        result = warehouse.write(save_as, result)
+        result = write(warehouse, save_as, result)
     result.show(n_shown, truncate=40)
     if publishes or save_as:
         print(f"Outputs are in {warehouse.root}")
@@ -47,6 +50,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     command.add_argument("--data", required=True, metavar="DIR", help="folder of the input tables")
     command.add_argument("--output", metavar="DIR", help="folder to publish to")
     command.add_argument("--save-as", metavar="TABLE", help="also publish the result as this table")
+    command.add_argument("--format", choices=WRITERS, default="parquet", help="of --save-as")
     command.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
     for parameter in inspect.signature(function).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:

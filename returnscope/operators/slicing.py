@@ -20,6 +20,9 @@ from returnscope.functions.literals import constant
 MIN_SLICE_ROWS_SETTING = "spark.returnscope.minSliceRows"
 MIN_SLICE_ROWS = 25_000
 
+# Sources of no more than this size cannot overload a task, so they are not even sampled.
+SMALL_SOURCE_BYTES = 4 * 2**20
+
 SAMPLES_PER_SLICE = 16
 SLICES_PER_PARTITION = 4
 SAMPLE_SIZE_RANGE = (20_000, 1_000_000)
@@ -58,7 +61,12 @@ class Slicing:
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Slicing | None:
-    """Find where to cut the groups of ``keys`` along ``order``; None if all fit in a task."""
+    """Find where to cut the groups of ``keys`` along ``order``; None if each fits in a task.
+
+    A table without ``keys`` is one group, and always gets a slicing.
+    """
+    if keys and _has_small_sources(rows):
+        return None
     settings = rows.sparkSession.conf
     wanted_slices = SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
@@ -69,20 +77,29 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     limit = min(max(SAMPLES_PER_SLICE * wanted_slices, fewest), most)
     sample = _sample(rows.select(*fields), SAMPLES_PER_SLICE / min_rows, limit)
 
-    groups = defaultdict(list)
+    groups = defaultdict(list, {} if keys else {(): []})
     for place in sorted(sample, key=_nulls_first):
         groups[place[: len(keys)]].append(tuple(place))
 
     stride = max(SAMPLES_PER_SLICE, len(sample) // wanted_slices)
     cuts, runs = [], [0]
     for group, places in groups.items():
-        if inner := places[stride::stride]:
+        inner = places[stride::stride]
+        if inner or not keys:
             first_slice = len(cuts) + 1
             cuts += [(*group, _OPENS), *inner, (*group, _CLOSES)]
             runs += [first_slice] * (len(inner) + 1) + [len(cuts)]
     return Slicing(F.struct(*fields), cuts, runs) if cuts else None
 
 
+def _has_small_sources(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is small, and within what the session would broadcast."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(leaves.apply(index).computeStats().sizeInBytes() for index in range(leaves.size()))
+    broadcast_limit = rows._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return size <= min(SMALL_SOURCE_BYTES, broadcast_limit)
+
+
 def _sample(places: DataFrame, rate: float, limit: int) -> list[Row]:
     """At most ``limit`` rows, drawn by hash so that Spark can push the draw down to the scan."""
     draw = F.xxhash64(*places.columns) / 2.0**64 + 0.5

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from returnscope.jobs import job
 from returnscope.models import attribution, shapley
-from returnscope.models.periods import VALIDATION, in_split
+from returnscope.models.periods import TRAIN, VALIDATION, in_split
 from returnscope.models.recipes import ORDER_MODEL
 from returnscope.models.store import SavedModel, save_model
 from returnscope.models.trees import SEED
@@ -59,8 +59,7 @@ def tree_shapley_attribution(
     the boosted model and in probability for the forest. Rows with ``scope`` 'overall' give the 15
     largest mean absolute values. Publishes the model, ``shapley_by_order`` and ``shapley_overall``.
     """
-    if candidate not in TREE_CANDIDATES:
-        raise ValueError(f"candidate must be one of {', '.join(TREE_CANDIDATES)}")
+    _require_trees(candidate)
     warehouse = Warehouse(spark, output_dir)
     examples = read_examples(spark, data_dir, through=VALIDATION)
     saved = _fit_and_reload(candidate, examples, warehouse)
@@ -86,6 +85,24 @@ def permutation_importance(
     return permutation_losses(model, ORDER_MODEL.features, in_split(examples, VALIDATION), seed)
 
 
+@job
+def split_gain_importance(
+    spark: SparkSession, data_dir: str, *, candidate: str = "forest"
+) -> DataFrame:
+    """Report each feature's share of the impurity that a tree model's splits remove in training.
+
+    A category's indicators count together. This needs no pass beyond the fit, but it favours
+    features with many distinct values, which ``permutation_importance`` does not.
+    """
+    _require_trees(candidate)
+    model = ORDER_MODEL.fit(candidate, read_examples(spark, data_dir, through=TRAIN))
+    columns = [*model.encoder.centers, *(name for name, _ in model.encoder.indicators)]
+    shares = model.ensemble.featureImportances.toArray().tolist()
+    records = [{"feature": name, "share": share} for name, share in zip(columns, shares)]
+    inputs = small_table(spark, records, "feature string, share double")
+    return inputs.groupBy("feature").agg(F.sum("share").alias("importance"))
+
+
 def publish_global_attribution(examples: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fit and save the logistic model on stored ``examples``, and publish its reloaded ranking."""
     model = _fit_and_reload("logistic", examples, warehouse).model
@@ -95,6 +112,11 @@ def publish_global_attribution(examples: DataFrame, warehouse: Warehouse) -> Dat
     return published
 
 
+def _require_trees(candidate: str) -> None:
+    if candidate not in TREE_CANDIDATES:
+        raise ValueError(f"The candidate must be one of {', '.join(TREE_CANDIDATES)}")
+
+
 def _fit_and_reload(candidate: str, examples: DataFrame, warehouse: Warehouse) -> SavedModel:
     model = ORDER_MODEL.fit(candidate, examples)
     return save_model(warehouse, f"{candidate}_model", model, ORDER_MODEL.features)

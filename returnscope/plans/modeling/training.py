@@ -126,11 +126,18 @@ def train_placement_models(
     return candidates
 
 
-def serving_model(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> SavedModel:
-    """The logistic model that scores requests, with its threshold locked on validation.
+def serving_model(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse, choice: str = "logistic"
+) -> SavedModel:
+    """The saved model that scores requests, with its threshold locked on validation.
 
-    It is loaded from ``warehouse``, where it is first fitted and saved if need be.
+    The 'logistic' one is first fitted and saved if ``warehouse`` lacks it. The 'selected' one is
+    the winner of an earlier training run.
     """
+    if choice == "selected":
+        return selected_model(ORDER_MODEL, warehouse)
+    if choice != "logistic":
+        raise ValueError(f"The model must be 'logistic' or 'selected', not '{choice}'")
     if warehouse.has("serving_model"):
         return load_model(warehouse, "serving_model")
     examples = read_examples(spark, data_dir, through=VALIDATION)

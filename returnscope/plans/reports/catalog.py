@@ -16,7 +16,7 @@ from returnscope.runtime.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Report:
-    """A query on the table ``{orders}``, which is the clean orders.
+    """A query on the table ``clean_orders``.
 
     The query gives ``n_orders`` and ``n_returns`` for each value of its ``label`` column, and
     ``reads`` names the columns that it needs besides ``returned``.
@@ -39,7 +39,16 @@ class Report:
 
     def run(self, orders: DataFrame) -> DataFrame:
         """The report's rows."""
-        return orders.sparkSession.sql(self.statement, orders=orders)
+        return query_orders(orders, self.statement)
+
+
+def query_orders(orders: DataFrame, statement: str, parameters: dict | None = None) -> DataFrame:
+    """Run a Spark SQL statement that reads ``orders`` as the table ``clean_orders``.
+
+    Values for ``:name`` markers go in ``parameters``, never into the statement's text.
+    """
+    orders.createOrReplaceTempView("clean_orders")
+    return orders.sparkSession.sql(statement, parameters)
 
 
 _COUNTS = "count(*) AS n_orders, count_if(returned = 1) AS n_returns"
@@ -53,7 +62,7 @@ def _rate_by(column: str, title: str) -> Report:
         order_by=f"return_rate DESC, {column} NULLS LAST",
         query=f"""
             SELECT {column}, {_COUNTS}, avg(returned) AS return_rate
-            FROM {{orders}}
+            FROM clean_orders
             GROUP BY ALL""",
     )
 
@@ -64,7 +73,7 @@ REPORTS = {
         reads=(),
         label="scope",
         order_by="scope",
-        query=f"SELECT 'all' AS scope, {_COUNTS}, avg(returned) AS return_rate FROM {{orders}}",
+        query=f"SELECT 'all' AS scope, {_COUNTS}, avg(returned) AS return_rate FROM clean_orders",
     ),
     "by_segment": _rate_by("segment", "Returns in each customer segment"),
     "by_region": _rate_by("region", "Returns in each region"),
@@ -78,7 +87,7 @@ REPORTS = {
                 avg(order_value) AS avg_order_value,
                 avg(discount) AS avg_discount,
                 avg(quantity) AS avg_quantity
-            FROM {{orders}}
+            FROM clean_orders
             GROUP BY ALL""",
     ),
     "top_repeat_returners": Report(
@@ -90,7 +99,7 @@ REPORTS = {
         query=f"""
             SELECT customer_id, {_COUNTS},
                 avg(returned) AS customer_return_rate, avg(order_value) AS avg_order_value
-            FROM {{orders}}
+            FROM clean_orders
             GROUP BY ALL
             HAVING n_orders >= 3""",
     ),
@@ -104,7 +113,7 @@ REPORTS = {
                 CASE WHEN discount = 0 THEN '0%' WHEN discount <= 0.2 THEN '0-20%'
                     WHEN discount <= 0.4 THEN '20-40%' ELSE '>40%' END AS discount_bucket,
                 {_COUNTS}, avg(returned) AS return_rate
-            FROM {{orders}}
+            FROM clean_orders
             GROUP BY ALL""",
     ),
     "above_average_customers": Report(
@@ -114,7 +123,7 @@ REPORTS = {
         order_by="customer_return_rate DESC, customer_id",
         limit=10,
         query=f"""
-            WITH customers AS (SELECT customer_id, {_COUNTS} FROM {{orders}} GROUP BY ALL),
+            WITH customers AS (SELECT customer_id, {_COUNTS} FROM clean_orders GROUP BY ALL),
             rates AS (
                 SELECT *, n_returns / n_orders AS customer_return_rate,
                     (SELECT sum(n_returns) / sum(n_orders) FROM customers) AS overall_return_rate
@@ -132,7 +141,7 @@ REPORTS = {
                 if(previous_return_count > 0, 'had_previous_return', 'no_previous_return')
                     AS history_group,
                 {_COUNTS}, avg(returned) AS subsequent_return_rate
-            FROM {{orders}}
+            FROM clean_orders
             GROUP BY ALL""",
     ),
 }
@@ -146,6 +155,14 @@ def run_report(spark: SparkSession, data_dir: str, *, name: str = "overall") ->
     return REPORTS[name].run(_orders_with(spark, data_dir, set(REPORTS[name].reads)))
 
 
+@job
+def run_sql(
+    spark: SparkSession, data_dir: str, *, statement: str = "SELECT * FROM clean_orders"
+) -> DataFrame:
+    """Run any Spark SQL statement on the table ``clean_orders``."""
+    return query_orders(read_clean_orders(spark, data_dir), statement)
+
+
 @job
 def order_size_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean value, discount and quantity of returned and other orders."""
@@ -197,7 +214,7 @@ def publish_catalog(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
             "title": F.lit(report.title),
             "columns": F.lit(result.columns),
             "rows": as_list(result, ["rank_no"]),
-            "statement": F.lit(report.statement.format(orders="orders")),
+            "statement": F.lit(report.statement),
         }
         entries[name] = F.struct(*named(entry))
     published = warehouse.write_json("report_catalog", document(warehouse.spark, **entries))

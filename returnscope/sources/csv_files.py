@@ -29,8 +29,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a CSV file or folder. A wrong header, field count or value fails the job."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a CSV file or folder, as text if there is no ``schema``.
+
+    A wrong header, field count or value fails the job.
+    """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No CSV files at {path}")
     # With a null marker that no value equals, Spark keeps "" apart from an empty field.

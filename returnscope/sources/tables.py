@@ -1,4 +1,7 @@
-"""Read the input tables. Each is a Parquet file or folder ``<data_dir>/<table>.parquet``."""
+"""Read the input tables. Each is a Parquet file or folder ``<data_dir>/<table>.parquet``.
+
+The sheets and the labelled orders come from other systems, and may be ``<table>.csv`` instead.
+"""
 
 import re
 from collections.abc import Mapping
@@ -32,14 +35,15 @@ def read_as_delivered(spark: SparkSession, data_dir: str, table: str) -> DataFra
 
 def read_sheet(spark: SparkSession, data_dir: str, sheet: str) -> DataFrame:
     """A workbook sheet in its declared schema, with defaults for the columns it may lack."""
-    return conform(read_as_delivered(spark, data_dir, sheet), sheet, SHEET_DEFAULTS)
+    path = _csv_instead(spark, data_dir, sheet)
+    rows = read_csv(spark, path) if path else read_as_delivered(spark, data_dir, sheet)
+    return conform(rows, sheet, SHEET_DEFAULTS)
 
 
 def read_labeled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled orders as delivered, copies included, from Parquet or else from CSV."""
-    stem = f"{data_dir}/labeled_orders"
-    if not files.exists(spark, f"{stem}.parquet") and files.exists(spark, f"{stem}.csv"):
-        return read_labeled_csv(spark, f"{stem}.csv")
+    """The labelled orders as delivered, copies included."""
+    if path := _csv_instead(spark, data_dir, "labeled_orders"):
+        return read_labeled_csv(spark, path)
     return conform(read_as_delivered(spark, data_dir, "labeled_orders"), "labeled_orders", {})
 
 
@@ -50,20 +54,19 @@ def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def conform(rows: DataFrame, table: str, defaults: Mapping[str, object]) -> DataFrame:
     """Bring ``rows`` to the declared schema of ``table``, whatever their headers' spelling."""
-    found = {}
+    declared, found = SCHEMAS[table], {}
+    if rows.dtypes == list(declared.items()):
+        return rows
     for position, header in enumerate(rows.columns):
         name = normalized_name(header)
         found.setdefault(SHEET_SYNONYMS.get(name, name), f"column_{position}")
-    absent = [name for name in SCHEMAS[table] if name not in found and name not in defaults]
-    if absent:
-        raise ValueError(f"{table} lacks required column(s): {', '.join(absent)}")
+    absent = [name for name in declared if name not in found]
+    if required := [name for name in absent if name not in defaults]:
+        raise ValueError(f"{table} lacks required column(s): {', '.join(required)}")
 
     numbered = rows.toDF(*(f"column_{position}" for position in range(len(rows.columns))))
-    return numbered.select(
-        *(
-            (F.col(found[name]) if name in found else F.lit(defaults[name])).cast(kind).alias(name)
-            for name, kind in SCHEMAS[table].items()
-        )
+    return numbered.withColumns({name: F.lit(defaults[name]) for name in absent}).selectExpr(
+        *(f"CAST({found.get(name, name)} AS {kind}) AS {name}" for name, kind in declared.items())
     )
 
 
@@ -76,3 +79,9 @@ def stream_table(
     pattern = literal.removesuffix("parquet") + "{parquet}"
     reader = spark.readStream.schema(schema_of(table))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+
+def _csv_instead(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    stem = f"{data_dir}/{table}"
+    is_csv = not files.exists(spark, f"{stem}.parquet") and files.exists(spark, f"{stem}.csv")
+    return f"{stem}.csv" if is_csv else None

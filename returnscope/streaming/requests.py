@@ -26,20 +26,21 @@ def stream_score_requests(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    model: str = "logistic",
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Answer each arriving request exactly once with the saved logistic model.
+    """Answer each arriving request exactly once with the saved model.
 
-    Appends to ``live_request_scores`` and ``live_rejected_requests``. If ``output_dir`` holds no
-    model yet, one is trained and saved before the stream starts.
+    ``model`` is chosen as for ``score_requests_batch``, before the stream starts. Appends to
+    ``live_request_scores`` and ``live_rejected_requests``.
     """
     warehouse = Warehouse(spark, output_dir)
     orders = read_clean_orders(spark, data_dir, *EVENT_COLUMNS)
     daily = order_events(orders).groupBy("customer_id", "order_date")
     saved, history = concurrently(
         spark,
-        lambda: serving_model(spark, data_dir, warehouse),
+        lambda: serving_model(spark, data_dir, warehouse, model),
         lambda: materialize(daily.agg(*(F.sum(name).alias(name) for name in TOTALS))),
     )
 
@@ -72,29 +73,27 @@ def stream_request_monitor(
     warehouse = Warehouse(spark, output_dir)
     customers = known_customers(read_labeled_orders(spark, data_dir))
     groups, counts = ["hour_start", "status"], ["n_deliveries", "n_requests"]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
 
     def count(arrivals: DataFrame, batch_id: int) -> None:
         if warehouse.last_batch("request_counts") == batch_id:
             return
-        rows = intake.with_status(arrivals, customers).select(*groups, *counts)
+        requests = arrivals.groupBy("request_id").agg(F.max("request").alias("request"), *sums)
+        rows = intake.with_status(requests.select("request.*", *counts), customers)
         if warehouse.has("request_counts"):
-            rows = rows.unionByName(warehouse.read("request_counts"))
-        totals = rows.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in counts))
-        warehouse.write("request_counts", totals, batch=batch_id)
+            rows = rows.select(*groups, *counts).unionByName(warehouse.read("request_counts"))
+        warehouse.write("request_counts", rows.groupBy(*groups).agg(*sums), batch=batch_id)
 
-    deliveries = stream_table(spark, data_dir, "score_requests", files_per_batch)
-    every_copy = deliveries.withColumns({"n_deliveries": F.lit(1), "n_requests": F.lit(0)})
-    first_copy = first_copies(deliveries, "request_id").withColumns(
-        {"n_deliveries": F.lit(0), "n_requests": F.lit(1)}
-    )
     # Whole hours since the epoch are UTC hours in every session time zone.
     hour = F.floor(F.unix_seconds("received_at") / SECONDS_PER_HOUR) * SECONDS_PER_HOUR
-    arrivals = parse_requests(every_copy.unionByName(first_copy)).select(
-        F.timestamp_seconds(hour).alias("hour_start"),
-        *counts,
-        "customer_id",
-        "is_malformed",
-        "missing",
-        "unreadable",
+    request = F.struct(F.timestamp_seconds(hour).alias("hour_start"), *intake.STATUS_SOURCES)
+    deliveries = stream_table(spark, data_dir, "score_requests", files_per_batch)
+    every_copy = parse_requests(deliveries).select(
+        "request_id", request.alias("request"), F.lit(1).alias("n_deliveries")
+    )
+    # An id is new in the batch of its first delivery, so the two rows meet there.
+    new_ids = first_copies(deliveries.select("request_id"), "request_id")
+    arrivals = every_copy.unionByName(
+        new_ids.withColumn("n_requests", F.lit(1)), allowMissingColumns=True
     )
     return process_stream(arrivals, warehouse, "request_counts", count, every)

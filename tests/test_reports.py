@@ -11,7 +11,8 @@ from returnscope.models.periods import Periods
 from returnscope.models.recipes import Recipe
 from returnscope.plans.quality import database as database_quality
 from returnscope.plans.quality import labeled_orders, leakage
-from returnscope.plans.reports import catalog, customers, database, exploration
+from returnscope.plans.reports import catalog, customers, database, exploration, significance
+from returnscope.runtime.warehouse import Warehouse
 from tests.builders import deliver, load, order
 from tests.comparison import assert_matches_definition, assert_same_rows, defined_frame, query
 
@@ -48,7 +49,7 @@ def test_the_catalogue_document_describes_every_report(spark, tiny, warehouse):
     reports = document(warehouse, "report_catalog")
     assert list(reports) == list(catalog.REPORTS)
     for report in reports.values():
-        assert report["title"] and "FROM orders" in report["statement"]
+        assert report["title"] and "FROM clean_orders" in report["statement"]
         assert [list(row) for row in report["rows"]] == [report["columns"]] * len(report["rows"])
     by_region = catalog.run_report(spark, tiny, name="by_region")
     assert_same_rows(by_region, (row.values() for row in reports["by_region"]["rows"]))
@@ -56,6 +57,21 @@ def test_the_catalogue_document_describes_every_report(spark, tiny, warehouse):
         catalog.run_report(spark, tiny, name="by_moon")
 
 
+def test_any_statement_can_read_the_clean_orders(spark, data):
+    deliver(data, "labeled_orders", [order("A", "O'Neil", None)] * 2 + [order("B", "C", None)])
+    orders = catalog.run_sql(spark, data, statement="SELECT order_id, customer_id FROM clean_orders")
+    statement = "SELECT order_id FROM clean_orders WHERE customer_id = :customer"
+    assert_same_rows(catalog.query_orders(orders, statement, {"customer": "O'Neil"}), [["A"]])
+
+
+def test_an_infinite_risk_ratio_survives_the_json_report(spark, data):
+    deliver(data, "labeled_orders", [order("A", "C", None, region="a"), order("B", "C", None, 1)])
+    tests = significance.group_vs_rest_ztests(spark, data)
+    assert_matches_definition(tests, "group_vs_rest_ztests", data)
+    stored = Warehouse(spark).write_json("tests", tests)
+    assert stored.where("group_label = 'Lakes'").first().risk_ratio == math.inf
+
+
 @pytest.mark.parametrize(
     ("text", "found"),
     [(" B. ", ["ab.", "AB."]), ("%", ["a%_"]), ("b_", []), ("é", ["É"]), ("", None)],

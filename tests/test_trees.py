@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from returnscope.evaluation.metrics import evaluate
@@ -124,6 +125,17 @@ def test_explanation_jobs_cover_all_validation_orders(spark, tiny, few_trees):
     assert_same_rows(importance, [(name, n_orders) for name in brute_force.FEATURES.names])
 
 
+def test_split_gains_are_shares_of_all_features(spark, tiny, few_trees):
+    gains = dict(explanations.split_gain_importance(spark, tiny).collect())
+    assert set(gains) == set(brute_force.FEATURES.names)
+    assert sum(gains.values()) == pytest.approx(1) and min(gains.values()) >= 0
+
+
+def test_a_forest_scores_in_a_session_that_has_observed_metrics(examples):
+    examples.observe(Observation(), F.count("size")).collect()
+    assert len(fit(LEARNERS[0], examples).score(examples).collect()) == 400
+
+
 @pytest.mark.slow
 def test_full_ensembles_rank_about_as_well_as_the_logistic_model(spark, data_root):
     def roc_auc(job):
