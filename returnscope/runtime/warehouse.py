@@ -63,6 +63,15 @@ class Warehouse:
         """The folder that the latest write of ``name`` filled."""
         return f"{self.root}/{name}/{self._published(name).folders[-1]}"
 
+    def superseded(self, name: str) -> list[str]:
+        """The folders of earlier and abandoned writes, which a retention job may remove."""
+        version = self._published(name)
+        return [
+            f"{self.root}/{name}/{folder}"
+            for folder in files.list_names(self.spark, f"{self.root}/{name}")
+            if folder < f"{version.number + 1:08d}" and folder not in version.folders
+        ]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or report; later writes do not affect the result."""
         version = self._published(name)

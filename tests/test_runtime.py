@@ -41,6 +41,16 @@ def test_a_stopped_write_leaves_the_earlier_version(spark, warehouse):
     assert_same_rows(warehouse.read("things"), [("a", 1)])
 
 
+def test_only_folders_that_no_reader_needs_are_superseded(spark, warehouse):
+    warehouse.write("things", pairs(spark, ("a", 1)))
+    replaced = warehouse.location("things")
+    warehouse.write("things", pairs(spark, ("a", 2)))
+    warehouse.append("things", pairs(spark, ("b", 3)), batch=0)
+    with warehouse.replacing("things") as being_written:
+        files.create_text(spark, f"{being_written}/part", "")
+        assert warehouse.superseded("things") == [replaced]
+
+
 def test_reading_what_was_never_published_fails_clearly(warehouse):
     with pytest.raises(FileNotFoundError, match="'things' has not been published"):
         warehouse.read("things")
