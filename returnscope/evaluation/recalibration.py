@@ -64,10 +64,14 @@ def _classes_overlap(scorer: Row) -> bool:
 
 
 def _fit_lines(levels: DataFrame, scorers: list[Row]) -> dict[str, dict]:
-    """Fit on ``x`` rescaled to -1..1 per scorer, which keeps narrow score ranges well conditioned."""
+    """Fit on ``x`` rescaled to -1..1 per scorer, which keeps narrow ranges well conditioned."""
     axes = [
-        {"model": s.model, "middle": (s.all_max + s.all_min) / 2, "span": (s.all_max - s.all_min) / 2}
-        for s in scorers
+        {
+            "model": scorer.model,
+            "middle": (scorer.all_max + scorer.all_min) / 2,
+            "span": (scorer.all_max - scorer.all_min) / 2,
+        }
+        for scorer in scorers
     ]
     start = np.array([[np.log(scorer.pos / scorer.neg), 0.0] for scorer in scorers])
     fit = minimize(lambda points: _derivatives(levels, axes, points), start, MAX_ITERATIONS, 1e-6)

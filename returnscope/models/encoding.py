@@ -59,7 +59,8 @@ class Summary:
 
     def balanced_weights(self) -> tuple[float, float]:
         """The weights of a kept and of a returned order that give both classes equal say."""
-        return self.n_rows / (2 * (self.n_rows - self.n_returns)), self.n_rows / (2 * self.n_returns)
+        n_kept = self.n_rows - self.n_returns
+        return self.n_rows / (2 * n_kept), self.n_rows / (2 * self.n_returns)
 
 
 def summarize(examples: DataFrame, features: FeatureSet) -> Summary:

@@ -100,7 +100,8 @@ class Logistic:
             )
 
         with cached(design):
-            return minimize(derivatives_at, np.zeros((1, size)), self.max_iterations, STEP_TOLERANCE)
+            start = np.zeros((1, size))
+            return minimize(derivatives_at, start, self.max_iterations, STEP_TOLERANCE)
 
     def _quasi_newton(self, train: DataFrame, encoder: Encoder, summary: Summary) -> Minimum:
         design = train.select(

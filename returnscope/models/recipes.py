@@ -42,7 +42,8 @@ class Recipe:
         """The columns that training needs, with each order's ``split`` or else ``UNUSABLE``."""
         is_usable = self.is_usable(feature_table)
         split = F.when(is_usable, self.periods.split()).otherwise(UNUSABLE).alias("split")
-        return feature_table.select("order_id", "order_date", "returned", *self.features.names, split)
+        columns = ("order_id", "order_date", "returned", *self.features.names)
+        return feature_table.select(*columns, split)
 
     def fit(self, candidate: str, examples: DataFrame) -> Model:
         """Fit one candidate on the train split of stored ``examples``."""

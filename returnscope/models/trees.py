@@ -70,7 +70,9 @@ class Forest:
             featureSubsetStrategy="sqrt",
             maxDepth=self.depth(summary.n_rows, int(max_nodes)),
         )
-        encoder = Encoder.learn(summary, standardize=self.standardize, drop_first=features.drop_first)
+        encoder = Encoder.learn(
+            summary, standardize=self.standardize, drop_first=features.drop_first
+        )
         return _fit(estimator, train, encoder, summary.n_rows, summary.balanced_weights())
 
 
@@ -95,7 +97,9 @@ class Boosting:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(self.feature_share),
         )
-        encoder = Encoder.learn(summary, standardize=self.standardize, drop_first=features.drop_first)
+        encoder = Encoder.learn(
+            summary, standardize=self.standardize, drop_first=features.drop_first
+        )
         kept_per_return = (summary.n_rows - summary.n_returns) / summary.n_returns
         return _fit(estimator, train, encoder, summary.n_rows, (1.0, kept_per_return))
 

@@ -71,7 +71,7 @@ def mean_discount() -> Column:
 
 
 def label_orders(orders: DataFrame, returns: DataFrame) -> DataFrame:
-    """Add ``n_return_rows`` and the label ``returned``: any return row counts, whatever its flag."""
+    """Add ``n_return_rows`` and the label ``returned``; a return row's flag does not matter."""
     counts = returns.groupBy("order_id").agg(F.count("*").alias("n_return_rows"))
     return (
         orders.join(counts, "order_id", "left")

@@ -114,7 +114,7 @@ def order_events(orders: DataFrame) -> DataFrame:
 
 
 def with_history_as_of(questions: DataFrame, events: DataFrame, date: str) -> DataFrame:
-    """Add the customer's history strictly before ``date``, and whether the customer ``is_known``."""
+    """Add the customer's history strictly before ``date``, and the flag ``is_known``."""
     dated = events.withColumnRenamed("order_date", date)
     totals = with_totals_before(questions, dated, "customer_id", date, TOTALS)
     return totals.select(*questions.columns, *named(history_fields(date)), "is_known")
@@ -147,7 +147,7 @@ def continue_history(orders: DataFrame, state: DataFrame | None) -> DataFrame:
 
     A customer's state enters as a row ahead of their new orders, which avoids a join on a hot key.
     """
-    steps = orders.select("*", *(value.alias(f"_{name}") for name, value in order_measures().items()))
+    steps = orders.withColumns({f"_{name}": value for name, value in order_measures().items()})
     steps = steps.withColumns({"_date": F.col("order_date"), "_is_order": F.lit(True)})
     if state is not None:
         opening = state.select(

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from returnscope.operators.running_totals import number_rows, running_totals
 
-LINE_COLUMNS = ("order_id", "product_id", "sales", "quantity", "discount", "profit", "shipping_cost")
+LINE_COLUMNS = (
+    "order_id",
+    "product_id",
+    "sales",
+    "quantity",
+    "discount",
+    "profit",
+    "shipping_cost",
+)
 
 # Equal return rows are numbered in runs of this many, so that no array has to hold them all.
 COPIES_PER_RUN = 100_000
@@ -93,7 +101,8 @@ def return_lines(sheet: DataFrame) -> DataFrame:
     copies = F.col("count")
     distinct = sheet.withColumnRenamed("returned", "returned_flag").groupBy(*columns).count()
     placed = running_totals(distinct, [], [*map(F.col, columns)], sums={"n_before": copies})
-    runs = placed.withColumn("start", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_RUN))))
+    starts = F.sequence(F.lit(1), copies, F.lit(COPIES_PER_RUN))
+    runs = placed.withColumn("start", F.explode(starts))
     run = F.sequence("start", F.least(F.col("start") + COPIES_PER_RUN - 1, copies))
     return (
         runs.repartition("n_before", "start")

@@ -14,5 +14,6 @@ SELECT order_id, split, (SELECT count(*) FROM listed)::INT AS width,
     list_sort(list_distinct(list(number))) AS active,
     list_sort(list_distinct(list(if(is_first, NULL, number - listed.feature)))) AS active_drop_first
 FROM cells
-    LEFT JOIN listed ON listed.feature = cells.feature AND listed.text IS NOT DISTINCT FROM cells.text
+    LEFT JOIN listed
+        ON listed.feature = cells.feature AND listed.text IS NOT DISTINCT FROM cells.text
 GROUP BY order_id, split

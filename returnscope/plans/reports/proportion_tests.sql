@@ -1,9 +1,10 @@
--- The two-proportion test for each row of a table `counts` (n1, x1, n2, x2) that the caller defines.
+-- The two-proportion test for each row of the caller's table `counts` (n1, x1, n2, x2).
 -- The normal tail is a power series near the centre and a continued fraction further out.
 WITH rates AS (
     SELECT *, x1 / nullif(n1, 0) AS p1, x2 / nullif(n2, 0) AS p2, p1 - p2 AS diff_proportions,
         (x1 + x2) / (n1 + n2) AS pooled,
-        diff_proportions / nullif(sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n2)), 0) AS z_statistic,
+        diff_proportions / nullif(sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n2)), 0)
+            AS z_statistic,
         abs(z_statistic) AS z,
         1.959963984540054 * sqrt(p1 * (1 - p1) / n1 + p2 * (1 - p2) / n2) AS margin
     FROM counts

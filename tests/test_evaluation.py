@@ -32,7 +32,8 @@ def test_ties_go_to_the_first_name_and_the_lowest_threshold(spark, data, warehou
     locked = score_log.select_and_lock(spark, data, warehouse.root)
     expected = [("validation", "a", 0.15, 3), ("test", "a", 0.15, 0)]
     assert_same_rows(locked.select("split", "model", "threshold", "tp"), expected)
-    assert warehouse.read_note("scorer_selection") == {"selected_model": "a", "locked_threshold": 0.15}
+    selection = warehouse.read_note("scorer_selection")
+    assert selection == {"selected_model": "a", "locked_threshold": 0.15}
     best = score_log.threshold_sweep(spark, data).where("is_best AND model = 'c'")
     assert best.first().threshold == 0.05
 
@@ -46,7 +47,8 @@ def test_no_scorer_qualifies_without_both_classes(spark, data):
 def test_calibration_bins_include_their_upper_edge(spark, data):
     bins = {0.0: 0, 0.1: 0, 0.1000001: 1, 0.3: 2, 0.6: 5, 0.7: 6, 1.0: 9}
     deliver(data, "score_log", [row for s in bins for row in scores(str(s), "test", [(s, 0)])])
-    assert_same_rows(score_log.calibration_bins(spark, data).select("mean_score", "bin_no"), bins.items())
+    points = score_log.calibration_bins(spark, data)
+    assert_same_rows(points.select("mean_score", "bin_no"), bins.items())
 
 
 def test_estimates_are_within_their_tolerances(spark, small):
@@ -66,10 +68,12 @@ def test_error_bounds_hold_and_crowded_scores_are_ranked_exactly(spark, data):
     for spread in (1e-9, 1e-3, 1e-1):
         pairs = zip((0.4 + spread * signal).tolist(), labels.tolist())
         deliver(data, "score_log", scores(str(spread), "test", pairs))
-    roc_auc, pr_auc = brute_force.roc_auc(labels, signal), brute_force.average_precision(labels, signal)
+    roc_auc = brute_force.roc_auc(labels, signal)
+    pr_auc = brute_force.average_precision(labels, signal)
 
     for row in bounded_estimates(read_table(spark, data, "score_log"), ["model"]).collect():
-        assert abs(row.roc_auc - roc_auc) <= row.roc_error and abs(row.pr_auc - pr_auc) <= row.pr_error
+        assert abs(row.roc_auc - roc_auc) <= row.roc_error
+        assert abs(row.pr_auc - pr_auc) <= row.pr_error
     estimates = score_log.approx_ranking_metrics(spark, data).collect()
     assert [row.roc_auc for row in estimates] == pytest.approx([roc_auc] * 3, abs=0.002)
     assert [row.pr_auc for row in estimates] == pytest.approx([pr_auc] * 3, abs=0.01)
@@ -88,7 +92,8 @@ def test_recalibration_reaches_the_peak_of_the_likelihood(spark, small):
         gradient = [error[~is_test].sum(), (error * own["x"])[~is_test].sum()]
         assert gradient == pytest.approx([0, 0], abs=1e-7)
         assert (row.n_validation, row.n_test) == ((~is_test).sum(), is_test.sum())
-        assert row.brier_before == pytest.approx(((own["score"] - own["returned"])[is_test] ** 2).mean())
+        raw_error = own["score"] - own["returned"]
+        assert row.brier_before == pytest.approx((raw_error[is_test] ** 2).mean())
         assert row.brier_after == pytest.approx((error[is_test] ** 2).mean())
 
 

@@ -32,7 +32,8 @@ def test_labels_change_only_later_features(spark, tiny, as_if_large, add_feature
     guest = orders.where(F.col("customer_id").startswith("GUEST"))
     pivot = sorted(guest.select("order_date", "order_id").collect())[40]
     place, pivot = F.struct("order_date", "order_id"), F.struct(*map(F.lit, pivot))
-    flipped = orders.withColumn("returned", F.col("returned").bitwiseXOR((place >= pivot).cast("int")))
+    flip = (place >= pivot).cast("int")
+    flipped = orders.withColumn("returned", F.col("returned").bitwiseXOR(flip))
 
     before, after = (add_features(rows).drop("returned") for rows in (orders, flipped))
     assert_same_rows(before.where(place <= pivot), after.where(place <= pivot))
@@ -56,15 +57,17 @@ def test_an_order_without_a_label_stops_cleaning(spark, data, warehouse):
 
 def test_an_order_matures_exactly_at_the_delay(spark, data):
     days = {"A": "2020-01-01", "B": "2020-01-07", "C": "2020-01-08", "D": None}
-    deliver(data, "labeled_orders", [order(name, "C", day, returned=1) for name, day in days.items()])
+    deliver(data, "labeled_orders", [order(name, "C", day, 1) for name, day in days.items()])
     matured = history.matured_return_history(spark, data, delay_days=7)
-    assert_same_rows(matured, [("A", 0, 0, 0.0), ("B", 0, 0, 0.0), ("C", 1, 1, 1.0), ("D", 0, 0, 0.0)])
+    expected = [("A", 0, 0, 0.0), ("B", 0, 0, 0.0), ("C", 1, 1, 1.0), ("D", 0, 0, 0.0)]
+    assert_same_rows(matured, expected)
     with pytest.raises(ValueError, match="at least 1"):
         history.matured_return_history(spark, data, delay_days=0)
 
 
 def test_increments_resume_after_a_stop_between_any_two_writes(spark, tiny, warehouse):
-    for version, output in enumerate(["history_features", "history_state", "history_increments"], 2):
+    outputs = ["history_features", "history_state", "history_increments"]
+    for version, output in enumerate(outputs, start=2):
         with stopping_at(output, version):
             history.incremental_history_features(spark, tiny, warehouse.root)
     history.incremental_history_features(spark, tiny, warehouse.root)
@@ -77,6 +80,7 @@ def test_an_increment_needs_only_its_own_orders_and_must_not_go_back(spark, tmp_
         deliver(tmp_path / str(year), "labeled_orders", [order(str(year), "C", f"{year}-01-01", 1)])
     history.incremental_history_features(spark, str(tmp_path / "2019"), warehouse.root)
     stored = history.incremental_history_features(spark, str(tmp_path / "2021"), warehouse.root)
-    assert_same_rows(stored.where("order_year = 2021"), [("2021", "C", 2021, 1, 1, 1.0, 100.0, 731, 0)])
+    expected = ("2021", "C", 2021, 1, 1, 1.0, 100.0, 731, 0)
+    assert_same_rows(stored.where("order_year = 2021"), [expected])
     with pytest.raises(ValueError, match="2020 comes before 2021"):
         history.incremental_history_features(spark, str(tmp_path / "2020"), warehouse.root)

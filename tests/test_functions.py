@@ -63,7 +63,8 @@ def test_z_test_on_degenerate_groups(spark):
     assert z_test(spark, 3, 10, 0, 10).risk_ratio == math.inf
     no_returns, empty = z_test(spark, 0, 10, 0, 10), z_test(spark, 0, 0, 0, 10)
     assert (no_returns.z_statistic, no_returns.p_value, no_returns.ci_low) == (None, None, 0.0)
-    assert (empty.p1, empty.ci_low, empty.risk_ratio, empty.significant) == (None, None, None, False)
+    assert (empty.p1, empty.ci_low, empty.risk_ratio) == (None, None, None)
+    assert empty.significant is False
 
 
 def test_wilson_interval_on_a_worked_example(spark):

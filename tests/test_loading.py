@@ -45,7 +45,10 @@ def test_further_versions_of_a_customer_are_set_aside(spark, data, warehouse):
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(merges.upsert_orders_from_sheet, "merged_orders"), (merges.late_returns_relabel, "order_labels")],
+    [
+        (merges.upsert_orders_from_sheet, "merged_orders"),
+        (merges.late_returns_relabel, "order_labels"),
+    ],
 )
 def test_a_merge_survives_a_stop_and_a_repeat(spark, small, warehouse, job, table):
     with stopping_at(table, version=2):
@@ -71,6 +74,7 @@ def test_a_second_sheet_is_merged_onto_the_first(spark, data, warehouse):
 
     deliver(data, "return_sheet", [{"order_id": "A"}])
     changes = merges.late_returns_relabel(spark, data, warehouse.root)
-    assert_same_rows(changes, [("A", "C", 0, 1, 0, 0), ("B", "C", 1, 1, 0, 1), ("C", "C", 0, 0, 1, 2)])
+    expected = [("A", "C", 0, 1, 0, 0), ("B", "C", 1, 1, 0, 1), ("C", "C", 0, 0, 1, 2)]
+    assert_same_rows(changes, expected)
     labels = warehouse.read("order_labels").select("order_id", "returned", "previous_returns")
     assert_same_rows(labels, [("A", 1, 0), ("B", 1, 1), ("C", 0, 2), ("X", 1, 0), ("Y", 0, 0)])

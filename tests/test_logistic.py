@@ -43,7 +43,8 @@ def assert_lists_the_largest(explained: pd.DataFrame, contributions: pd.DataFram
     assert actual["rank_no"].tolist() == list(range(1, 9)) * len(contributions)
     assert actual["feature"].tolist() == expected["feature"].tolist()
     np.testing.assert_allclose(actual["contribution"], expected["amount"], atol=1e-6)
-    assert (actual["direction"] == np.where(actual["contribution"] > 0, "increase", "decrease")).all()
+    directions = np.where(actual["contribution"] > 0, "increase", "decrease")
+    assert (actual["direction"] == directions).all()
 
 
 def test_scores_are_those_of_the_exact_optimum(spark, small, orders, local, warehouse):
@@ -57,8 +58,8 @@ def test_scores_are_those_of_the_exact_optimum(spark, small, orders, local, ware
 def test_coefficients_reach_the_minimum(spark, small, local, warehouse):
     terms = training.logistic_coefficients(spark, small, warehouse.root).collect()
     weights = {
-        f"{t.feature}_{t.category or 'nan'}" if t.feature in FEATURES.categories else t.feature: t[4]
-        for t in terms
+        f"{feature}_{category or 'nan'}" if feature in FEATURES.categories else feature: weight
+        for feature, category, _, _, weight, _ in terms
     }
     assert weights == pytest.approx({**local.coefficients, "intercept": local.intercept}, abs=1e-6)
     assert terms[0].objective == pytest.approx(local.objective, rel=1e-10)
@@ -77,7 +78,8 @@ def test_the_solver_for_wide_models_finds_the_same_optimum(spark, tiny):
 
 
 def test_training_needs_both_classes(spark, data):
-    deliver(data, "labeled_orders", [order("A", "C", "2019-12-31"), order("B", "C", "2020-01-01", 1)])
+    rows = [order("A", "C", "2019-12-31"), order("B", "C", "2020-01-01", returned=1)]
+    deliver(data, "labeled_orders", rows)
     with pytest.raises(ValueError, match="0 of 1 usable training orders"):
         training.logistic_scores(spark, data)
     folds = training.cross_validate_logistic(spark, data)
@@ -130,7 +132,8 @@ def test_local_attribution_adds_up_to_the_score(spark, small, local, validation)
 
 
 def test_nothing_is_explained_without_validation_orders(spark, data):
-    deliver(data, "labeled_orders", [order("A", "C", "2019-01-01"), order("B", "C", "2019-02-01", 1)])
+    rows = [order("A", "C", "2019-01-01"), order("B", "C", "2019-02-01", returned=1)]
+    deliver(data, "labeled_orders", rows)
     assert explanations.global_attribution(spark, data).isEmpty()
     assert explanations.local_attribution(spark, data).isEmpty()
 
@@ -159,7 +162,8 @@ def test_request_attribution_is_not_centred(spark, small, local, request_rows):
     rows = requests.request_attribution(spark, small).toPandas()
     assert_lists_the_largest(rows, local.inputs(request_rows) * local.coefficients)
     log_odds = rows["remainder"] + rows.groupby("request_id")["contribution"].transform("sum")
-    np.testing.assert_allclose(log_odds, local.log_odds(request_rows)[rows["request_id"]], atol=1e-6)
+    expected = local.log_odds(request_rows)[rows["request_id"]]
+    np.testing.assert_allclose(log_odds, expected, atol=1e-6)
 
 
 def test_the_validation_sample_is_fair_and_ignores_layout(spark, small, data):

@@ -69,7 +69,8 @@ def test_the_sample_stays_bounded_however_many_rows_are_drawn(one_third_hot, as_
 
 
 def test_small_groups_are_not_cut(one_third_hot):
-    assert slicing.plan_slices(one_third_hot.where("key != 'guest'"), ["key"], [F.col("id")]) is None
+    others = one_third_hot.where("key != 'guest'")
+    assert slicing.plan_slices(others, ["key"], [F.col("id")]) is None
 
 
 def test_thousands_of_cuts_assign_the_right_slices(spark, as_if_large, configure):
@@ -118,7 +119,8 @@ def test_exact_quartiles_equal_numpy(spark, as_if_large):
     values = [*(1e9 + draw.normal(size=300)).tolist(), *[1e9] * 200]
     rows = [(value, None, None) for value in values] + [(None, 7.0, None)]
     table = spark.createDataFrame(rows, "many double, one double, none double")
-    described = {row[0]: row[1:] for row in profile.describe_exactly(table, table.columns).collect()}
+    summary = profile.describe_exactly(table, table.columns)
+    described = {row[0]: row[1:] for row in summary.collect()}
     extremes_and_quartiles = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
     expected = (500, np.mean(values), np.std(values, ddof=1), *extremes_and_quartiles)
     assert described["many"] == pytest.approx(expected, rel=0, abs=1e-5)

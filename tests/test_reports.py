@@ -59,7 +59,7 @@ def test_the_catalogue_document_describes_every_report(spark, tiny, warehouse):
 
 def test_any_statement_can_read_the_clean_orders(spark, data):
     deliver(data, "labeled_orders", [order("A", "O'Neil", None)] * 2 + [order("B", "C", None)])
-    orders = catalog.run_sql(spark, data, statement="SELECT order_id, customer_id FROM clean_orders")
+    orders = catalog.run_sql(spark, data, statement="SELECT * FROM clean_orders WHERE returned = 0")
     statement = "SELECT order_id FROM clean_orders WHERE customer_id = :customer"
     assert_same_rows(catalog.query_orders(orders, statement, {"customer": "O'Neil"}), [["A"]])
 

@@ -32,7 +32,8 @@ def run_in_pieces(job, tables, source, data, warehouse, fatal_output, *, after):
 @pytest.mark.parametrize("after", [False, True], ids=["stop before write", "stop after write"])
 def test_customer_state(spark, tiny, data, warehouse, after):
     job = orders.stream_customer_state
-    state = run_in_pieces(job, ["labeled_orders"], tiny, data, warehouse, "customer_state", after=after)
+    tables, output = ["labeled_orders"], "customer_state"
+    state = run_in_pieces(job, tables, tiny, data, warehouse, output, after=after)
     assert_matches_definition(state, job.__name__, tiny)
 
 
@@ -45,7 +46,8 @@ def test_order_labels(spark, tiny, data, warehouse):
 def test_request_counts(spark, small, data, warehouse):
     deliver(data, "labeled_orders", load(small, "labeled_orders"))
     job = requests.stream_request_monitor
-    counts = run_in_pieces(job, ["score_requests"], small, data, warehouse, "request_counts", after=True)
+    tables, output = ["score_requests"], "request_counts"
+    counts = run_in_pieces(job, tables, small, data, warehouse, output, after=True)
     assert_matches_definition(counts, job.__name__, small)
 
 
@@ -68,7 +70,8 @@ def test_request_scores(spark, tiny, data, warehouse):
 
 def test_export_ledger(spark, small, data, warehouse):
     job = exports.stream_export_ingest
-    ledger = run_in_pieces(job, ["export_files"], small, data, warehouse, "ingest_ledger", after=False)
+    tables, output = ["export_files"], "ingest_ledger"
+    ledger = run_in_pieces(job, tables, small, data, warehouse, output, after=False)
     lines = read_order_exports(spark, small, warehouse.root)
     rejected = warehouse.read("exported_orders_quarantine")
     assert_same_rows(warehouse.read("ingested_lines"), lines)

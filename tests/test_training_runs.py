@@ -37,7 +37,7 @@ def assert_selects_on_validation(result, recipe, warehouse):
     assert (saved.threshold, saved.features) == (threshold, list(recipe.features.names))
 
 
-def test_test_labels_affect_neither_fit_nor_choice_nor_threshold(spark, tiny, data, warehouse, few_trees):
+def test_test_labels_affect_neither_choice_nor_threshold(spark, tiny, data, warehouse, few_trees):
     result = training.train_select_evaluate(spark, tiny, warehouse.root)
     assert_selects_on_validation(result, ORDER_MODEL, warehouse)
     outputs = outputs_of(ORDER_MODEL, warehouse)
@@ -102,12 +102,13 @@ def test_requests_are_scored_by_the_saved_placement_model(spark, tiny, warehouse
     )
     assert_same_rows(scores.drop("probability", "threshold", "classification"), expected)
     for row in scores.collect():
-        assert row.classification == ("HIGH RISK" if row.probability >= row.threshold else "LOW RISK")
+        is_high = row.probability >= row.threshold
+        assert row.classification == ("HIGH RISK" if is_high else "LOW RISK")
     n_requests = len(load(tiny, "score_requests")["request_id"].unique())
     assert warehouse.read("incomplete_requests").count() == n_requests - len(expected)
 
 
-def test_a_full_refresh_resumes_without_redoing_finished_stages(spark, tiny, data, warehouse, few_trees):
+def test_a_full_refresh_resumes_after_its_finished_stages(spark, tiny, data, warehouse, few_trees):
     with stopping_at("report_catalog"):
         runs.full_refresh(spark, tiny, warehouse.root)
     assert not outputs_of(ORDER_MODEL, warehouse).has("model")
@@ -126,7 +127,8 @@ def test_a_full_refresh_resumes_without_redoing_finished_stages(spark, tiny, dat
     assert_same_rows(overview.select(model.columns), model)
 
     for stage, name in {"rates": "eda_report", "insights": "business_insights"}.items():
-        assert_matches_definition(runs.full_refresh(spark, data, warehouse.root, stage=stage), name, tiny)
+        alone = runs.full_refresh(spark, data, warehouse.root, stage=stage)
+        assert_matches_definition(alone, name, tiny)
 
 
 def test_the_workbook_lineage_resumes_from_stored_tables(spark, tiny, data, warehouse):

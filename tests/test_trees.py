@@ -67,11 +67,18 @@ def test_shapley_values_equal_the_average_over_all_coalitions(spark, examples, w
     for row in rows[:4]:
         x = inputs[row.order_id]
         worth = {
-            known: np.dot(weights, [expected_output(t, t[0], x, known, model.is_boosted) for t in trees])
+            known: sum(
+                weight * expected_output(tree, tree[0], x, known, model.is_boosted)
+                for weight, tree in zip(weights, trees)
+            )
             for known in coalitions
         }
         expected = [
-            sum((worth[c | {i}] - worth[c]) / math.comb(n - 1, len(c)) for c in worth if i not in c) / n
+            sum(
+                (worth[known | {i}] - worth[known]) / (n * math.comb(n - 1, len(known)))
+                for known in coalitions
+                if i not in known
+            )
             for i in range(n)
         ]
         assert row.shapley == pytest.approx(expected, abs=1e-10)
