@@ -1,10 +1,10 @@
 """Turn feature columns into model inputs: standardised numerics and 0/1 indicators.
 
 Spark ML's scaler divides by the sample deviation and its indexer cannot tell null from an unseen
-value. Here the statistics come from one aggregation and are applied as plain column expressions.
+value. Here the statistics are aggregated once and then applied as plain column expressions.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.functions.literals import constant
-from returnscope.operators.reshape import long_form
-from returnscope.runtime.actions import collect_bounded
+from returnscope.operators.profile import value_counts
+from returnscope.runtime.actions import collect_bounded, concurrently
 
 # A model has a weight for every input, so a column of ids must not pass for a category.
 MAX_INPUTS = 100_000
@@ -64,36 +64,14 @@ class Summary:
 
 
 def summarize(examples: DataFrame, features: FeatureSet) -> Summary:
-    """Summarise ``examples`` in one pass. Category values are listed in order, null last."""
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    cells = {name: (no_text, F.col(name).cast("double")) for name in features.numerics}
-    cells |= {name: (F.col(name).cast("string"), no_number) for name in features.categories}
-    cells["returned"] = (F.col("returned").cast("string"), no_number)
-    structs = {name: F.struct(t.alias("text"), x.alias("number")) for name, (t, x) in cells.items()}
-
-    # A constant column gets its exact value as the mean, free of the noise of a long sum.
-    number = F.col("cell.number")
-    is_constant = F.min(number) == F.max(number)
-    statistics = (
-        long_form(examples, structs, "feature", "cell")
-        .groupBy("feature", "cell.text")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.when(is_constant, F.min(number)).otherwise(F.avg(number)).alias("mean"),
-            F.when(is_constant, 0.0).otherwise(F.stddev_pop(number)).alias("deviation"),
-        )
+    """Summarise labelled ``examples``. Category values are listed in order, null last."""
+    (means, deviations), counts = concurrently(
+        examples.sparkSession,
+        lambda: _moments(examples, features.numerics),
+        lambda: _category_counts(examples, [*features.categories, "returned"]),
     )
-    means, deviations = dict.fromkeys(features.numerics), dict.fromkeys(features.numerics)
-    counts = {name: {} for name in (*features.categories, "returned")}
-    for row in collect_bounded(statistics, MAX_INPUTS, "distinct feature values"):
-        if row.feature in counts:
-            counts[row.feature][row.text] = row.n_rows
-        else:
-            means[row.feature], deviations[row.feature] = row.mean, row.deviation
-
-    labels, types = counts.pop("returned"), dict(examples.dtypes)
-    ordered = {name: _in_order(values, types[name]) for name, values in counts.items()}
-    return Summary(sum(labels.values()), labels.get("1", 0), means, deviations, ordered)
+    labels = counts.pop("returned")
+    return Summary(sum(labels.values()), labels.get("1", 0), means, deviations, counts)
 
 
 @dataclass(frozen=True)
@@ -170,7 +148,26 @@ def _zeros(count: Column) -> Column:
     return F.array_repeat(F.lit(0.0), count)
 
 
-def _in_order(counts: Mapping[str | None, int], data_type: str) -> dict[str | None, int]:
-    values = [value for value in counts if value is not None]
-    values.sort(key=int if data_type.endswith("int") else str)
-    return {value: counts[value] for value in [*values, None] if value in counts}
+def _moments(examples: DataFrame, numerics: Sequence[str]) -> tuple[dict, dict]:
+    """Means and population deviations. A constant's are exact, free of a long sum's noise."""
+    if not numerics:
+        return {}, {}
+    pairs = (
+        F.when(F.min(name) < F.max(name), F.array(F.avg(name), F.stddev_pop(name))).otherwise(
+            F.array(F.min(name), F.lit(0.0))
+        )
+        for name in numerics
+    )
+    means, deviations = zip(*examples.agg(*pairs).first())
+    return dict(zip(numerics, means)), dict(zip(numerics, deviations))
+
+
+def _category_counts(examples: DataFrame, categories: Sequence[str]) -> dict[str, dict]:
+    seen = value_counts(examples, categories, "string").where(F.col("n_rows") > 0)
+    rows, types = collect_bounded(seen, MAX_INPUTS, "category values"), dict(examples.dtypes)
+    counts = {}
+    for name in categories:
+        found = {row.value: row.n_rows for row in rows if row.column_name == name}
+        values = sorted(found.keys() - {None}, key=int if types[name].endswith("int") else str)
+        counts[name] = {value: found[value] for value in [*values, None] if value in found}
+    return counts

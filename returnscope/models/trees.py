@@ -18,7 +18,7 @@ from returnscope.runtime.scratch import cached, shared_folder
 
 SEED = 42
 
-# A forest is sent to every task while it grows, so the cluster limits how many nodes it may have.
+# A forest is assembled in one process and sent to every scoring task, which limits its nodes.
 MAX_FOREST_NODES_SETTING = "spark.returnscope.maxForestNodes"
 MAX_FOREST_NODES = 500_000
 DEEPEST_SUPPORTED = 30
@@ -69,6 +69,7 @@ class Forest:
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             maxDepth=self.depth(summary.n_rows, int(max_nodes)),
+            cacheNodeIds=True,
         )
         encoder = Encoder.learn(
             summary, standardize=self.standardize, drop_first=features.drop_first

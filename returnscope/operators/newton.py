@@ -38,7 +38,8 @@ def minimize(
 ) -> Minimum:
     """Minimise one problem per row of ``start``, until no step is longer than ``tolerance``.
 
-    A step that raises a problem's loss is halved and tried again in the next pass.
+    A step that raises a problem's loss is halved and tried again in the next pass. A problem also
+    counts as solved once its loss has too few digits to show a further gain.
     """
     points, steps = start.astype(float), np.zeros(start.shape)
     losses = np.full(len(start), np.inf)
@@ -50,8 +51,9 @@ def minimize(
         downhill = -trial.gradient[better, :, np.newaxis]
         steps[better] = np.linalg.solve(trial.hessian[better], downhill)[..., 0]
         steps[~better] /= 2
-        if better.all() and np.abs(steps).max() <= tolerance:
-            # So short a step needs no further pass: the quadratic model gives its gain.
-            gains = (trial.gradient * steps).sum(axis=1) / 2
-            return Minimum(points + steps, losses + gains, iteration, True)
+        changes = (trial.gradient * steps).sum(axis=1) / 2
+        is_close = (np.abs(steps).max(axis=1) <= tolerance) | (-changes <= np.spacing(losses))
+        if (better & is_close).all():
+            # So small a step needs no further pass: the quadratic model gives its change in loss.
+            return Minimum(points + steps, losses + changes, iteration, True)
     return Minimum(points, losses, max_iterations, False)

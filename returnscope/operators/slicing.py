@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from returnscope.functions.literals import constant
+from returnscope.runtime.scratch import cached
 
 # Groups with fewer rows than this are never worth cutting.
 MIN_SLICE_ROWS_SETTING = "spark.returnscope.minSliceRows"
@@ -75,7 +76,7 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     fields = [part.alias(f"part_{index}") for index, part in enumerate(parts)]
     fewest, most = SAMPLE_SIZE_RANGE
     limit = min(max(SAMPLES_PER_SLICE * wanted_slices, fewest), most)
-    sample = _sample(rows.select(*fields), SAMPLES_PER_SLICE / min_rows, limit)
+    sample = _sample(rows.select(*fields), min(SAMPLES_PER_SLICE / min_rows, 1.0), limit)
 
     groups = defaultdict(list, {} if keys else {(): []})
     for place in sorted(sample, key=_nulls_first):
@@ -92,23 +93,31 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return Slicing(F.struct(*fields), cuts, runs) if cuts else None
 
 
-def _has_small_sources(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is small, and within what the session would broadcast."""
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` reads, which Spark knows without running a job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(leaves.apply(index).computeStats().sizeInBytes() for index in range(leaves.size()))
+    return sum(leaves.apply(index).computeStats().sizeInBytes() for index in range(leaves.size()))
+
+
+def _has_small_sources(rows: DataFrame) -> bool:
     broadcast_limit = rows._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return size <= min(SMALL_SOURCE_BYTES, broadcast_limit)
+    return _source_bytes(rows) <= min(SMALL_SOURCE_BYTES, broadcast_limit)
 
 
 def _sample(places: DataFrame, rate: float, limit: int) -> list[Row]:
-    """At most ``limit`` rows, drawn by hash so that Spark can push the draw down to the scan."""
+    """At most ``limit`` rows, from one scan.
+
+    Drawing by hash lets Spark push the draw down to the scan, and asking for distinct places lets
+    it skip an earlier deduplication with all the columns that this would read.
+    """
     draw = F.xxhash64(*places.columns) / 2.0**64 + 0.5
-    drawn = places.where(draw < rate)
-    sample = drawn.take(limit)
-    if len(sample) < limit:
-        return sample
-    thinner = min(rate, 1.0) * 0.9 * limit / drawn.count()
-    return places.where(draw < thinner).take(limit)
+    drawn = places.where(draw < rate).distinct()
+    if _source_bytes(places) * rate <= limit:
+        return drawn.take(limit)
+    with cached(drawn):
+        n_drawn = drawn.count()
+        share = 1.0 if n_drawn <= limit else 0.9 * limit / n_drawn
+        return drawn.where(draw < rate * share).take(limit)
 
 
 def _nulls_first(place: Row) -> list[tuple]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from returnscope.sources.tables import read_labeled_orders
 
+# The delivered columns that have another name in the clean table.
 CLEAN_NAMES = {
     "total_sales": "order_value",
     "total_quantity": "quantity",

@@ -168,14 +168,10 @@ def continue_history(orders: DataFrame, state: DataFrame | None) -> DataFrame:
 
 
 def advance_state(orders: DataFrame, state: DataFrame | None) -> DataFrame:
-    """The ``TOTALS`` and ``last_date`` of each customer in ``orders``, added onto ``state``."""
+    """Every customer's ``TOTALS`` and ``last_date`` once ``orders`` are added onto ``state``."""
     steps = order_events(orders).withColumnRenamed("order_date", "last_date")
-    steps = steps.withColumn("_changed", F.lit(True))
     if state is not None:
-        steps = steps.unionByName(state, allowMissingColumns=True)
-    totals = steps.groupBy("customer_id").agg(
-        *(F.sum(name).alias(name) for name in TOTALS),
-        F.max("last_date").alias("last_date"),
-        F.max("_changed").alias("_changed"),
+        steps = steps.unionByName(state)
+    return steps.groupBy("customer_id").agg(
+        *(F.sum(name).alias(name) for name in TOTALS), F.max("last_date").alias("last_date")
     )
-    return totals.where("_changed").drop("_changed")

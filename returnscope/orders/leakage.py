@@ -18,6 +18,7 @@ IDENTIFIER = Verdict("identifier", True, "Names or dates the row; used to join a
 SAFE = Verdict("safe", True, "Fixed by the basket or the address")
 UNLISTED = Verdict("unlisted", None, "The policy does not cover this column yet")
 
+# The source columns that are settled after an order is placed, and those that are fixed by then.
 AFTER_PLACEMENT = {"profit", "shipping_cost", "ship_date"}
 AT_PLACEMENT = {
     "sales",

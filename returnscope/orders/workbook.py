@@ -57,7 +57,8 @@ class Entity:
     def further_versions(self, sheet: DataFrame) -> DataFrame:
         """The ``versions`` that lost to an earlier line of the same id."""
         kept = self._lines(sheet).groupBy(self.key).agg(F.min("row_id").alias("first_row_id"))
-        return self.versions(sheet).join(kept.drop(self.key), "first_row_id", "left_anti")
+        versions = self.versions(sheet)
+        return versions.join(kept, "first_row_id", "left_anti").select(*versions.columns)
 
     def _lines(self, sheet: DataFrame) -> DataFrame:
         return sheet.where(F.col(self.key).isNotNull())

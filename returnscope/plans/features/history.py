@@ -114,7 +114,9 @@ def apply_increment(warehouse: Warehouse, name: str, orders: DataFrame) -> None:
         raise ValueError(f"Increment {name} comes before {finished[-1]}; rebuild in a new folder")
     state = warehouse.read("history_state") if warehouse.has("history_state") else None
     warehouse.append("history_features", _history_rows(orders, state), batch=name)
-    warehouse.upsert("history_state", advance_state(orders, state), "customer_id", batch=name)
+    if warehouse.last_batch("history_state") != name:
+        # A year touches most customers, so the upsert rewrites the state rather than patch it.
+        warehouse.write("history_state", advance_state(orders, state), batch=name)
     warehouse.write_note("history_increments", {"finished": [*finished, name]})
 
 

@@ -12,6 +12,7 @@ job can read the table that it is replacing. Nothing is ever deleted here.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -115,7 +116,11 @@ class Warehouse:
         """
         self._extend(name, rows, batch, key)
         if len(self._current(name).folders) > MAX_PENDING_CHANGES:
-            self.write(name, self.read(name), batch=batch)
+            self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite an appended or upserted table as one folder, which is quicker to read."""
+        self.write(name, self.read(name), batch=self.last_batch(name))
 
     @contextmanager
     def replacing(self, name: str) -> Iterator[str]:
@@ -145,15 +150,25 @@ class Warehouse:
         version.number = (after or self._current(name)).number + 1
         version.folders = [*version.folders, f"{version.number:08d}-{uuid.uuid4().hex[:8]}"]
         yield f"{self.root}/{name}/{version.folders[-1]}"
-        path = f"{self.root}/{name}/_versions/{version.number:08d}.json"
+        path = self._version_file(name, version.number)
         files.create_text(self.spark, path, json.dumps(asdict(version)))
 
+    def _version_file(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/_versions/{number:08d}.json"
+
     def _current(self, name: str) -> Version:
-        folder = f"{self.root}/{name}/_versions"
-        versions = files.list_names(self.spark, folder)
-        if not versions:
+        """Versions are consecutive, so bisection finds the last without listing a stream's many."""
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(name, number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        if not number:
             return Version()
-        return Version(**json.loads(files.read_text(self.spark, f"{folder}/{versions[-1]}")))
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(name, number))))
 
     def _published(self, name: str) -> Version:
         version = self._current(name)

@@ -18,6 +18,9 @@ ORDER_LINE = {name: kind for name, kind in SCHEMAS["order_sheet"].items() if nam
 RETURN_LINE = SCHEMAS["return_sheet"]
 LAYOUTS = {"orders": ORDER_LINE, "returns": RETURN_LINE}
 
+# Finding a file's records is quick. Reading their fields is not, so runs of them go to many tasks.
+RECORDS_PER_RUN = 10_000
+
 _READERS = {"date": text.read_date, "int": text.read_integer, "double": text.read_decimal}
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
@@ -61,6 +64,7 @@ def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
             "width",
             F.posexplode_outer(F.slice("records", 2, F.size("records"))).alias("index", "record"),
         )
+        .repartition("file_name", F.floor(F.col("index") / RECORDS_PER_RUN))
         .withColumn("fields", _fields(F.col("record")))
     )
     return records.select(
@@ -126,7 +130,8 @@ def _header_record() -> Column:
 
 def _fields(record: Column) -> Column:
     """A record's fields, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:

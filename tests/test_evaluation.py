@@ -111,3 +111,13 @@ def test_recalibration_on_degenerate_scorers(spark, data):
     assert lines.pop("one level") == pytest.approx((0, math.log(1 / 2)))
     assert lines.pop("narrow") == pytest.approx((math.log(3) / 4e-9, 0), rel=1e-6, abs=1e-6)
     assert lines == dict.fromkeys(["one class", "separated", "weakly separated"], (None, None))
+
+
+def test_recalibration_converges_where_the_classes_barely_overlap(spark, data):
+    gaps = (1e-2, 1e-5, 1e-9, 1e-13)
+    for gap in gaps:
+        pairs = [(0.0, 0), *[(0.3, 0)] * 50, (0.4, 1), (0.4 + gap, 0), (0.41, 1), (1.0, 1)]
+        deliver(data, "score_log", scores(str(gap), "validation", pairs))
+    slopes = dict(score_log.recalibrate_scores(spark, data).select("model", "slope").collect())
+    steepness = [slopes[str(gap)] for gap in gaps]
+    assert 0 < steepness[0] and steepness == sorted(steepness) and math.isfinite(steepness[-1])
