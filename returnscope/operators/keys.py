@@ -19,11 +19,11 @@ def dangling_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 def require_unique(rows: DataFrame, key: str, table: str) -> None:
     """Fail unless ``key`` is a primary key of ``rows``."""
-    counts = rows.groupBy(key).count()
-    broken = counts.where((F.col("count") > 1) | F.col(key).isNull()).first()
-    if broken is not None:
+    broken = rows.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull())
+    n_broken, example = broken.agg(F.count("*"), F.min(key)).first()
+    if n_broken:
         raise ValueError(
-            f"{table}.{key} is not a primary key: {broken[key]!r} is in {broken['count']} row(s)"
+            f"{table}.{key} is not a primary key: {example!r} is one of {n_broken} bad value(s)"
         )
 
 

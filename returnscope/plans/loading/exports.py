@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnscope.functions.text import normalized_header
 from returnscope.jobs import job
 from returnscope.operators.reshape import long_form
 from returnscope.runtime.actions import concurrently
@@ -42,14 +41,8 @@ def read_return_exports(
 @job
 def export_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every header spelling in the delivered files, to reveal drift in their layout."""
-    return (
-        exports.header_fields(read_table(spark, data_dir, "export_files"))
-        .groupBy("kind", "raw_header")
-        .agg(
-            normalized_header(F.col("raw_header")).alias("column_name"),
-            F.count("*").alias("n_files"),
-        )
-    )
+    headers = exports.header_fields(read_table(spark, data_dir, "export_files"))
+    return headers.groupBy("kind", "raw_header", "column_name").agg(F.count("*").alias("n_files"))
 
 
 @job

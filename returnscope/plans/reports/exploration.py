@@ -74,13 +74,8 @@ def publish_rates(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish the rates of all sections for ``orders``, which include ``previous_return_count``."""
     sections = list(section_labels())
     rates = warehouse.write("return_rates", rates_by_section(orders, sections))
-    group = F.struct(*rates.drop("section").columns).alias("group")
-    entries = rates.select("section", F.struct(_group_order(), group).alias("entry"))
-    lists = (
-        F.sort_array(F.collect_list(F.when(F.col("section") == name, F.col("entry"))))["group"]
-        for name in sections
-    )
-    warehouse.write_json("eda", entries.agg(*lists).toDF(*sections))
+    groups = document(warehouse.spark, groups=as_list(rates, [_group_order()]))
+    warehouse.write_json("eda", groups.select(*map(_section_list, sections)))
     return rates
 
 
@@ -109,6 +104,11 @@ def publish_insights(rates: DataFrame, warehouse: Warehouse, **context: Column)
     return published.select(F.inline("findings"))
 
 
+def _section_list(section: str) -> Column:
+    own = F.filter("groups", lambda group: group["section"] == section)
+    return F.transform(own, lambda group: group.dropFields("section")).alias(section)
+
+
 def _group_order() -> Column:
     """Sorts a section's groups: ranges from low to high, others by code point, null last."""
     label = F.col("group_label")

@@ -1,32 +1,41 @@
 """Read delivered Latin-1 CSV files whose headers differ from file to file.
 
 Spark's CSV reader wants one layout for all files and cannot number a file's records. So the files
-come as rows (``file_name``, ``kind``, ``content``), and built-in expressions split them into
-records and look each column up in its own file's header.
+come as rows (``file_name``, ``kind``, ``content``). Python's ``csv`` module splits them inside the
+tasks, and Spark expressions pick, type and check the fields.
 """
 
-from collections.abc import Sequence
+import csv
+import io
+import re
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from returnscope.functions import text
 from returnscope.operators.reshape import named
-from returnscope.sources.schemas import SCHEMAS, SHEET_DEFAULTS, SHEET_SYNONYMS
+from returnscope.sources import schemas
 
-ORDER_LINE = {name: kind for name, kind in SCHEMAS["order_sheet"].items() if name != "row_id"}
-RETURN_LINE = SCHEMAS["return_sheet"]
-LAYOUTS = {"orders": ORDER_LINE, "returns": RETURN_LINE}
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(schemas)
 
-# Finding a file's records is quick. Reading their fields is not, so runs of them go to many tasks.
-RECORDS_PER_RUN = 10_000
+LAYOUTS = {
+    "orders": {name: of for name, of in schemas.SCHEMAS["order_sheet"].items() if name != "row_id"},
+    "returns": schemas.SCHEMAS["return_sheet"],
+}
+RECORDS_PER_BATCH = 2_000
 
 _READERS = {"date": text.read_date, "int": text.read_integer, "double": text.read_decimal}
 
-# Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
-_QUOTED = r'(?:"[^"]*+")*+'
-_FIELD = rf"{_QUOTED}[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# Only LF and CRLF end a record. A character outside Latin-1 stands in for any other CR meanwhile.
+_LONE_CR, _CR_STAND_IN = "\r(?!\n)", "␍"
 
 
 def read_export_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -36,54 +45,34 @@ def read_export_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def header_fields(files: DataFrame) -> DataFrame:
-    """One row per file and distinct field of its header, as ``raw_header``."""
-    headers = files.select("file_name", "kind", _header_record().alias("header"))
-    spellings = F.array_distinct(F.transform(_fields(F.col("header")), _unquoted))
-    return headers.where(F.col("header") != "").select(
-        "file_name", "kind", F.explode(spellings).alias("raw_header")
-    )
+    """One row per file and distinct ``raw_header`` in it, with its normalised ``column_name``."""
+
+    def spellings(records: Iterator[list[str]]) -> Iterator[tuple]:
+        return ((header, schemas.normalized_name(header)) for header in set(next(records, [])))
+
+    return _per_file(files, spellings, {"raw_header": pa.string(), "column_name": pa.string()})
 
 
 def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every record after a header, with its ``record_no`` and the text of ``columns``.
+    """Every record after a header, with its ``record_no``, ``fields`` and the text of ``columns``.
 
     Empty fields are null; a column that the file lacks takes its default. ``is_complete`` tells
-    whether the record has as many fields as the header. A file without records gives one row whose
-    ``record_no`` is null.
+    whether the record has as many fields as the header. Each file also gives one row whose
+    ``record_no`` is null, so that a file without records leaves a trace.
     """
-    header = F.transform(_fields(_header_record()), _column_name)
-    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name))
-    everything = F.regexp_extract_all(_content(), F.lit(_RECORD), 0)
-    records = (
-        files.select("file_name", "kind", header.alias("header"), everything.alias("records"))
-        .select("*", places.alias("places"), F.size("header").alias("width"))
-        .select(
-            "file_name",
-            "kind",
-            "places",
-            "width",
-            F.posexplode_outer(F.slice("records", 2, F.size("records"))).alias("index", "record"),
-        )
-        .repartition("file_name", F.floor(F.col("index") / RECORDS_PER_RUN))
-        .withColumn("fields", _fields(F.col("record")))
-    )
-    return records.select(
-        "file_name",
-        "kind",
-        (F.col("index").cast("bigint") + 1).alias("record_no"),
-        "record",
-        (F.array_size("fields") == F.col("width")).alias("is_complete"),
-        *(_cell(index, name).alias(name) for index, name in enumerate(columns)),
-    )
+    return _with_cells(_numbered_records(files, columns), columns)
 
 
 def typed_records(files: DataFrame, kind: str) -> DataFrame:
     """The ``text_records`` of one kind of file in their declared types.
 
-    A record that cannot be loaded has a ``reason``, and only then is its raw ``record`` kept.
+    A record that cannot be loaded has a ``reason``, and only then are its raw ``fields`` kept.
     """
     layout = LAYOUTS[kind]
-    records = text_records(files.where(F.col("kind") == kind), list(layout))
+    numbered = _numbered_records(files.where(F.col("kind") == kind), list(layout))
+    # One task splits a file, but runs of its records are typed and written by many.
+    spread = numbered.repartition("file_name", F.floor(F.col("record_no") / RECORDS_PER_BATCH))
+    records = _with_cells(spread, list(layout))
     values = {
         name: _READERS[data_type](F.col(name))
         for name, data_type in layout.items()
@@ -92,15 +81,14 @@ def typed_records(files: DataFrame, kind: str) -> DataFrame:
     typed = F.col("typed")
     reason = F.when(~F.col("is_complete"), "wrong_field_count")
     for name in values:
-        unreadable = F.col("is_complete") & F.col(name).isNotNull() & typed[name].isNull()
-        reason = reason.when(unreadable, f"bad_{name}")
+        reason = reason.when(F.col(name).isNotNull() & typed[name].isNull(), f"bad_{name}")
     checked = records.withColumn("typed", F.struct(*named(values))).withColumn("reason", reason)
     return checked.select(
         "file_name",
         "record_no",
-        *((typed[name] if name in values else F.col(name)).alias(name) for name in layout),
+        *(f"typed.{name}" if name in values else name for name in layout),
         "reason",
-        F.when(F.col("reason").isNotNull(), F.col("record")).alias("record"),
+        F.when(F.col("reason").isNotNull(), F.col("fields")).alias("fields"),
     )
 
 
@@ -111,41 +99,72 @@ def is_kept() -> Column:
 
 def kept_lines(records: DataFrame) -> DataFrame:
     """The loadable rows of ``typed_records``."""
-    return records.where(is_kept()).drop("reason", "record")
+    return records.where(is_kept()).drop("reason", "fields")
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The rows of ``typed_records`` that go to quarantine."""
     rejected = records.where(F.col("reason").isNotNull())
-    return rejected.select("file_name", "record_no", "reason", "record")
+    return rejected.select("file_name", "record_no", "reason", "fields")
+
 
+def _numbered_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Records with ``places``: where their file's header has each of ``columns``, if at all."""
 
-def _content() -> Column:
-    return F.decode("content", "ISO-8859-1")
+    def numbered(records: Iterator[list[str]]) -> Iterator[tuple]:
+        header = [schemas.declared_name(field) for field in next(records, [])]
+        places = [header.index(name) if name in header else None for name in columns]
+        yield None, None, None, None
+        for record_no, fields in enumerate(records, start=1):
+            yield record_no, fields, len(fields) == len(header), places
 
+    types = {
+        "record_no": pa.int64(),
+        "fields": pa.list_(pa.string()),
+        "is_complete": pa.bool_(),
+        "places": pa.list_(pa.int32()),
+    }
+    return _per_file(files, numbered, types)
 
-def _header_record() -> Column:
-    return F.regexp_extract(_content(), _RECORD, 0)
 
+def _with_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cells = {name: _cell(F.col("places")[index], name) for index, name in enumerate(columns)}
+    return records.withColumns(cells).drop("places")
 
-def _fields(record: Column) -> Column:
-    """A record's fields, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
+def _per_file(
+    files: DataFrame,
+    rows_of: Callable[[Iterator[list[str]]], Iterator[tuple]],
+    types: dict[str, pa.DataType],
+) -> DataFrame:
+    """The rows that ``rows_of`` makes of each file's records, after the file's name and kind."""
+    schema = pa.schema({"file_name": pa.string(), "kind": pa.string(), **types})
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (file["file_name"], file["kind"], *row)
+            for batch in batches
+            for file in batch.to_pylist()
+            for row in rows_of(_records(file["content"]))
+        )
+        for run in batched(rows, RECORDS_PER_BATCH):
+            yield pa.record_batch(list(zip(*run)), schema=schema)
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    return files.select("file_name", "kind", "content").mapInArrow(split, from_arrow_schema(schema))
 
 
-def _column_name(field: Column) -> Column:
-    name = text.normalized_header(_unquoted(field))
-    synonyms = F.map_from_arrays(F.lit(list(SHEET_SYNONYMS)), F.lit(list(SHEET_SYNONYMS.values())))
-    return F.coalesce(F.try_element_at(synonyms, name), name)
+def _records(content: bytes) -> Iterator[list[str]]:
+    """A file's records one by one, without its empty lines."""
+    csv.field_size_limit(2**31 - 1)
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding="latin-1", newline="\n")
+    if content.count(b"\r") == content.count(b"\r\n"):
+        return filter(None, csv.reader(lines))
+    masked = filter(None, csv.reader(re.sub(_LONE_CR, _CR_STAND_IN, line) for line in lines))
+    return ([field.replace(_CR_STAND_IN, "\r") for field in record] for record in masked)
 
 
-def _cell(index: int, name: str) -> Column:
-    place = F.col("places")[index].cast("int")
-    field = text.empty_to_null(_unquoted(F.get("fields", place - 1)))
-    return F.when(place > 0, field).otherwise(F.lit(SHEET_DEFAULTS.get(name)).cast("string"))
+def _cell(place: Column, name: str) -> Column:
+    field = text.empty_to_null(F.get("fields", place))
+    if name not in schemas.SHEET_DEFAULTS:
+        return field
+    return F.when(place.isNull(), str(schemas.SHEET_DEFAULTS[name])).otherwise(field)

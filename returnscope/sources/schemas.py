@@ -1,5 +1,7 @@
 """The columns and types of every input table."""
 
+import re
+
 SCHEMAS: dict[str, dict[str, str]] = {
     "shop_customers": {"customer_id": "string", "customer_name": "string", "segment": "string"},
     "shop_products": {
@@ -105,6 +107,17 @@ SHEET_DEFAULTS = {"market": "US", "order_priority": "Medium", "shipping_cost": 0
 SHEET_SYNONYMS = {"country_region": "country"}
 
 
+def normalized_name(header: str) -> str:
+    """A header as a column name: ``' Sales ($)'`` becomes ``sales``."""
+    return "_".join(re.findall("[A-Za-z0-9]+", header)).lower()
+
+
+def declared_name(header: str) -> str:
+    """The name that the schemas use for the column under ``header``."""
+    name = normalized_name(header)
+    return SHEET_SYNONYMS.get(name, name)
+
+
 def schema_of(table: str) -> str:
     """A table's schema in the form that Spark's readers take."""
     return ", ".join(f"{name} {data_type}" for name, data_type in SCHEMAS[table].items())

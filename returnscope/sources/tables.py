@@ -9,10 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnscope.functions.text import normalized_name
 from returnscope.runtime import files
 from returnscope.sources.csv_files import read_csv
-from returnscope.sources.schemas import SCHEMAS, SHEET_DEFAULTS, SHEET_SYNONYMS, schema_of
+from returnscope.sources.schemas import SCHEMAS, SHEET_DEFAULTS, declared_name, schema_of
 
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -58,8 +57,7 @@ def conform(rows: DataFrame, table: str, defaults: Mapping[str, object]) -> Data
     if rows.dtypes == list(declared.items()):
         return rows
     for position, header in enumerate(rows.columns):
-        name = normalized_name(header)
-        found.setdefault(SHEET_SYNONYMS.get(name, name), f"column_{position}")
+        found.setdefault(declared_name(header), f"column_{position}")
     absent = [name for name in declared if name not in found]
     if required := [name for name in absent if name not in defaults]:
         raise ValueError(f"{table} lacks required column(s): {', '.join(required)}")

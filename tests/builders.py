@@ -1,7 +1,8 @@
 """Build small input tables, and stop jobs midway. All rows here are made up for the tests."""
 
+import random
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -63,6 +64,27 @@ def order(order_id: str, customer_id: str, day: str | None, returned: int = 0, *
     }
 
 
+def odd_orders(count: int = 600) -> list[dict]:
+    """Orders with a hot customer, copies, nulls, outliers, and rare and late category values."""
+    draw, rows = random.Random(9), []
+    for number in range(count):
+        day = date(2018, 1, 1) + timedelta(draw.randrange(0, 1400, 9))
+        value = draw.lognormvariate(4, 1)
+        regions = ["Lakes"] * 9 + ["Coast"] * 9 + ["lakes ", "", None, 'Côte "d’Or"']
+        row = order(
+            f"order-{number}",
+            "guest" if number % 3 == 0 else f"customer-{draw.randrange(60)}",
+            None if number % 53 == 0 else day.isoformat(),
+            returned=int(draw.random() < value / (value + 200)),
+            region=draw.choice(regions + ["Frontier"] * 3 * (day.year > 2019)),
+            total_sales={7: None, 8: -value, 9: 500 * value}.get(number % 97, value),
+            total_quantity=draw.randrange(-1, 9),
+            average_discount=draw.random(),
+        )
+        rows += [row] * (1 + 2 * row["returned"])
+    return rows
+
+
 def scores(model: str, split: str, pairs) -> list[dict]:
     """Score log rows from pairs of a score and an outcome."""
     return [

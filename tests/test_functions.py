@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from returnscope.functions import calendar, rates, significance, text
 from returnscope.functions.ranges import DISCOUNT_RANGES, VALUE_RANGES
 from returnscope.operators.reshape import named
+from returnscope.sources.schemas import normalized_name
 
 
 def apply(spark, expression, values, data_type):
@@ -84,8 +85,8 @@ def test_text_readers_forgive_nothing(spark):
     assert apply(spark, text.read_decimal, decimals, "string") == [-0.5, *[None] * 6]
 
 
-def test_headers_normalise_alike_in_rows_and_in_schemas(spark):
+def test_headers_normalise_to_stable_names():
     names = {" Order  ID ": "order_id", "Sales ($)": "sales", "Région": "r_gion", "a__b": "a_b"}
     names |= {"Country/Region": "country_region", "?": ""}
-    assert apply(spark, text.normalized_header, names, "string") == list(names.values())
-    assert list(map(text.normalized_name, names)) == list(names.values())
+    assert list(map(normalized_name, names)) == list(names.values())
+    assert all(normalized_name(name) == name for name in names.values())

@@ -11,7 +11,7 @@ from returnscope.plans.modeling import explanations, preparation, training
 from returnscope.plans.scoring import requests
 from tests import brute_force
 from tests.brute_force import FEATURES, LocalLogistic
-from tests.builders import deliver, load, order
+from tests.builders import deliver, load, odd_orders, order
 from tests.comparison import assert_same_rows, defined_frame
 
 
@@ -68,6 +68,21 @@ def test_coefficients_reach_the_minimum(spark, small, local, warehouse):
     assert outcome["converged"] and outcome["iterations"] < 15
 
 
+def test_scores_and_explanations_on_odd_orders(spark, data):
+    deliver(data, "labeled_orders", odd_orders())
+    orders = brute_force.usable_orders(data)
+    local = LocalLogistic(orders.query("split == 'train'"))
+    scored = training.logistic_scores(spark, data).select("order_id", "probability")
+    assert dict(scored.collect()) == pytest.approx(local.probability(orders).to_dict(), rel=1e-6)
+
+    inputs = local.inputs(orders.query("split == 'validation'"))
+    contributions = (inputs - inputs.mean()) * local.coefficients
+    assert_lists_the_largest(explanations.local_attribution(spark, data).toPandas(), contributions)
+    ranking = explanations.global_attribution(spark, data).drop("rank_no")
+    expected = contributions.abs().mean().nlargest(15).to_dict()
+    assert dict(ranking.collect()) == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_solver_for_wide_models_finds_the_same_optimum(spark, tiny):
     train = in_split(preparation.read_examples(spark, tiny), TRAIN)
     summary = summarize(train, FEATURES)
@@ -166,6 +181,12 @@ def test_request_attribution_is_not_centred(spark, small, local, request_rows):
     np.testing.assert_allclose(log_odds, expected, atol=1e-6)
 
 
+def test_a_small_population_is_sampled_whole_and_once(spark, data):
+    deliver(data, "labeled_orders", odd_orders())
+    population = {row["order_id"] for row in odd_orders() if str(row["order_date"])[:4] == "2020"}
+    assert_same_rows(preparation.validation_sample(spark, data).select("order_id"), zip(population))
+
+
 def test_the_validation_sample_is_fair_and_ignores_layout(spark, small, data):
     delivered = load(small, "labeled_orders")
     deliver(data, "labeled_orders", delivered.sort_by("total_sales"))

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from returnscope.operators import asof, keys, profile, slicing
+from returnscope.operators import asof, keys, profile, reshape, slicing
 from returnscope.operators.newton import Derivatives, minimize
 from returnscope.operators.ranking import top_ranked
 from returnscope.operators.running_totals import number_rows, running_totals
@@ -152,6 +152,18 @@ def test_top_lists_never_sort_all_rows(spark):
     assert "TakeOrderedAndProject" in best._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_list_in_a_document_is_whole_or_fails(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "MAX_LIST_ROWS", 3)
+
+    def listed(n_rows):
+        items = reshape.as_list(spark.range(n_rows), [-F.col("id")])
+        return reshape.document(spark, items=items).select("items.id").first()[0]
+
+    assert (listed(0), listed(3)) == ([], [2, 1, 0])
+    with pytest.raises(Exception, match="more than 3 rows"):
+        listed(4)
+
+
 def test_newton_halves_steps_that_overshoot():
     def derivatives_at(points):
         height = np.sqrt(1 + points**2)

@@ -4,6 +4,7 @@ import json
 import math
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from returnscope.models.encoding import FeatureSet
@@ -13,7 +14,7 @@ from returnscope.plans.quality import database as database_quality
 from returnscope.plans.quality import labeled_orders, leakage
 from returnscope.plans.reports import catalog, customers, database, exploration, significance
 from returnscope.runtime.warehouse import Warehouse
-from tests.builders import deliver, load, order
+from tests.builders import deliver, load, odd_orders, order
 from tests.comparison import assert_matches_definition, assert_same_rows, defined_frame, query
 
 
@@ -126,15 +127,37 @@ def test_the_leakage_audit_covers_every_source_column(spark, tiny):
     assert audit["shop_orders", "ship_mode"][2:4] == ("unlisted", None)
 
 
+def test_columns_that_nobody_declared_are_audited_too(spark, data):
+    for table in leakage.AUDITED_TABLES:
+        deliver(data, table, pa.table({"Profit": [1, None], "gift.wrap_id": ["", ""]}))
+    audit = leakage.leakage_audit(spark, data).select("column_name", "verdict", "n_filled")
+    assert_same_rows(audit, [("Profit", "unlisted", 1), ("gift.wrap_id", "identifier", 2)] * 3)
+
+
 def test_a_recipe_with_a_leaking_feature_cannot_be_made():
     with pytest.raises(ValueError, match="placed: profit, returned"):
         Recipe("leaky", FeatureSet(("profit", "quantity"), ("returned",)), Periods(), {})
 
 
-def test_sketched_quartiles_are_within_half_a_percent_of_the_ranks(spark, data_root):
-    orders = defined_frame(data_root / "sf0.1", "clean_orders")
+@pytest.fixture(params=["large", "odd"])
+def sketched(request, data_root, data) -> str:
+    if request.param == "large":
+        return str(data_root / "sf0.1")
+    deliver(data, "labeled_orders", odd_orders())
+    owners = {"A": "", "B": None, "C": "", "D": "c"}
+    headers = [{"order_id": name, "customer_id": owner} for name, owner in owners.items()]
+    deliver(data, "shop_orders", headers)
+    deliver(data, "shop_products", [{"product_id": "p", "category": ""}, {"product_id": "q"}])
+    lines = ["Ap", "Ap", "Bq", "Cp", "Dp", "D?", "?p"]
+    deliver(data, "order_items", [{"order_id": name, "product_id": of} for name, of in lines])
+    deliver(data, "order_returns", [{"order_id": "A"}, {"order_id": "A"}, {}])
+    return data
+
+
+def test_sketched_quartiles_are_within_half_a_percent_of_the_ranks(spark, sketched):
+    orders = defined_frame(sketched, "clean_orders")
     years = orders["order_date"].dt.year.fillna(0)
-    rows = labeled_orders.approx_numeric_summary(spark, str(data_root / "sf0.1")).collect()
+    rows = labeled_orders.approx_numeric_summary(spark, sketched).collect()
     assert len(rows) == 4 * years.nunique()
     for row in rows:
         values = sorted(orders.loc[years == (row.order_year or 0), row.column_name].dropna())
@@ -145,15 +168,15 @@ def test_sketched_quartiles_are_within_half_a_percent_of_the_ranks(spark, data_r
             assert values[max(low, 1) - 1] <= estimate <= values[min(high, n) - 1]
 
 
-def test_category_reach_is_within_five_percent(spark, data_root):
+def test_category_reach_is_within_five_percent(spark, sketched):
     exact = query(
-        data_root / "sf0.1",
+        sketched,
         """SELECT category, year(order_date), count(*), count(DISTINCT order_id),
                count(DISTINCT order_id) FILTER (order_id IN (SELECT order_id FROM order_returns)),
                count(DISTINCT customer_id)
            FROM order_items JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
            GROUP BY 1, 2""",
     )
-    reach = database.approx_category_reach(spark, str(data_root / "sf0.1")).collect()
+    reach = database.approx_category_reach(spark, sketched).collect()
     expected = {row[:-1]: row[-1] for row in exact}
     assert {row[:-1]: row[-1] for row in reach} == pytest.approx(expected, rel=0.05)
