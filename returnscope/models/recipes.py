@@ -73,7 +73,12 @@ ORDER_MODEL = Recipe(
         "logistic": Logistic(),
         "forest": Forest(n_trees=200, min_leaf_rows=5),
         "boosted": Boosting(
-            n_trees=200, depth=4, learning_rate=0.08, row_share=0.9, feature_share=0.9
+            n_trees=200,
+            depth=4,
+            learning_rate=0.08,
+            row_share=0.9,
+            feature_share=0.9,
+            min_leaf_rows=50,
         ),
     },
     n_folds=N_FOLDS,
@@ -113,6 +118,8 @@ PLACEMENT_MODEL = Recipe(
         "baseline": Baseline(),
         "logistic": Logistic(),
         "forest": Forest(n_trees=100, standardize=True),
-        "boosted": Boosting(n_trees=100, depth=6, learning_rate=0.3, standardize=True),
+        "boosted": Boosting(
+            n_trees=100, depth=6, learning_rate=0.3, min_leaf_rows=50, standardize=True
+        ),
     },
 )

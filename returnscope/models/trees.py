@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.models.encoding import Encoder, FeatureSet, Summary
-from returnscope.runtime.scratch import cached, shared_folder
+from returnscope.runtime.scratch import shared_folder
 
 SEED = 42
 
@@ -79,13 +79,18 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Boosted trees for log loss, with returned orders weighted up to match the kept ones."""
+    """Boosted trees for log loss, with returned orders weighted up to match the kept ones.
+
+    Spark ML puts no penalty on leaf values, so ``min_leaf_rows`` is what keeps a few heavily
+    weighted returns from earning a leaf of their own.
+    """
 
     n_trees: int
     depth: int
     learning_rate: float
     row_share: float = 1.0
     feature_share: float = 1.0
+    min_leaf_rows: int = 1
     standardize: bool = False
 
     def fit(self, train: DataFrame, features: FeatureSet, summary: Summary) -> TreeModel:
@@ -97,6 +102,7 @@ class Boosting:
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(self.feature_share),
+            minInstancesPerNode=self.min_leaf_rows,
         )
         encoder = Encoder.learn(
             summary, standardize=self.standardize, drop_first=features.drop_first
@@ -112,7 +118,7 @@ def _fit(
     n_rows: int,
     class_weights: tuple[float, float],
 ) -> TreeModel:
-    # Spark ML cuts the long lineage of boosting with checkpoints once it has a shared folder.
+    # Checkpoints, here and within Spark ML's boosting, go to the shared folder.
     shared_folder(train.sparkSession)
     estimator.setParams(weightCol="weight", seed=SEED)
     # Row sampling follows partition and position. Fixing both makes the seed decide alone, also
@@ -123,8 +129,8 @@ def _fit(
         F.col("returned").alias("label"),
         F.get(F.lit(list(class_weights)), "returned").alias("weight"),
     )
-    with cached(design):
-        ensemble = estimator.fit(design)
+    # The checkpoint also keeps the plan above out of each of the fit's many small tasks.
+    ensemble = estimator.fit(design.checkpoint())
     if isinstance(ensemble, RandomForestClassificationModel):
         # The training summary holds the session, which cannot always be sent to the scoring tasks.
         ensemble._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
