@@ -54,7 +54,9 @@ class Slicing:
             pivot = F.get(constant(records, ArrayType(place_type)), F.col(name))
             passed = F.when(pivot <= F.col("_place"), 1).otherwise(0)
             rows = rows.withColumn(name, F.col(name) * 2 + passed)
-        return rows.drop("_place")
+        # The optimizer traces a join key back through projections, which would double the search at
+        # every level. It stops at a generator, so the slice is passed through one.
+        return rows.withColumn(name, F.explode(F.array(name))).drop("_place")
 
     def run_of(self, name: str) -> Column:
         """A value that the slices of one cut group share with no other slice."""
