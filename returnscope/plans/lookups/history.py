@@ -47,10 +47,9 @@ def asof_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def asof_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all of the customer's earlier orders, oldest first, for lookups that ask for them."""
-    lookups = read_table(spark, data_dir, "history_lookups")
-    lookups = lookups.where(F.col("with_rows") & (F.col("customer_id") != ""))
+    lookups = read_table(spark, data_dir, "history_lookups").where("with_rows")
     orders = read_clean_orders(spark, data_dir, "customer_id", *LISTED_COLUMNS, "returned")
-    questions, numbered = _place_in_sequence(lookups, orders)
+    questions, numbered = _place_in_sequence(lookups, orders.where(F.col("customer_id") != ""))
     return all_events(questions, numbered, "customer_id", "row_no", "n_earlier").select(
         "lookup_id", "row_no", "order_id", *LISTED_COLUMNS, yes_no("returned").alias("returned")
     )

@@ -68,6 +68,12 @@ def test_the_sample_stays_bounded_however_many_rows_are_drawn(one_third_hot, as_
     assert numbered.where("row_no != id + 1").isEmpty()
 
 
+def test_recomputed_rows_get_the_same_slices_in_any_layout(one_third_hot):
+    plan = slicing.plan_slices(one_third_hot, ["key"], [F.col("day"), F.col("id")])
+    layouts = (one_third_hot, one_third_hot.repartition(3).sortWithinPartitions(F.desc("id")))
+    assert len({keys.fingerprint(plan.assign(rows, "slice")) for rows in layouts}) == 1
+
+
 def test_small_groups_are_not_cut(one_third_hot):
     others = one_third_hot.where("key != 'guest'")
     assert slicing.plan_slices(others, ["key"], [F.col("id")]) is None

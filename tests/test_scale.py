@@ -11,6 +11,7 @@ from returnscope.orders import intake
 from returnscope.orders.cleaning import read_clean_orders
 from returnscope.orders.database import OrderDatabase
 from returnscope.orders.history import with_model_features
+from returnscope.plans.lookups.history import asof_history_rows
 from returnscope.plans.quality.database import sales_outliers
 from returnscope.plans.reports import catalog, database, significance
 from returnscope.plans.scoring.requests import known_customers
@@ -93,6 +94,11 @@ def test_overall_figures_need_no_second_scan_and_no_cross_join(spark, small, job
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
 
 
+def test_order_lists_deduplicate_the_orders_once(spark, small, as_if_large):
+    plan = final_plan(asof_history_rows(spark, small))
+    assert len(re.findall(r"FileScan parquet \[order_id", plan)) == 1
+
+
 def test_filters_and_column_lists_reach_the_scan(spark, small):
     assert "GreaterThan(sales,10000.0000)" in final_plan(sales_outliers(spark, small))
     scanned = "ReadSchema: struct<order_id:string,average_discount:double,returned:int>"

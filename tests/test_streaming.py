@@ -13,6 +13,11 @@ from tests.builders import deliver, load, order, stopping_at
 from tests.comparison import assert_matches_definition, assert_same_rows, query
 
 
+@pytest.fixture(autouse=True)
+def two_state_stores(configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+
+
 def run_in_pieces(job, tables, source, data, warehouse, fatal_output, *, after):
     """Deliver shuffled thirds of the tables, die in the second batch, and then finish."""
     thirds = {}
