@@ -45,6 +45,8 @@ def minimize(
     losses = np.full(len(start), np.inf)
     for iteration in range(1, max_iterations + 1):
         trial = derivatives_at(points + steps)
+        if iteration == 1 and not np.isfinite(trial.loss).all():
+            raise ValueError("The loss is not finite at the start; some input is not a number")
         better = trial.loss <= losses * (1 + SUMMATION_NOISE)
         points[better] += steps[better]
         losses[better] = trial.loss[better]

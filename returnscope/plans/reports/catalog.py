@@ -1,6 +1,7 @@
 """The catalogue of titled Spark SQL reports on the clean orders."""
 
 import textwrap
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from returnscope.orders.history import with_previous_returns
 from returnscope.runtime.scratch import staged
 from returnscope.runtime.warehouse import Warehouse
 
+# The view's name is shared by the session, so it is held until a statement has been bound to it.
+_view_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Report:
@@ -47,8 +51,9 @@ def query_orders(orders: DataFrame, statement: str, parameters: dict | None = No
 
     Values for ``:name`` markers go in ``parameters``, never into the statement's text.
     """
-    orders.createOrReplaceTempView("clean_orders")
-    return orders.sparkSession.sql(statement, parameters)
+    with _view_lock:
+        orders.createOrReplaceTempView("clean_orders")
+        return orders.sparkSession.sql(statement, parameters)
 
 
 _COUNTS = "count(*) AS n_orders, count_if(returned = 1) AS n_returns"

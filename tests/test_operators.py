@@ -178,3 +178,5 @@ def test_newton_halves_steps_that_overshoot():
     best = minimize(derivatives_at, np.array([[5.0], [0.1]]), 100, 1e-8)
     assert best.converged and np.allclose(best.points, 0) and np.allclose(best.losses, 1)
     assert not minimize(derivatives_at, np.array([[5.0]]), 3, 1e-8).converged
+    with pytest.raises(ValueError, match="not finite"):
+        minimize(derivatives_at, np.array([[np.nan]]), 100, 1e-8)

@@ -13,7 +13,7 @@ from returnscope.plans.modeling import preparation, training
 from returnscope.plans.refresh import runs
 from returnscope.plans.scoring import requests
 from tests import brute_force
-from tests.builders import deliver, load, stopping_at
+from tests.builders import deliver, load, odd_orders, order, stopping_at
 from tests.comparison import assert_matches_definition, assert_same_rows, query
 
 TEST_COLUMNS = ["test_roc_auc", "test_pr_auc", "test_f1", "test_brier_score"]
@@ -55,6 +55,21 @@ def test_test_labels_affect_neither_choice_nor_threshold(spark, tiny, data, ware
     assert_same_rows(flipped.drop(*varying), result.drop(*varying))
 
 
+def test_selection_on_odd_orders(spark, data, warehouse, few_trees):
+    deliver(data, "labeled_orders", odd_orders())
+    result = training.train_select_evaluate(spark, data, warehouse.root)
+    assert_selects_on_validation(result, ORDER_MODEL, warehouse)
+
+
+def test_without_validation_orders_everything_ties(spark, data, few_trees):
+    rows = [order(name, name, "2019-01-01", returned=int(name == "A")) for name in "ABCD"]
+    deliver(data, "labeled_orders", rows)
+    result = training.train_select_evaluate(spark, data)
+    assert_same_rows(result.select("n_train", "n_validation", "pr_auc"), [(4, 0, None)] * 4)
+    chosen = result.where("selected").select("model", "locked_threshold", "test_f1")
+    assert_same_rows(chosen, [("baseline", 0.05, None)])
+
+
 @pytest.mark.parametrize("name", ["baseline", "forest", "boosted"])
 def test_any_kind_of_model_can_win_and_the_first_wins_ties(spark, tiny, warehouse, few_trees, name):
     twins = dict.fromkeys(["named first", "a twin"], ORDER_MODEL.candidates[name])
