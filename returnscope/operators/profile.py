@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from returnscope.operators.reshape import long_form, named, small_table
 from returnscope.operators.running_totals import number_rows, running_totals
+from returnscope.runtime.scratch import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -49,7 +50,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def sorted_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null ``value_counts`` of text columns, with ``value_no`` in code point order."""
     counts = value_counts(rows, columns, "string").where(F.col("value").isNotNull())
-    return number_rows(counts, ["column_name"], [F.col("value")], "value_no")
+    return number_rows(materialize(counts), ["column_name"], [F.col("value")], "value_no")
 
 
 def describe_exactly(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -63,7 +64,7 @@ def describe_exactly(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "weight", F.when(value.isNotNull(), F.col("n_rows"))
     )
     ranked = running_totals(
-        counts,
+        materialize(counts),
         ["column_name"],
         [value],
         sums={"n_below": weight},

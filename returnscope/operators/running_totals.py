@@ -28,7 +28,8 @@ def running_totals(
 
     A plain window would send a whole group to one task. Here oversized groups are cut into slices,
     the window runs within each, and one carried row per slice supplies the rest. The rows are
-    shuffled once. Calling this runs a small sampling job.
+    shuffled once. On large sources, calling this runs a sampling job, so ``rows`` that are costly
+    to compute should be stored first.
     """
     maxima, totals = maxima or {}, totals or {}
     slicing = plan_slices(rows, keys, order)

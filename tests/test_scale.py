@@ -1,4 +1,4 @@
-"""Properties of the physical plans that matter on large, skewed data."""
+"""Properties of the physical plans that matter on large, skewed data and on failing machines."""
 
 import re
 from datetime import date
@@ -12,11 +12,14 @@ from returnscope.orders.cleaning import read_clean_orders
 from returnscope.orders.database import OrderDatabase
 from returnscope.orders.history import with_model_features
 from returnscope.plans.lookups.history import asof_history_rows
+from returnscope.plans.modeling.preparation import expanding_folds
+from returnscope.plans.modeling.training import boosted_scores
 from returnscope.plans.quality.database import sales_outliers
 from returnscope.plans.reports import catalog, database, significance
 from returnscope.plans.scoring.requests import known_customers
 from returnscope.runtime.scratch import materialize
 from returnscope.sources.tables import read_table
+from tests.comparison import assert_same_rows
 
 
 def final_plan(rows) -> str:
@@ -103,3 +106,16 @@ def test_filters_and_column_lists_reach_the_scan(spark, small):
     assert "GreaterThan(sales,10000.0000)" in final_plan(sales_outliers(spark, small))
     scanned = "ReadSchema: struct<order_id:string,average_discount:double,returned:int>"
     assert scanned in final_plan(catalog.discount_buckets(spark, small))
+
+
+@pytest.mark.parametrize("job", [expanding_folds, asof_history_rows, boosted_scores])
+def test_results_are_rebuilt_after_an_executor_loses_all(spark, tiny, as_if_large, few_trees, job):
+    result = job(spark, tiny)
+    before = result.collect()
+
+    context = spark.sparkContext
+    environment = context._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for blocks in context._jsc.getPersistentRDDs().values():
+        blocks.unpersist(True)
+    assert_same_rows(result.collect(), before)
