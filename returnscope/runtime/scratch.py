@@ -18,14 +18,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may fall back on a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="returnscope-")
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="returnscope-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
