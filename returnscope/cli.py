@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from returnscope.jobs import all_jobs
 from returnscope.runtime.warehouse import Warehouse
@@ -12,9 +12,12 @@ from returnscope.session import build_session
 WRITERS = {"parquet": Warehouse.write, "csv": Warehouse.write_csv, "json": Warehouse.write_json}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
     """Run one job, show the start of its result, and store all of it if asked to."""
-    options = vars(build_parser().parse_args(arguments))
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, output_dir = options.pop("job"), options.pop("data"), options.pop("output")
     save_as, n_shown = options.pop("save_as"), options.pop("show")
     write = WRITERS[options.pop("format")]
@@ -23,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     warehouse = Warehouse(spark, output_dir)
-    function = all_jobs()[name]
+    function = jobs[name]
     publishes = "output_dir" in inspect.signature(function).parameters
     if publishes:
         options["output_dir"] = warehouse.root
@@ -35,11 +38,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(f"Outputs are in {warehouse.root}")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword-only parameters."""
     parser = argparse.ArgumentParser(prog="returnscope", description="Order-return analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in jobs.items():
         description = inspect.getdoc(function).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), function)

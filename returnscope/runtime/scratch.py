@@ -64,5 +64,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _store(
     spark: SparkSession, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    rows.write.parquet(folder, partitionBy=list(partition_by))
+    rows.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
