@@ -1,14 +1,35 @@
 """The corpus jobs: each operator applied to the whole table ``documents`` in ``data_dir``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import cycle
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnscope.llm import sentence_pieces, token_counts
-from returnscope.llm.documents import read_documents, tokenizer_file, whole_text
+from returnscope.llm import mixing, personal_data, quality, sentence_pieces, token_counts
+from returnscope.llm.documents import (
+    document_key,
+    is_held_out,
+    read_documents,
+    read_labels,
+    tokenizer_file,
+    whole_text,
+)
+from returnscope.llm.exact_duplicates import find_exact_duplicates, normalized_text
+from returnscope.llm.language_model import score_documents
+from returnscope.llm.phrase_fingerprints import as_hex, with_signatures
+from returnscope.llm.repeated_passages import remove_repeated_passages
+from returnscope.llm.simhash import find_near_duplicates
+from returnscope.runtime.actions import collect_bounded
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 
+SOURCE_WEIGHTS = (5, 2, 1)
+MIXTURE = mixing.Mixture(share=1.5, max_repeats=2)
+
+# A mixture has a weight for every source, so a column of ids must not pass for the sources.
+MAX_SOURCES = 1_000_000
+
 
 def document_token_counts(
     spark: SparkSession, data_dir: str, *, tokenizer: str = BYTE_BPE, limit: int = 512
@@ -24,18 +45,144 @@ def document_token_counts(
     )
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the passages of 50 words or more that an earlier one nearly has."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_passages(docs).select(
+        "doc_id",
+        (F.size("passages") > 0).alias("has_duplicate"),
+        "n_removed_words",
+        F.sort_array(F.array_distinct("passages.source_id")).alias("source_doc_ids"),
+        "passages",
+        "text",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model that is counted on four fifths of them."""
+    scores = score_documents(read_documents(spark, data_dir), ~is_held_out(5))
+    rest = scores.drop("doc_id", "is_training").columns
+    return scores.select("doc_id", (~F.col("is_training")).alias("held_out"), *rest)
+
+
+def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its Lempel-Ziv phrase fingerprint."""
+    signed = with_signatures(read_documents(spark, data_dir))
+    return signed.select("doc_id", as_hex(F.col("signature")).alias("fingerprint"))
+
+
 def sentence_piece_round_trip(
     spark: SparkSession, data_dir: str, *, model: str = PIECE_BPE
 ) -> DataFrame:
     """Encode and decode every document with a SentencePiece model, and digest both results."""
     path = tokenizer_file(model)
     encoded = sentence_pieces.encode(read_documents(spark, data_dir), path)
-    return sentence_pieces.decode(encoded, path).select(
+    return sentence_pieces.decode(encoded, path).select("doc_id", *round_trip_digests())
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which one stays among those with the same text."""
+    docs = read_documents(spark, data_dir)
+    digest = F.sha2(normalized_text(), 256).alias("text_sha256")
+    digests = docs.select(document_key().alias("key"), digest).distinct()
+    return find_exact_duplicates(docs).join(digests, "key").drop("key")
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash and the smallest id that near fingerprints lead to."""
+    found = find_near_duplicates(read_documents(spark, data_dir))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources at weights 5, 2, 1, and tell how much of each document is taken."""
+    docs = read_documents(spark, data_dir)
+    plan = mixing.plan_mix(docs, rotating_weights(docs), MIXTURE)
+    uses = plan.placements.groupBy("key").agg(
+        F.sum("n_words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
+    )
+    rows = plan.documents.join(uses, "key", "left")
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
+        "key.document.doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.zeroifnull("taken").alias("taken"),
+        "source",
+        F.coalesce("shards", F.array()).alias("shards"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a classifier fitted on two thirds of the labels."""
+    docs = read_documents(spark, data_dir)
+    model = quality.fit_quality_model(docs, read_labels(spark, data_dir).where(~is_held_out(3)))
+    return quality.score_quality(docs, model).select(
+        "doc_id",
+        is_held_out(3).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "top_passage",
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find addresses, cards, phone numbers and learned identifiers in every document."""
+    found = personal_data.find_personal_data(read_documents(spark, data_dir))
+    fixed = F.filter("spans", lambda span: span["kind"] != personal_data.LEARNED)
+    kinds = [kind for kind in personal_data.RULES if kind != personal_data.LEARNED]
+    return found.select(
         "doc_id",
+        *(_count_spans(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_spelled(fixed), 256).alias("base_sha256"),
+        _spelled(F.col("spans")).alias("spans"),
+        _count_spans(personal_data.LEARNED).alias("n_learned"),
+    )
+
+
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the personal data in every document by its kind."""
+    found = personal_data.find_personal_data(read_documents(spark, data_dir))
+    text = personal_data.redacted(F.make_valid_utf8("text"), F.col("spans"))
+    return found.withColumn("text", text).drop("spans")
+
+
+def rotating_weights(docs: DataFrame) -> dict[str | None, int]:
+    """``SOURCE_WEIGHTS`` again and again for the sources in code point order, null last."""
+    rows = collect_bounded(docs.select("source").distinct(), MAX_SOURCES, "sources")
+    sources = sorted((row.source for row in rows), key=lambda name: (name is None, name))
+    return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
+
+
+def round_trip_digests() -> list[Column]:
+    """The number of ``ids``, and the SHA-256 of their decimal list and of the ``decoded`` text."""
+    return [
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    ]
+
+
+def _count_spans(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint")
+
+
+def _spelled(spans: Column) -> Column:
+    each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(each, ",")
 
 
-JOBS = (document_token_counts, sentence_piece_round_trip)
+JOBS = (
+    document_token_counts,
+    deduplicated_passages,
+    language_model_scores,
+    phrase_fingerprints,
+    sentence_piece_round_trip,
+    exact_duplicate_groups,
+    simhash_components,
+    source_mix,
+    quality_scores,
+    personal_data_spans,
+    redacted_documents,
+)

@@ -56,6 +56,20 @@ def decode(rows: DataFrame, model_path: str) -> DataFrame:
     return rows.withColumn("decoded", in_slices(Decoder(model_path).decode, ids, "string"))
 
 
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, with one Python worker per task for both."""
+    encoder, decoder = Encoder(model_path), Decoder(model_path)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    layout = "ids array<int>, decoded string"
+    both = in_slices(there_and_back, whole_text(), layout, ENCODING_SLICE_BYTES)
+    fields = {name: F.col("ids")[name] for name in ("ids", "decoded")}
+    return docs.withColumn("ids", both).withColumns(fields)
+
+
 class Encoder:
     """The merge rounds of one model. A symbol is the id of a piece."""
 
