@@ -1,6 +1,6 @@
 """Derive, compare and check keys. Every operator collapses a key's rows before it shuffles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,8 +27,7 @@ def require_unique(rows: DataFrame, key: str, table: str) -> None:
         )
 
 
-def fingerprint(rows: DataFrame) -> str:
-    """A name for the content of ``rows`` that ignores their order and file layout."""
-    hashes = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(38,0)")
-    n_rows, total = rows.agg(F.count("*"), F.sum(hashes)).first()
-    return f"{n_rows}:{total or 0}"
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that names the content of ``columns``, whatever the rows' order and layout."""
+    hashes = F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(38,0)")
+    return F.concat_ws("_", F.count("*"), F.sum(hashes))

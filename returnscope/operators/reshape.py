@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from returnscope.functions.literals import constant
 
-MAX_LIST_ROWS = 1_000_000
-
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The expressions of a mapping, each under its name."""
@@ -33,18 +31,6 @@ def long_form(
     return wide.unpivot(list(keep), None, name, value)
 
 
-def as_list(rows: DataFrame, order: Sequence[Column | str]) -> Column:
-    """The aggregated rows of a report, sorted by ``order``, as one array value for a document.
-
-    A document is a single row, so the job fails rather than gather more than ``MAX_LIST_ROWS``.
-    """
-    entry = F.struct(F.struct(*order).alias("place"), F.struct(*rows.columns).alias("item"))
-    items = F.sort_array(F.collect_list(entry))["item"]
-    too_long = F.raise_error(f"A report's list cannot hold more than {MAX_LIST_ROWS:,} rows")
-    checked = F.when(F.count("*") > MAX_LIST_ROWS, too_long).otherwise(items)
-    return rows.limit(MAX_LIST_ROWS + 1).agg(checked).scalar()
-
-
 def as_record(row: DataFrame) -> Column:
     """A one-row report as one struct value for a document; null without a row."""
     return row.select(F.struct(*row.columns)).scalar()

@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 
 from returnscope.sources.tables import read_table
 
+# What a labelled order takes from its header and its customer.
+HEADER_COLUMNS = (
+    "customer_id",
+    "order_date",
+    "market",
+    "region",
+    "country",
+    "segment",
+    "order_priority",
+)
+
 
 @dataclass(frozen=True)
 class OrderDatabase:
@@ -49,19 +60,12 @@ class OrderDatabase:
                 mean_discount().alias("average_discount"),
                 F.max("discount").cast("double").alias("max_discount"),
                 F.count("*").alias("number_of_products"),
-                F.count_distinct("category").alias("number_of_categories"),
+                # The catalogue bounds this set, and a distinct count would cost a second shuffle.
+                F.size(F.collect_set("category")).cast("bigint").alias("number_of_categories"),
             )
         )
-        headers = self.orders.join(self.customers, "customer_id").select(
-            "order_id",
-            "customer_id",
-            "order_date",
-            "market",
-            "region",
-            "country",
-            "segment",
-            "order_priority",
-        )
+        known = self.orders.join(self.customers, "customer_id")
+        headers = known.select("order_id", *HEADER_COLUMNS)
         return label_orders(headers.join(baskets, "order_id"), self.returns).drop("n_return_rows")
 
 

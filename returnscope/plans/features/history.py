@@ -7,6 +7,8 @@ from returnscope.functions.calendar import days_since
 from returnscope.functions.rates import ratio_or_zero
 from returnscope.jobs import job
 from returnscope.operators.asof import totals_before, with_totals_before
+from returnscope.operators.keys import fingerprint
+from returnscope.operators.reshape import union_all
 from returnscope.operators.running_totals import running_totals
 from returnscope.orders.cleaning import read_clean_orders
 from returnscope.orders.history import (
@@ -15,12 +17,11 @@ from returnscope.orders.history import (
     advance_state,
     continue_history,
 )
-from returnscope.runtime.actions import collect_bounded
+from returnscope.runtime.actions import concurrently
 from returnscope.runtime.scratch import materialize
 from returnscope.runtime.warehouse import Warehouse
 
 UNDATED = "undated"
-MAX_YEARS = 10_000
 
 _COUNTS = ["n_orders", "n_returns"]
 
@@ -78,46 +79,62 @@ def incremental_history_features(
 ) -> DataFrame:
     """Extend the stored history features a year at a time, from saved totals per customer.
 
-    Undated orders come last. Years that ``output_dir`` already holds are left out, so the job
-    resumes after a stop. Returns the table ``history_features``.
+    Undated orders come last. A delivery may hold all orders or only new ones, of any year. Each
+    year keeps its orders, features and closing state, and the fingerprint of its last delivery.
+    Work starts at the first year that changed, or where a stopped run left off. Returns the tables
+    ``history_features/<year>`` as one.
     """
     warehouse = Warehouse(spark, output_dir)
     orders = read_clean_orders(spark, data_dir, *EVENT_COLUMNS)
-    increment = F.coalesce(F.year("order_date").cast("string"), F.lit(UNDATED))
-    pending = orders.where(~increment.isin(finished_increments(warehouse)))
-    pending = materialize(pending.withColumn("increment", increment), ["increment"])
-
-    found = collect_bounded(pending.select("increment").distinct(), MAX_YEARS, "order years")
-    for name in sorted((row.increment for row in found), key=_sequence):
-        apply_increment(warehouse, name, pending.where(F.col("increment") == name))
-    if not warehouse.has("history_features"):
-        return _history_rows(pending, None)
-    return warehouse.read("history_features")
-
-
-def finished_increments(warehouse: Warehouse) -> list[str]:
-    """The increments that have been applied, oldest first."""
-    if not warehouse.has("history_increments"):
-        return []
-    return warehouse.read_note("history_increments")["finished"]
-
-
-def apply_increment(warehouse: Warehouse, name: str, orders: DataFrame) -> None:
-    """Add one year's clean ``orders``, or the ``UNDATED`` ones, to the features and the state.
-
-    Each of the three writes recognises a retry, so a stop between any two of them does no harm.
-    """
-    finished = finished_increments(warehouse)
-    if name in finished:
-        return
-    if finished and _sequence(name) < _sequence(finished[-1]):
-        raise ValueError(f"Increment {name} comes before {finished[-1]}; rebuild in a new folder")
-    state = warehouse.read("history_state") if warehouse.has("history_state") else None
-    warehouse.append("history_features", _history_rows(orders, state), batch=name)
-    if warehouse.last_batch("history_state") != name:
+    progress = _take_delivery(warehouse, orders)
+    finished = progress["finished"]
+    for name in sorted(progress["delivered"], key=_sequence)[len(finished) :]:
+        _apply_increment(warehouse, name, finished[-1] if finished else None)
+        finished.append(name)
+        warehouse.write_note("history_increments", progress)
+    if not finished:
+        return _history_rows(orders, None)
+    return union_all(warehouse.read(f"history_features/{name}") for name in finished)
+
+
+def _take_delivery(warehouse: Warehouse, orders: DataFrame) -> dict:
+    """Merge changed increments into their stored orders, and reopen them and all later ones."""
+    progress = {"delivered": {}, "finished": []}
+    if warehouse.has("history_increments"):
+        progress = warehouse.read_note("history_increments")
+    increment = F.coalesce(F.year("order_date").cast("string"), F.lit(UNDATED)).alias("increment")
+    # The calendar bounds these rows.
+    found = dict(orders.groupBy(increment).agg(fingerprint(*orders.columns)).collect())
+    changed = [name for name in found if progress["delivered"].get(name) != found[name]]
+    if not changed:
+        return progress
+
+    first = min(map(_sequence, changed))
+    progress["finished"] = [name for name in progress["finished"] if _sequence(name) < first]
+    warehouse.write_note("history_increments", progress)
+    pending = orders.select("*", increment).where(F.col("increment").isin(changed))
+    pending = materialize(pending, ["increment"])
+    for name in changed:
+        table, rows = f"history_orders/{name}", pending.where(F.col("increment") == name)
+        if warehouse.has(table):
+            earlier = warehouse.read(table).join(rows, "order_id", "left_anti")
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        warehouse.write(table, rows.drop("increment"))
+    progress["delivered"] |= found
+    warehouse.write_note("history_increments", progress)
+    return progress
+
+
+def _apply_increment(warehouse: Warehouse, name: str, previous: str | None) -> None:
+    """Replace one increment's features and state, from its orders and the ``previous`` state."""
+    orders = warehouse.read(f"history_orders/{name}")
+    state = warehouse.read(f"history_state/{previous}") if previous else None
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.write(f"history_features/{name}", _history_rows(orders, state)),
         # A year touches most customers, so the upsert rewrites the state rather than patch it.
-        warehouse.write("history_state", advance_state(orders, state), batch=name)
-    warehouse.write_note("history_increments", {"finished": [*finished, name]})
+        lambda: warehouse.write(f"history_state/{name}", advance_state(orders, state)),
+    )
 
 
 def _history_rows(orders: DataFrame, state: DataFrame | None) -> DataFrame:

@@ -12,6 +12,7 @@ from returnscope.operators.running_totals import running_totals
 from returnscope.orders.database import read_shop_orders
 from returnscope.orders.workbook import ORDER
 from returnscope.runtime.actions import concurrently
+from returnscope.runtime.scratch import materialize
 from returnscope.runtime.warehouse import Warehouse
 from returnscope.sources.schemas import SHEET_DEFAULTS
 from returnscope.sources.tables import read_sheet, read_table
@@ -24,7 +25,7 @@ def upsert_orders_from_sheet(
     """Merge a newly delivered order sheet into the stored order headers.
 
     The table ``merged_orders`` starts as a copy of the database's orders. Returns it with the
-    ``action`` that this sheet took on each order. Merging the same sheet again changes nothing.
+    ``action`` that this sheet took on each order. A sheet that was ever merged changes nothing.
     """
     warehouse = Warehouse(spark, output_dir)
     sheet = read_sheet(spark, data_dir, "order_sheet")
@@ -32,12 +33,13 @@ def upsert_orders_from_sheet(
     delivery = _prepare(
         warehouse, "merged_orders", lambda: read_table(spark, data_dir, "shop_orders"), sheet
     )
-    if warehouse.last_batch("merged_orders") != delivery:
+    plan_table = f"order_merge/{delivery}"
+    if not _is_applied(warehouse, "merged_orders", delivery):
         plan = plan_order_merge(warehouse.read("merged_orders"), ORDER.table(sheet))
-        changes = warehouse.write("order_merge", plan).where(F.col("action") != "unchanged")
+        changes = warehouse.write(plan_table, plan).where(F.col("action") != "unchanged")
         warehouse.upsert("merged_orders", changes.drop("action"), "order_id", delivery)
 
-    merged, actions = warehouse.read("merged_orders"), warehouse.read("order_merge")
+    merged, actions = warehouse.read("merged_orders"), warehouse.read(plan_table)
     described = merged.join(actions.select("order_id", "action"), "order_id", "left")
     return described.fillna("kept", "action")
 
@@ -56,17 +58,18 @@ def late_returns_relabel(
     delivery = _prepare(
         warehouse, "order_labels", lambda: initial_labels(read_shop_orders(spark, data_dir)), late
     )
-    if warehouse.last_batch("order_labels") != delivery:
+    plan_table = f"label_changes/{delivery}"
+    if not _is_applied(warehouse, "order_labels", delivery):
         labels = warehouse.read("order_labels")
         changes, _ = concurrently(
             spark,
-            lambda: warehouse.write("label_changes", plan_relabeling(labels, late)),
+            lambda: warehouse.write(plan_table, plan_relabeling(labels, late)),
             lambda: warehouse.write("unmatched_returns", dangling_keys(late, labels, "order_id")),
         )
         new_values = {f"{name}_after": name for name in ("returned", "previous_returns")}
         corrected = changes.withColumnsRenamed(new_values).select(*labels.columns)
         warehouse.upsert("order_labels", corrected, "order_id", delivery)
-    return warehouse.read("label_changes").drop("order_date")
+    return warehouse.read(plan_table).drop("order_date")
 
 
 def plan_order_merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -97,11 +100,17 @@ def initial_labels(shop_orders: DataFrame) -> DataFrame:
 
 
 def plan_relabeling(labels: DataFrame, late_returns: DataFrame) -> DataFrame:
-    """The stored ``labels`` that late returns change, with their values before and after."""
-    reported = late_returns.select("order_id").distinct().withColumn("reported", F.lit(1))
+    """The stored ``labels`` that late returns change, with their values before and after.
+
+    Only the orders of customers with a new return are put in sequence.
+    """
     returned, previous = F.col("returned"), F.col("previous_returns")
-    marked = labels.join(reported, "order_id", "left").withColumn(
-        "newly", F.greatest("returned", "reported") - returned
+    reported = late_returns.select("order_id").distinct()
+    turned = materialize(labels.where(returned == 0).join(reported, "order_id", "left_semi"))
+    customers = materialize(turned.select("customer_id").distinct())
+    others = labels.join(customers, "customer_id", "semi").join(turned, "order_id", "anti")
+    marked = materialize(
+        turned.withColumn("newly", F.lit(1)).unionByName(others.withColumn("newly", F.lit(0)))
     )
     newly, earlier = F.col("newly"), F.col("newly_earlier")
     return (
@@ -134,5 +143,17 @@ def _prepare(
         if not warehouse.has(table):
             warehouse.write(table, initial())
 
-    _, delivery = concurrently(warehouse.spark, create, lambda: fingerprint(sheet))
-    return delivery
+    _, content = concurrently(warehouse.spark, create, sheet.agg(fingerprint(*sheet.columns)).first)
+    return content[0]
+
+
+def _is_applied(warehouse: Warehouse, table: str, delivery: str) -> bool:
+    """Whether ``delivery`` was ever merged into ``table``.
+
+    The table names its last delivery in the same step that applies it. That name goes on record
+    here, before another can replace it, so no stop loses one.
+    """
+    record, last = f"{table}_deliveries", warehouse.last_batch(table)
+    if last and not warehouse.has(f"{record}/{last}"):
+        warehouse.write_note(f"{record}/{last}", {"merged_into": warehouse.location(table)})
+    return warehouse.has(f"{record}/{delivery}")

@@ -86,16 +86,15 @@ def load_order_database(
 ) -> DataFrame:
     """Normalise the workbook into five tables, and reconcile what was written.
 
-    Publishes ``customers``, ``products``, ``orders``, ``order_items`` and ``returns``, and checks
-    each primary key. Returns every table's row count and its number of ids with conflicting lines.
+    Publishes ``customers``, ``products``, ``orders``, ``order_items`` and ``returns``, each once
+    its primary key is checked. Returns every table's rows and its ids with conflicting lines.
     """
     warehouse = Warehouse(spark, output_dir)
     order_sheet = read_sheet(spark, data_dir, "order_sheet")
     return_sheet = read_sheet(spark, data_dir, "return_sheet")
 
     def load(table: str, key: str, rows: DataFrame) -> DataFrame:
-        stored = warehouse.write(table, rows)
-        require_unique(stored, key, table)
+        stored = warehouse.write(table, rows, check=partial(require_unique, key=key, table=table))
         return stored.agg(F.lit(table).alias("table_name"), F.count("*").alias("n_rows"))
 
     def load_entity(table: str) -> tuple[DataFrame, int]:

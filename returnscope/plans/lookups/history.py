@@ -18,6 +18,7 @@ from returnscope.orders.history import (
     with_history_as_of,
     with_shop_history,
 )
+from returnscope.runtime.scratch import materialize
 from returnscope.sources.tables import read_table
 
 LISTED_COLUMNS = ("order_date", "region", "segment", "order_value", "quantity", "discount")
@@ -57,30 +58,22 @@ def asof_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def asof_recent_orders(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """List the customer's latest database orders before each lookup, with their contents."""
-    # The product catalogue bounds an order's set of categories, however many lines it has.
-    contents = (
-        read_table(spark, data_dir, "order_items")
-        .join(read_table(spark, data_dir, "shop_products"), "product_id", "left")
-        .groupBy("order_id")
-        .agg(
-            F.sum("sales").cast("double").alias("sales"),
-            F.sum("quantity").alias("quantity"),
-            mean_discount().alias("discount"),
-            F.sort_array(F.collect_set("category")).alias("categories"),
-        )
-    )
-    questions, numbered = _place_in_sequence(
-        read_table(spark, data_dir, "history_lookups"), read_table(spark, data_dir, "shop_orders")
-    )
-    detailed = label_orders(
-        numbered.join(contents, "order_id", "left"), read_table(spark, data_dir, "order_returns")
-    )
-    return latest_events(questions, detailed, "customer_id", "row_no", "n_earlier", count).select(
-        "lookup_id",
-        (F.col("n_earlier") - F.col("row_no") + 1).cast("int").alias("rank_no"),
-        "order_id",
-        "order_date",
+    """List the customer's latest database orders before each lookup, with their contents.
+
+    Only customers that were asked about are put in sequence, and only picked orders are summed up.
+    """
+    lookups = read_table(spark, data_dir, "history_lookups")
+    asked = materialize(lookups.select("customer_id").distinct())
+    headers = read_table(spark, data_dir, "shop_orders").join(asked, "customer_id", "left_semi")
+    orders = materialize(headers.select("order_id", "customer_id", "order_date"))
+    questions, numbered = _place_in_sequence(lookups, orders)
+    latest = latest_events(questions, numbered, "customer_id", "row_no", "n_earlier", count)
+    rank = (F.col("n_earlier") - F.col("row_no") + 1).cast("int").alias("rank_no")
+    picks = materialize(latest.select("lookup_id", rank, "order_id", "order_date"))
+
+    picked = materialize(picks.select("order_id").distinct())
+    return picks.join(materialize(order_contents(spark, data_dir, picked)), "order_id").select(
+        *picks.columns,
         "sales",
         "quantity",
         "discount",
@@ -110,6 +103,25 @@ def asof_smoothed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_contents(spark: SparkSession, data_dir: str, order_ids: DataFrame) -> DataFrame:
+    """The totals, categories and label of each of the stored, distinct ``order_ids``."""
+    # The product catalogue bounds an order's set of categories, however many lines it has.
+    contents = (
+        read_table(spark, data_dir, "order_items")
+        .join(order_ids, "order_id", "left_semi")
+        .join(read_table(spark, data_dir, "shop_products"), "product_id", "left")
+        .groupBy("order_id")
+        .agg(
+            F.sum("sales").cast("double").alias("sales"),
+            F.sum("quantity").alias("quantity"),
+            mean_discount().alias("discount"),
+            F.sort_array(F.collect_set("category")).alias("categories"),
+        )
+    )
+    returns = read_table(spark, data_dir, "order_returns")
+    return label_orders(order_ids.join(contents, "order_id", "left"), returns)
+
+
 def _place_in_sequence(lookups: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lookups with ``n_earlier``, their count of earlier orders, and orders with their ``row_no``.
 

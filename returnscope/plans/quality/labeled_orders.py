@@ -7,9 +7,10 @@ from returnscope.functions.rates import return_counts, return_rate
 from returnscope.jobs import job
 from returnscope.operators import profile
 from returnscope.operators.keys import require_unique
-from returnscope.operators.reshape import as_list
+from returnscope.operators.reshape import union_all
 from returnscope.orders.cleaning import AMOUNTS, clean, read_clean_orders
 from returnscope.runtime.actions import concurrently
+from returnscope.runtime.documents import json_record, streamed_lists
 from returnscope.runtime.scratch import staged
 from returnscope.runtime.warehouse import Warehouse
 from returnscope.sources.tables import read_labeled_orders
@@ -21,8 +22,9 @@ CATEGORIES = ("country", "market", "region", "segment", "order_priority")
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise the labelled orders' size, class balance, dropped copies and invalid values.
 
-    Fails if an order id repeats after cleaning. Publishes the JSON report ``data_quality``, which
-    adds orders by year, a profile of every column, the value lists and the numeric summary.
+    Fails if an order id repeats after cleaning. Publishes the row as ``quality_summary``, and the
+    JSON document ``data_quality``, which adds orders by year, a profile of every column, the value
+    lists and the numeric summary.
     """
     delivered = read_labeled_orders(spark, data_dir)
     with staged(spark, clean(delivered)) as orders:
@@ -93,15 +95,22 @@ def publish_quality_report(
         lambda: require_unique(orders, "order_id", "clean_orders"),
         lambda: profile.describe_exactly(orders, AMOUNTS),
     )
-    summary = summarize_quality(delivered, orders)
     years = orders.groupBy(F.year("order_date").alias("year")).agg(*return_counts())
     values = profile.value_counts(orders, CATEGORIES, "string").dropna()
-    report = summary.withColumns(
-        {
-            "orders_by_year": as_list(years, ["year"]),
-            "columns": as_list(profile.profile_columns(orders), ["column_name"]),
-            "values": as_list(values, ["column_name", "value"]),
-            "numeric_summary": as_list(amounts, ["column_name"]),
-        }
+    sorted_parts = {
+        "orders_by_year": (years, [F.lpad("year", 4, "0")]),
+        "columns": (profile.profile_columns(orders), ["column_name"]),
+        "values": (values, ["column_name", "value"]),
+        "numeric_summary": (amounts, ["column_name"]),
+    }
+    entries = union_all(
+        rows.select(F.lit(name).alias("part"), F.array(*order).alias("place"), json_record("*"))
+        for name, (rows, order) in sorted_parts.items()
     )
-    return warehouse.write_json("data_quality", report).select(*summary.columns)
+    summary, lists = concurrently(
+        warehouse.spark,
+        lambda: warehouse.write("quality_summary", summarize_quality(delivered, orders)),
+        lambda: streamed_lists(entries, "part", list(sorted_parts), ["place"]),
+    )
+    warehouse.write_note("data_quality", summary.first().asDict() | lists)
+    return summary

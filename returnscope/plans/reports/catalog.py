@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.jobs import job
-from returnscope.operators.reshape import as_list, document, named, union_all
+from returnscope.operators.ranking import top_ranked
+from returnscope.operators.reshape import union_all
+from returnscope.operators.running_totals import number_rows
 from returnscope.orders.cleaning import read_clean_orders
 from returnscope.orders.history import with_previous_returns
-from returnscope.runtime.scratch import staged
+from returnscope.runtime.documents import json_record, streamed_lists
+from returnscope.runtime.scratch import materialize, staged
 from returnscope.runtime.warehouse import Warehouse
 
 # The view's name is shared by the session, so it is held until a statement has been bound to it.
@@ -23,27 +26,30 @@ class Report:
     """A query on the table ``clean_orders``.
 
     The query gives ``n_orders`` and ``n_returns`` for each value of its ``label`` column, and
-    ``reads`` names the columns that it needs besides ``returned``.
+    ``reads`` names the columns that it needs besides ``returned``. ``order`` holds ascending sort
+    keys, and ``limit`` is the most rows that the report has, if it has such a bound.
     """
 
     title: str
     reads: tuple[str, ...]
     label: str
-    order_by: str
+    order: tuple[str, ...]
     query: str
     limit: int | None = None
 
     @property
     def statement(self) -> str:
-        """The whole statement, which sorts the query's rows and numbers them as ``rank_no``."""
-        query = textwrap.dedent(self.query).strip()
-        if self.limit:
-            query += f"\nORDER BY {self.order_by}\nLIMIT {self.limit}"
-        return f"SELECT *, row_number() OVER (ORDER BY {self.order_by}) AS rank_no FROM (\n{query})"
+        """The whole statement, which gives the report's rows in their order."""
+        statement = f"{textwrap.dedent(self.query).strip()}\nORDER BY {', '.join(self.order)}"
+        return f"{statement}\nLIMIT {self.limit}" if self.limit else statement
 
     def run(self, orders: DataFrame) -> DataFrame:
-        """The report's rows."""
-        return query_orders(orders, self.statement)
+        """The report's rows, numbered as ``rank_no``."""
+        rows, order = query_orders(orders, self.query), list(map(F.expr, self.order))
+        if self.limit:
+            return top_ranked(rows, order, self.limit)
+        numbered = number_rows(materialize(rows), [], order, "rank_no")
+        return numbered.withColumn("rank_no", F.col("rank_no").cast("int"))
 
 
 def query_orders(orders: DataFrame, statement: str, parameters: dict | None = None) -> DataFrame:
@@ -64,7 +70,7 @@ def _rate_by(column: str, title: str) -> Report:
         title,
         reads=(column,),
         label=column,
-        order_by=f"return_rate DESC, {column} NULLS LAST",
+        order=("-return_rate", f"{column} IS NULL", column),
         query=f"""
             SELECT {column}, {_COUNTS}, avg(returned) AS return_rate
             FROM clean_orders
@@ -77,7 +83,8 @@ REPORTS = {
         "Share of all orders that were returned",
         reads=(),
         label="scope",
-        order_by="scope",
+        order=("scope",),
+        limit=1,
         query=f"SELECT 'all' AS scope, {_COUNTS}, avg(returned) AS return_rate FROM clean_orders",
     ),
     "by_segment": _rate_by("segment", "Returns in each customer segment"),
@@ -86,7 +93,8 @@ REPORTS = {
         "Mean size of returned and of kept orders",
         reads=("order_value", "discount", "quantity"),
         label="return_status",
-        order_by="return_status",
+        order=("return_status",),
+        limit=2,
         query=f"""
             SELECT if(returned = 1, 'Returned', 'Not returned') AS return_status, {_COUNTS},
                 avg(order_value) AS avg_order_value,
@@ -99,7 +107,7 @@ REPORTS = {
         "Repeat customers who return the most",
         reads=("customer_id", "order_value"),
         label="customer_id",
-        order_by="customer_return_rate DESC, n_orders DESC, customer_id",
+        order=("-customer_return_rate", "-n_orders", "customer_id"),
         limit=15,
         query=f"""
             SELECT customer_id, {_COUNTS},
@@ -112,7 +120,8 @@ REPORTS = {
         "Returns at each level of discount",
         reads=("discount",),
         label="discount_bucket",
-        order_by="return_rate DESC, discount_bucket",
+        order=("-return_rate", "discount_bucket"),
+        limit=4,
         query=f"""
             SELECT
                 CASE WHEN discount = 0 THEN '0%' WHEN discount <= 0.2 THEN '0-20%'
@@ -125,7 +134,7 @@ REPORTS = {
         "Established customers who return more than the average",
         reads=("customer_id",),
         label="customer_id",
-        order_by="customer_return_rate DESC, customer_id",
+        order=("-customer_return_rate", "customer_id"),
         limit=10,
         query=f"""
             WITH customers AS (SELECT customer_id, {_COUNTS} FROM clean_orders GROUP BY ALL),
@@ -140,7 +149,8 @@ REPORTS = {
         "Returns of orders placed after an earlier return, and of all others",
         reads=("previous_return_count",),
         label="history_group",
-        order_by="history_group",
+        order=("history_group",),
+        limit=2,
         query=f"""
             SELECT
                 if(previous_return_count > 0, 'had_previous_return', 'no_previous_return')
@@ -202,8 +212,8 @@ def above_average_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all reports of the catalogue as one job.
 
-    Publishes the JSON document ``report_catalog`` with each report's title, columns, rows and
-    statement, and returns the counts and rates of all their rows.
+    Publishes the table ``report_rows``, and the JSON document ``report_catalog`` with each report's
+    title, columns, rows and statement. Returns the counts and rates of all their rows.
     """
     columns = {column for report in REPORTS.values() for column in report.reads}
     with staged(spark, _orders_with(spark, data_dir, columns)) as orders:
@@ -212,28 +222,31 @@ def report_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def publish_catalog(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish all reports on stored ``orders``, which include ``previous_return_count``."""
-    entries = {}
-    for name, report in REPORTS.items():
-        result = report.run(orders)
-        entry = {
-            "title": F.lit(report.title),
-            "columns": F.lit(result.columns),
-            "rows": as_list(result, ["rank_no"]),
-            "statement": F.lit(report.statement),
-        }
-        entries[name] = F.struct(*named(entry))
-    published = warehouse.write_json("report_catalog", document(warehouse.spark, **entries))
-    return union_all(
-        published.select(F.inline(f"{name}.rows")).select(
+    results = {name: report.run(orders) for name, report in REPORTS.items()}
+    rows = union_all(
+        result.select(
             F.lit(name).alias("report"),
             F.col("rank_no").alias("row_no"),
-            F.col(report.label).alias("label"),
+            F.col(REPORTS[name].label).alias("label"),
             "n_orders",
             "n_returns",
             F.try_divide("n_returns", "n_orders").alias("return_rate"),
+            json_record(*result.columns),
         )
-        for name, report in REPORTS.items()
+        for name, result in results.items()
     )
+    stored = warehouse.write("report_rows", rows)
+    entries = {
+        name: {
+            "title": REPORTS[name].title,
+            "columns": results[name].columns,
+            "rows": records,
+            "statement": REPORTS[name].statement,
+        }
+        for name, records in streamed_lists(stored, "report", list(REPORTS), ["row_no"]).items()
+    }
+    warehouse.write_note("report_catalog", entries)
+    return stored.drop("record")
 
 
 def _orders_with(spark: SparkSession, data_dir: str, columns: set[str]) -> DataFrame:

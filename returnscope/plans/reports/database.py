@@ -19,7 +19,11 @@ SKETCH_LOG_SIZE = 14
 @job
 def rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the share of returned orders among those with a line in each product category."""
-    return _returned_share(_orders_by_category(spark, data_dir), F.col("category"))
+    # The catalogue bounds an order's set, and a record keeps the null category in it.
+    categories = F.collect_set(F.struct("category")).alias("categories")
+    baskets = _known_lines(spark, data_dir).groupBy("order_id").agg(categories)
+    orders = baskets.join(read_shop_orders(spark, data_dir), "order_id")
+    return _returned_share(orders.select("returned", F.inline("categories")), F.col("category"))
 
 
 @job
@@ -149,11 +153,15 @@ def class_distribution(placed: DataFrame) -> DataFrame:
     )
 
 
+def _known_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    products = read_table(spark, data_dir, "shop_products")
+    return read_table(spark, data_dir, "order_items").join(products, "product_id")
+
+
 def _orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled order once per category of its known products, with its ``n_lines`` there."""
     return (
-        read_table(spark, data_dir, "order_items")
-        .join(read_table(spark, data_dir, "shop_products"), "product_id")
+        _known_lines(spark, data_dir)
         .groupBy("order_id", "category")
         .agg(F.count("*").alias("n_lines"))
         .join(read_shop_orders(spark, data_dir), "order_id")

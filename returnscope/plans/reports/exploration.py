@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from returnscope.functions.ranges import DISCOUNT_RANGES, VALUE_RANGES
 from returnscope.functions.rates import return_counts, return_rate
 from returnscope.jobs import job
-from returnscope.operators.reshape import as_list, as_record, document, long_form
+from returnscope.operators.reshape import as_record, document, long_form
 from returnscope.orders.cleaning import read_clean_orders
 from returnscope.orders.history import with_previous_returns
 from returnscope.plans.reports.significance import compare_groups
+from returnscope.runtime.documents import json_record, streamed_lists
 from returnscope.runtime.warehouse import Warehouse
 
 HAD_RETURN, NO_RETURN = "Had previous return(s)", "No previous return"
@@ -28,8 +29,7 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
     Publishes the table ``return_rates`` and the JSON document ``eda``, with a list per section.
     """
     columns = (*_HISTORY_SOURCES, *INSIGHT_SECTIONS, "segment", "order_priority")
-    orders = with_previous_returns(read_clean_orders(spark, data_dir, *columns))
-    return publish_rates(orders, Warehouse(spark, output_dir))
+    return publish_rates(read_clean_orders(spark, data_dir, *columns), Warehouse(spark, output_dir))
 
 
 @job
@@ -42,7 +42,7 @@ def business_insights(
     """
     warehouse = Warehouse(spark, output_dir)
     orders = read_clean_orders(spark, data_dir, *_HISTORY_SOURCES, *INSIGHT_SECTIONS)
-    rates = rates_by_section(with_previous_returns(orders), [*INSIGHT_SECTIONS, "prior_returns"])
+    rates = rates_by_section(orders, [*INSIGHT_SECTIONS, "prior_returns"])
     return publish_insights(warehouse.write("insight_rates", rates), warehouse)
 
 
@@ -61,21 +61,30 @@ def section_labels() -> dict[str, Column]:
 
 
 def rates_by_section(orders: DataFrame, sections: Sequence[str]) -> DataFrame:
-    """The counts and return rate of every group in ``sections``, from one aggregation."""
-    labels = {name: label for name, label in section_labels().items() if name in sections}
-    return (
-        long_form(orders, labels, "section", "group_label", keep=["returned"])
-        .groupBy("section", "group_label")
-        .agg(*return_counts(), return_rate())
-    )
+    """The counts and return rate of every group in ``sections``, from one aggregation.
+
+    If ``orders`` lack ``previous_return_count``, only the four columns behind it enter its window.
+    """
+
+    def cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        labels = {name: label for name, label in section_labels().items() if name in names}
+        return long_form(rows, labels, "section", "group_label", keep=["returned"])
+
+    if "prior_returns" in sections and "previous_return_count" not in orders.columns:
+        history = with_previous_returns(orders.select("order_id", *_HISTORY_SOURCES))
+        plain = [name for name in sections if name != "prior_returns"]
+        grouped = cells(orders, plain).unionByName(cells(history, ["prior_returns"]))
+    else:
+        grouped = cells(orders, sections)
+    return grouped.groupBy("section", "group_label").agg(*return_counts(), return_rate())
 
 
 def publish_rates(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Publish the rates of all sections for ``orders``, which include ``previous_return_count``."""
+    """Publish the rates of all sections for clean ``orders``."""
     sections = list(section_labels())
     rates = warehouse.write("return_rates", rates_by_section(orders, sections))
-    groups = document(warehouse.spark, groups=as_list(rates, [_group_order()]))
-    warehouse.write_json("eda", groups.select(*map(_section_list, sections)))
+    records = rates.select("*", json_record(*rates.drop("section").columns))
+    warehouse.write_note("eda", streamed_lists(records, "section", sections, [_group_order()]))
     return rates
 
 
@@ -99,16 +108,12 @@ def publish_insights(rates: DataFrame, warehouse: Warehouse, **context: Column)
     )
     history_groups = rates.where(F.col("section") == "prior_returns")
     test = compare_groups(history_groups, F.col("group_label") == HAD_RETURN)
-    findings = {"findings": as_list(extremes, ["section"]), "prior_return_test": as_record(test)}
+    one_per_section = extremes.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+    findings = {"findings": one_per_section, "prior_return_test": as_record(test)}
     published = warehouse.write_json("insights", document(warehouse.spark, **findings, **context))
     return published.select(F.inline("findings"))
 
 
-def _section_list(section: str) -> Column:
-    own = F.filter("groups", lambda group: group["section"] == section)
-    return F.transform(own, lambda group: group.dropFields("section")).alias(section)
-
-
 def _group_order() -> Column:
     """Sorts a section's groups: ranges from low to high, others by code point, null last."""
     label = F.col("group_label")

@@ -1,10 +1,14 @@
-"""Small metadata files on whichever file system Spark reads and writes."""
+"""Metadata and report files on whichever file system Spark reads and writes."""
 
 import posixpath
 import uuid
+from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import SparkSession
 
+PIECES_PER_WRITE = 10_000
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""
@@ -37,13 +41,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all, and never replaces another."""
+def create_text(spark: SparkSession, path: str, text: str | Iterable[str]) -> None:
+    """Create a UTF-8 file that appears whole or not at all, and never replaces another."""
     system, target = resolve(spark, path)
     _, draft = resolve(spark, f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode("utf-8"))
+        for pieces in batched([text] if isinstance(text, str) else text, PIECES_PER_WRITE):
+            stream.write("".join(pieces).encode("utf-8"))
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):

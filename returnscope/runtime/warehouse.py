@@ -13,9 +13,9 @@ job can read the table that it is replacing. Nothing is ever deleted here.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +24,12 @@ from pyspark.sql.types import StructType
 from returnscope.operators.keys import first_per_key
 from returnscope.operators.reshape import union_all
 from returnscope.runtime import files
+from returnscope.runtime.documents import json_pieces
 from returnscope.runtime.scratch import fresh_folder
 from returnscope.sources import csv_files
 
-# An upserted table is rewritten whole once this many sets of changes lie on top of it.
+# An upserted table is rewritten whole once this many sets of changes lie on top of it, and as many
+# appended folders of one generation are merged into one of the next.
 MAX_PENDING_CHANGES = 12
 
 Batch = int | str | None
@@ -39,6 +41,7 @@ class Version:
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
+    generations: list[int] = field(default_factory=list)
     format: str | None = None
     schema: dict | None = None
     key: str | None = None
@@ -86,11 +89,18 @@ class Warehouse:
         return reader.load(paths).select(*schema.names)
 
     def write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), batch: Batch = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        batch: Batch = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Replace the Parquet table ``name`` and return its stored rows."""
+        """Replace the Parquet table ``name``, unless ``check`` raises; return its stored rows."""
         with self._next(name, _describe(rows, "parquet", batch=batch)) as folder:
             rows.write.parquet(folder, partitionBy=list(partition_by))
+            if check:
+                check(self.spark.read.schema(rows.schema).parquet(folder))
         return self.read(name)
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
@@ -106,8 +116,17 @@ class Warehouse:
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, batch: Batch) -> None:
-        """Add ``rows`` to a table, unless ``batch`` is a retry of the one added last."""
+        """Add ``rows`` to a table, unless ``batch`` is a retry of the one added last.
+
+        Its folders, and the times that a row is rewritten, grow with the logarithm of the batches.
+        """
         self._extend(name, rows, batch, key=None)
+        tail = -MAX_PENDING_CHANGES
+        while (old := self._current(name)).generations[tail:] == [old.generations[-1]] * -tail:
+            new = replace(old, folders=old.folders[:tail], generations=old.generations[:tail])
+            with self._next(name, new, old, old.generations[-1] + 1) as folder:
+                paths = (f"{self.root}/{name}/{merged}" for merged in old.folders[tail:])
+                self.spark.read.schema(rows.schema).parquet(*paths).write.parquet(folder)
 
     def upsert(self, name: str, rows: DataFrame, key: str, batch: Batch) -> None:
         """Insert or replace ``rows`` by their non-null ``key``, unless ``batch`` is a retry.
@@ -129,9 +148,9 @@ class Warehouse:
             yield folder
 
     def write_note(self, name: str, note: dict) -> None:
-        """Replace a small JSON document that is made of Python values."""
+        """Replace a JSON document that is made of Python values; iterators become its lists."""
         with self.replacing(name) as folder:
-            files.create_text(self.spark, f"{folder}/note.json", json.dumps(note, indent=2))
+            files.create_text(self.spark, f"{folder}/note.json", json_pieces(note))
 
     def read_note(self, name: str) -> dict:
         """The document that ``write_note`` stored."""
@@ -141,14 +160,18 @@ class Warehouse:
         current = self._current(name)
         if batch is not None and current.batch == batch:
             return
-        version = _describe(rows, "parquet", folders=current.folders, key=key, batch=batch)
+        kept = {"folders": current.folders, "generations": current.generations}
+        version = _describe(rows, "parquet", key=key, batch=batch, **kept)
         with self._next(name, version, after=current) as folder:
             rows.write.parquet(folder)
 
     @contextmanager
-    def _next(self, name: str, version: Version, after: Version | None = None) -> Iterator[str]:
+    def _next(
+        self, name: str, version: Version, after: Version | None = None, generation: int = 0
+    ) -> Iterator[str]:
         version.number = (after or self._current(name)).number + 1
         version.folders = [*version.folders, f"{version.number:08d}-{uuid.uuid4().hex[:8]}"]
+        version.generations = [*version.generations, generation]
         yield f"{self.root}/{name}/{version.folders[-1]}"
         path = self._version_file(name, version.number)
         files.create_text(self.spark, path, json.dumps(asdict(version)))

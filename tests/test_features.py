@@ -66,8 +66,8 @@ def test_an_order_matures_exactly_at_the_delay(spark, data):
 
 
 def test_increments_resume_after_a_stop_between_any_two_writes(spark, tiny, warehouse):
-    outputs = ["history_features", "history_state", "history_increments"]
-    for version, output in enumerate(outputs, start=2):
+    stops = {"history_orders/2019": 1, "history_features/2019": 1, "history_state/2020": 1}
+    for output, version in (stops | {"history_increments": 7}).items():
         with stopping_at(output, version):
             history.incremental_history_features(spark, tiny, warehouse.root)
     history.incremental_history_features(spark, tiny, warehouse.root)
@@ -75,12 +75,23 @@ def test_increments_resume_after_a_stop_between_any_two_writes(spark, tiny, ware
     assert_matches_definition(again, "incremental_history_features", tiny)
 
 
-def test_an_increment_needs_only_its_own_orders_and_must_not_go_back(spark, tmp_path, warehouse):
-    for year in (2019, 2021, 2020):
-        deliver(tmp_path / str(year), "labeled_orders", [order(str(year), "C", f"{year}-01-01", 1)])
-    history.incremental_history_features(spark, str(tmp_path / "2019"), warehouse.root)
-    stored = history.incremental_history_features(spark, str(tmp_path / "2021"), warehouse.root)
-    expected = ("2021", "C", 2021, 1, 1, 1.0, 100.0, 731, 0)
-    assert_same_rows(stored.where("order_year = 2021"), [expected])
-    with pytest.raises(ValueError, match="2020 comes before 2021"):
-        history.incremental_history_features(spark, str(tmp_path / "2020"), warehouse.root)
+@pytest.mark.parametrize("resent", [True, False], ids=["all orders", "new orders only"])
+def test_work_restarts_at_the_first_changed_year(spark, data, tmp_path, warehouse, resent):
+    deliveries = [
+        [order("0", "C", "2018-05-01"), order("A", "C", "2020-01-01"), order("U", "C", None)],
+        [order("B", "C", "2020-06-01", returned=1), order("D", "C", "2021-01-01")],
+        [order("E", "C", "2022-01-01")],
+    ]
+    folders = []
+    for number, rows in enumerate(deliveries):
+        deliver(data, "labeled_orders", rows)
+        deliver(tmp_path / str(number), "labeled_orders", rows)
+        source = data if resent else str(tmp_path / str(number))
+        stored = history.incremental_history_features(spark, source, warehouse.root)
+        assert_matches_definition(stored, "incremental_history_features", data)
+        folders.append([warehouse.location(f"history_features/{year}") for year in (2018, 2020)])
+
+    counts = stored.select("order_id", "previous_order_count", "previous_return_count")
+    expected = [("0", 0, 0), ("A", 1, 0), ("B", 2, 0), ("D", 3, 1), ("E", 4, 1), ("U", 5, 1)]
+    assert_same_rows(counts, expected)
+    assert [len(set(of_year)) for of_year in zip(*folders)] == [1, 2]

@@ -78,3 +78,15 @@ def test_a_second_sheet_is_merged_onto_the_first(spark, data, warehouse):
     assert_same_rows(changes, expected)
     labels = warehouse.read("order_labels").select("order_id", "returned", "previous_returns")
     assert_same_rows(labels, [("A", 1, 0), ("B", 1, 1), ("C", 0, 2), ("X", 1, 0), ("Y", 0, 0)])
+
+
+def test_an_earlier_sheet_that_comes_again_undoes_no_correction(spark, tmp_path, warehouse):
+    for sheet, city in {"A": "Lyon", "B": "Paris"}.items():
+        deliver(tmp_path / sheet, "shop_orders", [])
+        deliver(tmp_path / sheet, "order_sheet", [{"row_id": 1, "order_id": "X", "city": city}])
+    outcomes = [
+        merges.upsert_orders_from_sheet(spark, str(tmp_path / sheet), warehouse.root).first()
+        for sheet in "ABA"
+    ]
+    expected = [("Lyon", "inserted"), ("Paris", "updated"), ("Paris", "inserted")]
+    assert [(row.city, row.action) for row in outcomes] == expected

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from returnscope.operators import asof, keys, profile, reshape, slicing
+from returnscope.operators import asof, keys, profile, slicing
 from returnscope.operators.newton import Derivatives, minimize
 from returnscope.operators.ranking import top_ranked
 from returnscope.operators.running_totals import number_rows, running_totals
@@ -26,6 +26,10 @@ ROWS = st.lists(
 )
 
 
+def fingerprint(rows) -> str:
+    return rows.agg(keys.fingerprint(*rows.columns)).first()[0]
+
+
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(pairs=ROWS)
 def test_sliced_running_totals_equal_a_loop(spark, as_if_large, pairs):
@@ -71,7 +75,7 @@ def test_the_sample_stays_bounded_however_many_rows_are_drawn(one_third_hot, as_
 def test_recomputed_rows_get_the_same_slices_in_any_layout(one_third_hot):
     plan = slicing.plan_slices(one_third_hot, ["key"], [F.col("day"), F.col("id")])
     layouts = (one_third_hot, one_third_hot.repartition(3).sortWithinPartitions(F.desc("id")))
-    assert len({keys.fingerprint(plan.assign(rows, "slice")) for rows in layouts}) == 1
+    assert len({fingerprint(plan.assign(rows, "slice")) for rows in layouts}) == 1
 
 
 def test_small_groups_are_not_cut(one_third_hot):
@@ -148,7 +152,7 @@ def test_a_repeated_or_null_primary_key_fails(spark, ids):
 def test_a_fingerprint_follows_content_not_layout(spark):
     rows = [("a", None), ("b", "c")]
     variants = [rows, rows[::-1], [(None, "a"), ("b", "c")], rows * 2]
-    prints = [keys.fingerprint(spark.createDataFrame(v, "x string, y string")) for v in variants]
+    prints = [fingerprint(spark.createDataFrame(v, "x string, y string")) for v in variants]
     assert sorted(Counter(prints).values()) == [1, 1, 2] and prints[0] == prints[1]
 
 
@@ -158,18 +162,6 @@ def test_top_lists_never_sort_all_rows(spark):
     assert "TakeOrderedAndProject" in best._jdf.queryExecution().executedPlan().toString()
 
 
-def test_a_list_in_a_document_is_whole_or_fails(spark, monkeypatch):
-    monkeypatch.setattr(reshape, "MAX_LIST_ROWS", 3)
-
-    def listed(n_rows):
-        items = reshape.as_list(spark.range(n_rows), [-F.col("id")])
-        return reshape.document(spark, items=items).select("items.id").first()[0]
-
-    assert (listed(0), listed(3)) == ([], [2, 1, 0])
-    with pytest.raises(Exception, match="more than 3 rows"):
-        listed(4)
-
-
 def test_newton_halves_steps_that_overshoot():
     def derivatives_at(points):
         height = np.sqrt(1 + points**2)

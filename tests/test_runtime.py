@@ -6,10 +6,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from returnscope.runtime import files, scratch
 from returnscope.runtime import warehouse as warehouse_module
 from returnscope.runtime.actions import collect_bounded, concurrently
+from returnscope.runtime.documents import json_record, streamed_lists
 from returnscope.runtime.stages import run_stage, run_stages
 from tests.builders import stopping_at
 from tests.comparison import assert_same_rows
@@ -62,6 +64,32 @@ def test_a_retried_append_counts_once(spark, warehouse):
     assert_same_rows(warehouse.read("things"), [("a", 0), ("a", 1)])
 
 
+def test_appended_folders_are_merged_in_generations(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_CHANGES", 2)
+    for batch in (0, 1, 1, 2, 3, 3, 4):
+        warehouse.append("things", spark.range(batch, batch + 1), batch)
+    stored = warehouse.read("things")
+    assert_same_rows(stored, zip(range(5)))
+    assert len({Path(path).parent for path in stored.inputFiles()}) == 2
+
+
+def test_a_table_that_fails_its_check_is_not_published(spark, warehouse):
+    warehouse.write("things", spark.range(1))
+    with pytest.raises(ZeroDivisionError):
+        warehouse.write("things", spark.range(0), check=lambda stored: 1 / stored.count())
+    assert_same_rows(warehouse.read("things"), [[0]])
+
+
+def test_a_document_streams_long_and_empty_lists_in_order(spark, warehouse):
+    part = F.when(F.col("id") == 7, "a").otherwise("z").alias("part")
+    rows = spark.range(30_001).select(part, "id", json_record("id"))
+    lists = streamed_lists(rows, "part", ["z", "none", "a"], [F.desc("id")])
+    warehouse.write_note("report", {"day": date(2020, 1, 1), "lists": lists})
+    long = [{"id": number} for number in range(30_000, -1, -1) if number != 7]
+    expected = {"day": "2020-01-01", "lists": {"z": long, "none": [], "a": [{"id": 7}]}}
+    assert warehouse.read_note("report") == expected
+
+
 def test_upserts_keep_the_latest_row_through_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_PENDING_CHANGES", 3)
     expected = {}
