@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from returnscope.jobs import job
 from returnscope.operators.reshape import long_form
+from returnscope.orders.database import HEADER_COLUMNS, label_orders
 from returnscope.runtime.actions import concurrently
-from returnscope.runtime.scratch import staged
+from returnscope.runtime.scratch import materialize, staged
 from returnscope.runtime.warehouse import Warehouse
 from returnscope.sources import exports
 from returnscope.sources.tables import read_table
@@ -53,8 +54,48 @@ def source_overlap_audit(
 
     Publishes the one-row result as the JSON report ``source_overlap``.
     """
+    audit = measure_overlap(read_table(spark, data_dir, "export_files"))
+    return Warehouse(spark, output_dir).write_json("source_overlap", audit)
+
+
+@job
+def label_export_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    orders_dir: str | None = None,
+    returns_dir: str | None = None,
+) -> DataFrame:
+    """Turn folders of delivered order and return CSV files into labelled orders.
+
+    The folders are ``orders`` and ``returns`` in ``data_dir`` unless named. An order file that was
+    sent again counts once. Publishes ``source_overlap``, ``exported_orders_quarantine``,
+    ``exported_returns_quarantine`` and ``labeled_exports``. If no order matches a return, the
+    sources do not belong together: then every label is null and that table is not published.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    order_files, return_files = (
+        exports.read_export_folder(spark, folder or f"{data_dir}/{kind}", kind)
+        for kind, folder in {"orders": orders_dir, "returns": returns_dir}.items()
+    )
+    overlap = measure_overlap(order_files.unionByName(return_files))
+    lines, returns, _ = concurrently(
+        spark,
+        lambda: load_files(exports.distinct_files(order_files), "orders", warehouse),
+        lambda: load_files(return_files, "returns", warehouse),
+        lambda: warehouse.write_json("source_overlap", overlap),
+    )
+    labeled = materialize(label_orders(_orders_of(lines), returns).drop("n_return_rows"))
+    if labeled.where("returned = 1").isEmpty():
+        return labeled.withColumn("returned", F.lit(None).cast("int"))
+    return warehouse.write("labeled_exports", labeled)
+
+
+def measure_overlap(files: DataFrame) -> DataFrame:
+    """One row that counts the records and ids in order and return files, and the ids in both."""
     columns = ["order_id", "country"]
-    records = exports.text_records(read_table(spark, data_dir, "export_files"), columns)
+    records = exports.text_records(files, columns)
     cells = {name: F.col(name) for name in columns}
     counted_kind = F.when(F.col("is_complete"), F.col("kind"))
     values = (
@@ -74,7 +115,7 @@ def source_overlap_audit(
         F.count_if(is_id & in_returns).alias("n_return_orders"),
         F.count_if(is_id & in_orders & in_returns).alias("n_overlap"),
     )
-    return Warehouse(spark, output_dir).write_json("source_overlap", audit.fillna(0))
+    return audit.fillna(0)
 
 
 def load_files(files: DataFrame, kind: str, warehouse: Warehouse) -> DataFrame:
@@ -87,3 +128,22 @@ def load_files(files: DataFrame, kind: str, warehouse: Warehouse) -> DataFrame:
             lambda: warehouse.write(f"{table}_quarantine", exports.rejected_records(records)),
         )
     return lines
+
+
+def _orders_of(lines: DataFrame) -> DataFrame:
+    """One row per order id, with the header of its first line and the totals of all."""
+    first = F.min_by(F.struct(*HEADER_COLUMNS), F.struct("file_name", "record_no"))
+    orders = (
+        lines.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            first.alias("header"),
+            F.sum("sales").alias("total_sales"),
+            F.sum("quantity").alias("total_quantity"),
+            F.avg("discount").alias("average_discount"),
+            F.max("discount").alias("max_discount"),
+            F.count("*").alias("number_of_products"),
+            F.count_distinct("category").alias("number_of_categories"),
+        )
+    )
+    return orders.select("order_id", "header.*", *orders.drop("order_id", "header").columns)

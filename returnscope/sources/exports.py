@@ -1,56 +1,52 @@
 """Read delivered Latin-1 CSV files whose headers differ from file to file.
 
 Spark's CSV reader wants one layout for all files and cannot number a file's records. So the files
-come as rows (``file_name``, ``kind``, ``content``). Python's ``csv`` module splits them inside the
-tasks, and Spark expressions pick, type and check the fields.
+come as rows (``file_name``, ``kind``, ``content``), and built-in expressions split them. The task
+that holds a file only finds its records; their fields are split, typed and checked by many.
 """
 
-import csv
-import io
-import re
-import sys
-from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from returnscope.functions import text
+from returnscope.operators.keys import first_per_key
 from returnscope.operators.reshape import named
 from returnscope.sources import schemas
 
-# The task functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(schemas)
-
 LAYOUTS = {
     "orders": {name: of for name, of in schemas.SCHEMAS["order_sheet"].items() if name != "row_id"},
     "returns": schemas.SCHEMAS["return_sheet"],
 }
-RECORDS_PER_BATCH = 2_000
+RECORDS_PER_RUN = 2_000
 
 _READERS = {"date": text.read_date, "int": text.read_integer, "double": text.read_decimal}
 
-# Only LF and CRLF end a record. A character outside Latin-1 stands in for any other CR meanwhile.
-_LONE_CR, _CR_STAND_IN = "\r(?!\n)", "␍"
+# A quote counts only at a field's start, and only LF and CRLF end a record. Possessive repeats keep
+# the matcher linear and its stack flat, however long a field is.
+_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
 def read_export_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """The CSV files in a folder as delivered files of one ``kind``."""
-    delivered = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
-    return delivered.select(F.col("path").alias("file_name"), F.lit(kind).alias("kind"), "content")
+    delivered = spark.read.load(path, "binaryFile", pathGlobFilter="*.[cC][sS][vV]")
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    return delivered.select(name, F.lit(kind).alias("kind"), "content")
 
 
-def header_fields(files: DataFrame) -> DataFrame:
-    """One row per file and distinct ``raw_header`` in it, with its normalised ``column_name``."""
+def distinct_files(files: DataFrame) -> DataFrame:
+    """Of files with equal bytes, the one with the first ``file_name``."""
+    digested = files.withColumn("digest", F.sha2("content", 256))
+    return first_per_key(digested, "digest", "file_name").drop("digest")
 
-    def spellings(records: Iterator[list[str]]) -> Iterator[tuple]:
-        return ((header, schemas.normalized_name(header)) for header in set(next(records, [])))
 
-    return _per_file(files, spellings, {"raw_header": pa.string(), "column_name": pa.string()})
+def header_fields(files: DataFrame) -> DataFrame:
+    """One row per file and distinct ``raw_header`` in it, with its normalised ``column_name``."""
+    spellings = F.explode(F.array_distinct(_header())).alias("raw_header")
+    listed = files.select("file_name", "kind", spellings)
+    return listed.withColumn("column_name", _normalized(F.col("raw_header")))
 
 
 def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -60,7 +56,25 @@ def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     whether the record has as many fields as the header. Each file also gives one row whose
     ``record_no`` is null, so that a file without records leaves a trace.
     """
-    return _with_cells(_numbered_records(files, columns), columns)
+    places = F.array(*(F.array_position("header", name).cast("int") for name in columns))
+    records = F.regexp_extract_all(_decoded(), F.lit(_RECORD), 0)
+    is_data = F.col("record_no") > 0
+    split = (
+        files.withColumn("header", F.transform(_header(), _declared))
+        .withColumns({"places": places, "width": F.size("header")})
+        .select("file_name", "kind", "places", "width", F.posexplode_outer(records))
+        .withColumnsRenamed({"pos": "record_no", "col": "record"})
+        .repartition("file_name", F.floor(F.col("record_no") / RECORDS_PER_RUN))
+        .withColumn("raw", F.when(is_data, _raw_fields(F.col("record"))))
+    )
+    return split.select(
+        "file_name",
+        "kind",
+        F.when(is_data, F.col("record_no").cast("bigint")).alias("record_no"),
+        F.transform("raw", _unquoted).alias("fields"),
+        F.when(is_data, F.size("raw") == F.col("width")).alias("is_complete"),
+        *(_cell(F.col("places")[index], name).alias(name) for index, name in enumerate(columns)),
+    )
 
 
 def typed_records(files: DataFrame, kind: str) -> DataFrame:
@@ -69,10 +83,7 @@ def typed_records(files: DataFrame, kind: str) -> DataFrame:
     A record that cannot be loaded has a ``reason``, and only then are its raw ``fields`` kept.
     """
     layout = LAYOUTS[kind]
-    numbered = _numbered_records(files.where(F.col("kind") == kind), list(layout))
-    # One task splits a file, but runs of its records are typed and written by many.
-    spread = numbered.repartition("file_name", F.floor(F.col("record_no") / RECORDS_PER_BATCH))
-    records = _with_cells(spread, list(layout))
+    records = text_records(files.where(F.col("kind") == kind), list(layout))
     values = {
         name: _READERS[data_type](F.col(name))
         for name, data_type in layout.items()
@@ -108,63 +119,37 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return rejected.select("file_name", "record_no", "reason", "fields")
 
 
-def _numbered_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Records with ``places``: where their file's header has each of ``columns``, if at all."""
+def _decoded() -> Column:
+    return F.decode("content", "ISO-8859-1")
 
-    def numbered(records: Iterator[list[str]]) -> Iterator[tuple]:
-        header = [schemas.declared_name(field) for field in next(records, [])]
-        places = [header.index(name) if name in header else None for name in columns]
-        yield None, None, None, None
-        for record_no, fields in enumerate(records, start=1):
-            yield record_no, fields, len(fields) == len(header), places
 
-    types = {
-        "record_no": pa.int64(),
-        "fields": pa.list_(pa.string()),
-        "is_complete": pa.bool_(),
-        "places": pa.list_(pa.int32()),
-    }
-    return _per_file(files, numbered, types)
+def _header() -> Column:
+    """The fields of a file's first record; null without one."""
+    return F.transform(_raw_fields(F.regexp_substr(_decoded(), F.lit(_RECORD))), _unquoted)
 
 
-def _with_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = {name: _cell(F.col("places")[index], name) for index, name in enumerate(columns)}
-    return records.withColumns(cells).drop("places")
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
 
-def _per_file(
-    files: DataFrame,
-    rows_of: Callable[[Iterator[list[str]]], Iterator[tuple]],
-    types: dict[str, pa.DataType],
-) -> DataFrame:
-    """The rows that ``rows_of`` makes of each file's records, after the file's name and kind."""
-    schema = pa.schema({"file_name": pa.string(), "kind": pa.string(), **types})
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (file["file_name"], file["kind"], *row)
-            for batch in batches
-            for file in batch.to_pylist()
-            for row in rows_of(_records(file["content"]))
-        )
-        for run in batched(rows, RECORDS_PER_BATCH):
-            yield pa.record_batch(list(zip(*run)), schema=schema)
 
-    return files.select("file_name", "kind", "content").mapInArrow(split, from_arrow_schema(schema))
+def _normalized(header: Column) -> Column:
+    return F.lower(F.array_join(F.regexp_extract_all(header, F.lit(schemas.NAME_PART), 0), "_"))
 
 
-def _records(content: bytes) -> Iterator[list[str]]:
-    """A file's records one by one, without its empty lines."""
-    csv.field_size_limit(2**31 - 1)
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding="latin-1", newline="\n")
-    if content.count(b"\r") == content.count(b"\r\n"):
-        return filter(None, csv.reader(lines))
-    masked = filter(None, csv.reader(re.sub(_LONE_CR, _CR_STAND_IN, line) for line in lines))
-    return ([field.replace(_CR_STAND_IN, "\r") for field in record] for record in masked)
+def _declared(header: Column) -> Column:
+    name = _normalized(header)
+    synonyms = (F.when(name == other, own) for other, own in schemas.SHEET_SYNONYMS.items())
+    return F.coalesce(*synonyms, name)
 
 
 def _cell(place: Column, name: str) -> Column:
-    field = text.empty_to_null(F.get("fields", place))
+    """The field at ``place``, which counts from 1 and is 0 for a column that the file lacks."""
+    field = text.empty_to_null(_unquoted(F.get("raw", place - 1)))
     if name not in schemas.SHEET_DEFAULTS:
         return field
-    return F.when(place.isNull(), str(schemas.SHEET_DEFAULTS[name])).otherwise(field)
+    return F.when(place == 0, str(schemas.SHEET_DEFAULTS[name])).otherwise(field)

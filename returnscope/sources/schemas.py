@@ -106,10 +106,12 @@ SCHEMAS: dict[str, dict[str, str]] = {
 SHEET_DEFAULTS = {"market": "US", "order_priority": "Medium", "shipping_cost": 0.0}
 SHEET_SYNONYMS = {"country_region": "country"}
 
+NAME_PART = "[A-Za-z0-9]+"
+
 
 def normalized_name(header: str) -> str:
     """A header as a column name: ``' Sales ($)'`` becomes ``sales``."""
-    return "_".join(re.findall("[A-Za-z0-9]+", header)).lower()
+    return "_".join(re.findall(NAME_PART, header)).lower()
 
 
 def declared_name(header: str) -> str:

@@ -4,10 +4,11 @@ The sheets and the labelled orders come from other systems, and may be ``<table>
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from returnscope.runtime import files
 from returnscope.sources.csv_files import read_csv
@@ -28,22 +29,25 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_as_delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table with whichever columns its files have."""
-    return spark.read.parquet(table_path(spark, data_dir, table))
+    """A table with every column that any of its files has."""
+    return spark.read.parquet(table_path(spark, data_dir, table), mergeSchema=True)
 
 
 def read_sheet(spark: SparkSession, data_dir: str, sheet: str) -> DataFrame:
-    """A workbook sheet in its declared schema, with defaults for the columns it may lack."""
-    path = _csv_instead(spark, data_dir, sheet)
-    rows = read_csv(spark, path) if path else read_as_delivered(spark, data_dir, sheet)
-    return conform(rows, sheet, SHEET_DEFAULTS)
+    """A workbook sheet in its declared schema, with defaults for the columns a file may lack.
+
+    The files of a CSV sheet must all have the same header.
+    """
+    if path := _csv_instead(spark, data_dir, sheet):
+        return conform(read_csv(spark, path), sheet, SHEET_DEFAULTS)
+    return _read_any_spelling(spark, data_dir, sheet, SHEET_DEFAULTS)
 
 
 def read_labeled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled orders as delivered, copies included."""
+    """The labelled orders as delivered, copies included; a file with other types fails the job."""
     if path := _csv_instead(spark, data_dir, "labeled_orders"):
         return read_labeled_csv(spark, path)
-    return conform(read_as_delivered(spark, data_dir, "labeled_orders"), "labeled_orders", {})
+    return _read_any_spelling(spark, data_dir, "labeled_orders", {})
 
 
 def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -52,19 +56,14 @@ def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def conform(rows: DataFrame, table: str, defaults: Mapping[str, object]) -> DataFrame:
-    """Bring ``rows`` to the declared schema of ``table``, whatever their headers' spelling."""
-    declared, found = SCHEMAS[table], {}
-    if rows.dtypes == list(declared.items()):
-        return rows
-    for position, header in enumerate(rows.columns):
-        found.setdefault(declared_name(header), f"column_{position}")
-    absent = [name for name in declared if name not in found]
-    if required := [name for name in absent if name not in defaults]:
-        raise ValueError(f"{table} lacks required column(s): {', '.join(required)}")
-
-    numbered = rows.toDF(*(f"column_{position}" for position in range(len(rows.columns))))
-    return numbered.withColumns({name: F.lit(defaults[name]) for name in absent}).selectExpr(
-        *(f"CAST({found.get(name, name)} AS {kind}) AS {name}" for name, kind in declared.items())
+    """Bring text ``rows`` to the declared schema of ``table``, whatever the headers' spelling."""
+    places = _places(rows.columns, table, defaults)
+    values = {
+        name: F.col(f"column_{found[0]}") if found else F.lit(defaults[name])
+        for name, found in places.items()
+    }
+    return _numbered(rows).select(
+        *(values[name].cast(kind).alias(name) for name, kind in SCHEMAS[table].items())
     )
 
 
@@ -79,6 +78,47 @@ def stream_table(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
+def _read_any_spelling(
+    spark: SparkSession, data_dir: str, table: str, defaults: Mapping[str, object]
+) -> DataFrame:
+    """Read Parquet files with the declared types. Only the headers' spelling comes from the files.
+
+    Spark's reader fills in a field's existence default for just those files that lack the column.
+    """
+    headers = read_as_delivered(spark, data_dir, table).columns
+    if not defaults and headers == list(SCHEMAS[table]):
+        return read_table(spark, data_dir, table)
+    places, fields, values = _places(headers, table, defaults), [], []
+    for column in StructType.fromDDL(schema_of(table)):
+        default, found = defaults.get(column.name), places[column.name]
+        metadata = {} if default is None else {"EXISTS_DEFAULT": repr(default)}
+        spellings = [F.col(f"column_{len(fields) + index}") for index in range(len(found))]
+        fields += [StructField(headers[at], column.dataType, True, metadata) for at in found]
+        values.append(_given(spellings, F.lit(default)).alias(column.name))
+    rows = spark.read.schema(StructType(fields)).parquet(table_path(spark, data_dir, table))
+    return _numbered(rows).select(*values)
+
+
+def _given(spellings: list[Column], default: Column) -> Column:
+    """The value under a file's own spelling; under all others it has the ``default``."""
+    first, *others = spellings or [default]
+    if not others:
+        return first
+    return F.when(first.eqNullSafe(default), _given(others, default)).otherwise(first)
+
+
+def _places(headers: Sequence[str], table: str, defaults: Mapping) -> dict[str, list[int]]:
+    """Where ``headers`` has each declared column; fails if one without a default is nowhere."""
+    names = list(map(declared_name, headers))
+    if required := [name for name in SCHEMAS[table] if name not in [*names, *defaults]]:
+        raise ValueError(f"{table} lacks required column(s): {', '.join(required)}")
+    return {name: [at for at, own in enumerate(names) if own == name] for name in SCHEMAS[table]}
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"column_{position}" for position in range(len(rows.columns))))
+
+
 def _csv_instead(spark: SparkSession, data_dir: str, table: str) -> str | None:
     stem = f"{data_dir}/{table}"
     is_csv = not files.exists(spark, f"{stem}.parquet") and files.exists(spark, f"{stem}.csv")

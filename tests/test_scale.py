@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from returnscope.operators.asof import with_totals_before
 from returnscope.orders import intake
 from returnscope.orders.cleaning import read_clean_orders
-from returnscope.orders.database import OrderDatabase
-from returnscope.orders.history import with_model_features
-from returnscope.plans.lookups.history import asof_history_rows
+from returnscope.orders.database import OrderDatabase, read_shop_orders
+from returnscope.orders.history import with_model_features, with_shop_history
+from returnscope.plans.features.tables import order_placement_extract
+from returnscope.plans.loading.exports import measure_overlap
+from returnscope.plans.lookups.history import asof_history_rows, order_contents
 from returnscope.plans.modeling.preparation import expanding_folds
 from returnscope.plans.modeling.training import boosted_scores
 from returnscope.plans.quality.database import sales_outliers
-from returnscope.plans.reports import catalog, database, significance
+from returnscope.plans.reports import catalog, database, exploration, significance
 from returnscope.plans.scoring.requests import known_customers
 from returnscope.runtime.scratch import materialize
 from returnscope.sources.tables import read_table
@@ -29,6 +31,11 @@ def final_plan(rows) -> str:
     return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1   .*\n)*", "", plan)
 
 
+def split_keys(rows) -> set[str]:
+    """The first keys of the joins that adaptive execution split."""
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)#", final_plan(rows)))
+
+
 def with_hot(rows, **values):
     """A stored copy in several files, with ``values`` in a third of the rows."""
     is_hot = F.pmod(F.xxhash64(rows.columns[0]), F.lit(3)) == 0
@@ -45,6 +52,7 @@ def eager_skew_handling(configure):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
         }
@@ -57,8 +65,7 @@ def test_the_hot_customer_and_product_are_split_when_flattening(spark, small, ea
         "orders": with_hot(tables["orders"], customer_id="hot"),
         "order_items": with_hot(tables["order_items"], product_id="hot"),
     }
-    plan = final_plan(OrderDatabase(**tables | hot).at_placement())
-    assert set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan)) == {"customer_id", "product_id"}
+    assert split_keys(OrderDatabase(**tables | hot).at_placement()) == {"customer_id", "product_id"}
 
 
 def test_a_hot_customer_is_split_when_checking_requests(spark, small, eager_skew_handling):
@@ -76,6 +83,41 @@ def test_one_endlessly_repeated_question_is_split(spark, small, eager_skew_handl
     assert "skew=true" in final_plan(answers)
 
 
+@pytest.mark.parametrize("key", ["product_id", "order_id"])
+def test_hot_lines_are_split_in_reports(spark, small, data, eager_skew_handling, key):
+    for table in ("shop_orders", "shop_products", "order_returns", "order_items"):
+        hot = {key: "hot"} if table == "order_items" else {}
+        with_hot(read_table(spark, small, table), **hot).write.parquet(f"{data}/{table}.parquet")
+    ids = materialize(read_table(spark, data, "order_items").select("order_id").distinct())
+    assert key in split_keys(order_contents(spark, data, ids))
+    if key == "product_id":
+        assert key in split_keys(database.rate_by_category(spark, data))
+
+
+def test_a_hot_market_day_is_split(spark, small, eager_skew_handling):
+    lookups = read_table(spark, small, "history_lookups")
+    hot = with_hot(lookups, market="US", as_of=date(2020, 1, 1))
+    assert "market" in split_keys(with_shop_history(hot, read_shop_orders(spark, small), "as_of"))
+
+
+@pytest.mark.parametrize("job", [order_placement_extract, database.rate_by_category])
+def test_lines_are_shuffled_by_order_only_once(spark, small, job):
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", final_plan(job(spark, small)))
+    assert shuffles and not any("order_id" in keys and "category" in keys for keys in shuffles)
+
+
+def test_rates_scan_once_and_window_only_four_columns(spark, small):
+    sections = list(exploration.section_labels())
+    plan = final_plan(exploration.rates_by_section(read_clean_orders(spark, small), sections))
+    windowed = re.search(r"Exchange hashpartitioning\(customer_id.*\n.*output=\[(.*)\]", plan)[1]
+    assert plan.count("FileScan") == 1 and windowed.count("#") == 4
+
+
+def test_export_files_are_split_without_python(spark, small):
+    plan = final_plan(measure_overlap(read_table(spark, small, "export_files")))
+    assert not re.search("Python|Arrow|Pandas", plan) and plan.count("FileScan") == 1
+
+
 def test_sliced_history_scans_once_and_windows_by_slice(spark, small, as_if_large):
     plan = final_plan(with_model_features(read_clean_orders(spark, small)))
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
