@@ -6,12 +6,14 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnscope.models.encoding import FeatureSet, Summary
+from returnscope.models.encoding import Encoder, FeatureSet, Summary
 
 
 class Model(Protocol):
     """A fitted model together with its preprocessing."""
 
+    encoder: Encoder
+
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows``, which hold the feature columns, with the ``probability`` of a return."""
 
@@ -25,8 +27,9 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class ConstantModel:
-    """Gives every order the same chance."""
+    """Gives every order the same chance, whatever the inputs of its ``encoder``."""
 
+    encoder: Encoder
     probability: float
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -40,7 +43,8 @@ class Baseline:
     def fit(self, train: DataFrame, features: FeatureSet, summary: Summary) -> ConstantModel:
         """Fit on ``train``, which ``summary`` describes."""
         summary.require_both_classes()
-        return ConstantModel(summary.n_returns / summary.n_rows)
+        encoder = Encoder.learn(summary, standardize=True, drop_first=features.drop_first)
+        return ConstantModel(encoder, summary.n_returns / summary.n_rows)
 
 
 def scores_of(model: Model, examples: DataFrame, *keys: str) -> DataFrame:

@@ -4,11 +4,14 @@ Spark ML's scaler divides by the sample deviation and its indexer cannot tell nu
 value. Here the statistics are aggregated once and then applied as plain column expressions.
 """
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,16 +100,17 @@ class Encoder:
             },
         )
 
-    @property
-    def features(self) -> FeatureSet:
-        """The columns that the encoder reads."""
-        return FeatureSet(tuple(self.centers), tuple(self.values))
-
     @property
     def indicators(self) -> list[tuple[str, str | None]]:
         """The column and value behind each indicator."""
         return [(name, value) for name, values in self.values.items() for value in values]
 
+    @property
+    def terms(self) -> list[dict]:
+        """The ``feature`` column behind each input, and its ``category`` value, if it has one."""
+        inputs = [*dict.fromkeys(self.centers).items(), *self.indicators]
+        return [{"feature": name, "category": value} for name, value in inputs]
+
     @property
     def input_names(self) -> list[str]:
         """The numerics, then the indicators, named like ``order_month_6`` or ``region_nan``."""
@@ -137,11 +141,44 @@ class Encoder:
             blocks.append(F.slice(padded, 1, len(values)))
         return F.concat(*blocks)
 
+    def with_vectors(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with all inputs as the Spark ML vector ``features``, sparse where that pays."""
+        # An unlisted value takes an extra last position, which sets no indicator.
+        positions = {
+            f"_{name}": F.coalesce(self._position(name), F.lit(len(values))).alias(
+                f"_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
+            )
+            for name, values in self.values.items()
+            if values
+        }
+        blocks = [f"{name}_indicators" for name in positions]
+        numerics = array_to_vector(F.array(*self.scaled().values())).alias(
+            "_numerics", metadata={"ml_attr": {"num_attrs": len(self.centers)}}
+        )
+        parts = rows.select("*", numerics, *positions.values())
+        if positions:
+            one_hot = OneHotEncoder(inputCols=list(positions), outputCols=blocks)
+            parts = one_hot.fit(parts).transform(parts)
+        assembler = VectorAssembler(inputCols=["_numerics", *blocks], outputCol="features")
+        # Without a description of the inputs, trees split an indicator like any other number.
+        size = {"ml_attr": {"num_attrs": len(self.input_names)}}
+        vectors = assembler.transform(parts).withMetadata("features", size)
+        return vectors.select(*rows.columns, "features")
+
     def _position(self, name: str) -> Column:
+        """A value's place in its list, from a hash table, so long lists cost no more per row."""
         values, text = self.values[name], F.col(name).cast("string")
-        found = F.array_position(constant(values, "array<string>"), text).cast("int")
+        buckets = [{"values": [], "positions": []} for _ in range(len(values) + 1)]
+        for position, value in enumerate(values):
+            if value is not None:
+                bucket = buckets[zlib.crc32(value.encode()) % len(buckets)]
+                bucket["values"].append(value)
+                bucket["positions"].append(position)
+        table = constant(buckets, "array<struct<values array<string>, positions array<int>>>")
+        bucket = F.get(table, (F.crc32(text.cast("binary")) % len(buckets)).cast("int"))
+        found = F.get(bucket["positions"], F.array_position(bucket["values"], text).cast("int") - 1)
         null_position = values.index(None) if None in values else None
-        return F.when(text.isNull(), null_position).when(found > 0, found - 1)
+        return F.when(text.isNull(), null_position).otherwise(found)
 
 
 def _zeros(count: Column) -> Column:

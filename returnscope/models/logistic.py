@@ -10,12 +10,12 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +32,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STEP_TOLERANCE = 1e-4
 
 
+class NoConvergence(RuntimeError):
+    """A fit used up its iterations before it reached the optimum."""
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """Coefficients in the order of the encoder's inputs, and how their fit went."""
@@ -41,7 +45,6 @@ class LogisticModel:
     intercept: float
     objective: float
     iterations: int
-    converged: bool
 
     def log_odds(self) -> Column:
         """The log-odds of a return for a row of feature columns."""
@@ -60,39 +63,38 @@ class LogisticModel:
 class Logistic:
     """Minimises half the squared coefficients plus the summed, class-balanced log loss.
 
-    A Hessian grows with the square of the inputs, so beyond ``max_newton_inputs`` the same
-    objective goes to Spark ML's solver.
+    Newton steps hold a Hessian, which grows with the square of the inputs. For many thousands, name
+    the ``solver`` 'lbfgs', which is Spark ML's. A fit that does not converge fails.
     """
 
     max_iterations: int = 2000
-    max_newton_inputs: int = 1000
+    solver: Literal["newton", "lbfgs"] = "newton"
 
     def fit(self, train: DataFrame, features: FeatureSet, summary: Summary) -> LogisticModel:
         """Fit on ``train``, which ``summary`` describes."""
         summary.require_both_classes()
         encoder = Encoder.learn(summary, standardize=True, drop_first=features.drop_first)
-        is_narrow = len(encoder.input_names) <= self.max_newton_inputs
-        best = (self._newton if is_narrow else self._quasi_newton)(train, encoder, summary)
-        *coefficients, intercept = best.points[0].tolist()
-        return LogisticModel(
-            encoder, coefficients, intercept, float(best.losses[0]), best.iterations, best.converged
-        )
+        solve = {"newton": self._newton, "lbfgs": self._quasi_newton}[self.solver]
+        best = solve(train, encoder, summary)
+        if not best.converged:
+            raise NoConvergence(f"The fit did not converge in {best.iterations} iterations")
+        *weights, intercept = best.points[0].tolist()
+        return LogisticModel(encoder, weights, intercept, float(best.losses[0]), best.iterations)
 
     def _newton(self, train: DataFrame, encoder: Encoder, summary: Summary) -> Minimum:
         size = len(encoder.input_names) + 1
         penalized = np.append(np.ones(size - 1), 0.0)
-        upper = np.triu_indices(size)
         active = {name: F.coalesce(number, F.lit(-1)) for name, number in encoder.active().items()}
         design = train.select("returned", *named(encoder.scaled()), *named(active))
 
         def derivatives_at(points: np.ndarray) -> Derivatives:
             weights = points[0]
             task = partial(_task_sums, weights, len(encoder.centers), summary.balanced_weights())
-            by_task = design.mapInArrow(task, "term int, amount double")
+            by_task = design.mapInArrow(task, "term bigint, amount double")
             totals = by_task.groupBy("term").agg(F.sum("amount").alias("amount")).toArrow()
-            sums = totals.sort_by("term")["amount"].to_numpy()
-            hessian = np.zeros((size, size))
-            hessian[upper] = hessian.T[upper] = sums[1 + size :]
+            sums = np.zeros(1 + size + size**2)
+            sums[totals["term"].to_numpy()] = totals["amount"].to_numpy()
+            hessian = sums[1 + size :].reshape(size, size)
             return Derivatives(
                 loss=np.array([sums[0] + penalized @ weights**2 / 2]),
                 gradient=np.array([sums[1 : 1 + size] + penalized * weights]),
@@ -104,8 +106,8 @@ class Logistic:
             return minimize(derivatives_at, start, self.max_iterations, STEP_TOLERANCE)
 
     def _quasi_newton(self, train: DataFrame, encoder: Encoder, summary: Summary) -> Minimum:
-        design = train.select(
-            array_to_vector(encoder.inputs()).alias("features"),
+        design = encoder.with_vectors(train).select(
+            "features",
             F.col("returned").alias("label"),
             F.get(F.lit(list(summary.balanced_weights())), "returned").alias("weight"),
         )
@@ -132,25 +134,34 @@ def _task_sums(
     class_weights: tuple[float, float],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """One task's loss, gradient and upper Hessian triangle, as numbered terms."""
+    """One task's loss, gradient and Hessian, as numbered terms without the zeros.
+
+    A row sets few indicators, so their terms are added by number and no row is ever spelled out.
+    """
     size = len(weights)
-    loss, gradient, hessian = 0.0, np.zeros(size), np.zeros((size, size))
+    # One spare place takes the terms of the indicator number -1, which stands for none.
+    padded, dense = np.append(weights, 0.0), np.append(np.arange(n_numerics), size - 1)
+    loss, gradient, hessian = 0.0, np.zeros(size + 1), np.zeros((size + 1, size + 1))
     for batch in batches:
         label, *columns = (column.to_numpy() for column in batch.columns)
-        inputs = np.zeros((len(label), size))
-        inputs[:, -1] = 1.0
-        for index, values in enumerate(columns[:n_numerics]):
-            inputs[:, index] = values
-        for numbers in columns[n_numerics:]:
-            inputs[numbers >= 0, n_numerics + numbers[numbers >= 0]] = 1.0
-
-        log_odds = inputs @ weights
+        values = np.array([*columns[:n_numerics], np.ones(len(label))])
+        places = [np.where(n < 0, size, n_numerics + n) for n in columns[n_numerics:]]
+
+        log_odds = weights[dense] @ values + sum(padded[place] for place in places)
         chance = np.exp(-np.logaddexp(0.0, -log_odds))
         row_weight = np.take(class_weights, label)
+        slope, curvature = row_weight * (chance - label), row_weight * chance * (1 - chance)
         loss += row_weight @ np.logaddexp(0.0, np.where(label == 1, -log_odds, log_odds))
-        gradient += (row_weight * (chance - label)) @ inputs
-        inputs *= np.sqrt(row_weight * chance * (1 - chance))[:, np.newaxis]
-        hessian += inputs.T @ inputs
-
-    amounts = np.concatenate([[loss], gradient, hessian[np.triu_indices(size)]])
-    yield pa.record_batch({"term": np.arange(len(amounts), dtype=np.int32), "amount": amounts})
+        gradient[dense] += values @ slope
+        hessian[np.ix_(dense, dense)] += (bent := values * curvature) @ values.T
+        for place in places:
+            gradient += np.bincount(place, slope, size + 1)
+            mixed = np.array([np.bincount(place, terms, size + 1) for terms in bent])
+            hessian[dense] += mixed
+            hessian[:, dense] += mixed.T
+            for other in places:
+                np.add.at(hessian.ravel(), place * np.int64(size + 1) + other, curvature)
+
+    amounts = np.concatenate([[loss], gradient[:size], hessian[:size, :size].ravel()])
+    terms = np.flatnonzero(amounts)
+    yield pa.record_batch({"term": terms, "amount": amounts[terms]})

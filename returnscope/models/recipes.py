@@ -42,7 +42,7 @@ class Recipe:
         """The columns that training needs, with each order's ``split`` or else ``UNUSABLE``."""
         is_usable = self.is_usable(feature_table)
         split = F.when(is_usable, self.periods.split()).otherwise(UNUSABLE).alias("split")
-        columns = ("order_id", "order_date", "returned", *self.features.names)
+        columns = ("order_id", "customer_id", "order_date", "returned", *self.features.names)
         return feature_table.select(*columns, split)
 
     def fit(self, candidate: str, examples: DataFrame) -> Model:
@@ -73,12 +73,7 @@ ORDER_MODEL = Recipe(
         "logistic": Logistic(),
         "forest": Forest(n_trees=200, min_leaf_rows=5),
         "boosted": Boosting(
-            n_trees=200,
-            depth=4,
-            learning_rate=0.08,
-            row_share=0.9,
-            feature_share=0.9,
-            min_leaf_rows=50,
+            n_trees=200, depth=4, learning_rate=0.08, row_share=0.9, feature_share=0.9
         ),
     },
     n_folds=N_FOLDS,
@@ -118,8 +113,6 @@ PLACEMENT_MODEL = Recipe(
         "baseline": Baseline(),
         "logistic": Logistic(),
         "forest": Forest(n_trees=100, standardize=True),
-        "boosted": Boosting(
-            n_trees=100, depth=6, learning_rate=0.3, min_leaf_rows=50, standardize=True
-        ),
+        "boosted": Boosting(n_trees=100, depth=6, learning_rate=0.3, standardize=True),
     },
 )

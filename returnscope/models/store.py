@@ -17,9 +17,13 @@ _ENSEMBLES = {"forest": RandomForestClassificationModel, "boosted": GBTClassific
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A model as loaded from ``folder``. ``threshold`` is None if none was locked."""
+    """A model as loaded from ``folder``. ``threshold`` is None if none was locked.
+
+    ``kind`` is 'baseline', 'logistic', 'forest' or 'boosted'.
+    """
 
     model: Model
+    kind: str
     features: list[str]
     threshold: float | None
     folder: str
@@ -44,7 +48,7 @@ def save_model(
             state = {"encoder": asdict(model.encoder)}
             model.ensemble.save(f"{folder}/trees")
         else:
-            kind = "logistic" if isinstance(model, LogisticModel) else "constant"
+            kind = "logistic" if isinstance(model, LogisticModel) else "baseline"
             state = asdict(model)
         spec = {"kind": kind, "features": features.names, "threshold": threshold, "state": state}
         files.create_text(warehouse.spark, f"{folder}/model.json", json.dumps(spec, indent=2))
@@ -56,10 +60,9 @@ def load_model(warehouse: Warehouse, name: str) -> SavedModel:
     folder = warehouse.location(name)
     spec = json.loads(files.read_text(warehouse.spark, f"{folder}/model.json"))
     kind, state = spec["kind"], spec["state"]
-    if kind == "constant":
-        model = ConstantModel(**state)
-    elif kind == "logistic":
-        model = LogisticModel(**state | {"encoder": Encoder(**state["encoder"])})
+    encoder = Encoder(**state.pop("encoder"))
+    if kind in _ENSEMBLES:
+        model = TreeModel(encoder, _ENSEMBLES[kind].load(f"{folder}/trees"))
     else:
-        model = TreeModel(Encoder(**state["encoder"]), _ENSEMBLES[kind].load(f"{folder}/trees"))
-    return SavedModel(model, spec["features"], spec["threshold"], folder)
+        model = (LogisticModel if kind == "logistic" else ConstantModel)(encoder, **state)
+    return SavedModel(model, kind, spec["features"], spec["threshold"], folder)

@@ -1,6 +1,5 @@
 """Random forests and gradient-boosted trees, fitted by Spark ML."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -9,7 +8,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +17,12 @@ from returnscope.runtime.scratch import shared_folder
 
 SEED = 42
 
-# A forest is assembled in one process and sent to every scoring task, which limits its nodes.
-MAX_FOREST_NODES_SETTING = "spark.returnscope.maxForestNodes"
-MAX_FOREST_NODES = 500_000
+# Spark ML grows no tree deeper.
 DEEPEST_SUPPORTED = 30
 
-MAX_ROWS_PER_TASK = 2_000_000
+# The tasks of a fit, by default one per core. They decide its random draws, so set this to get the
+# same trees on any cluster.
+FIT_TASKS_SETTING = "spark.returnscope.fitTasks"
 
 
 @dataclass(frozen=True)
@@ -40,57 +39,51 @@ class TreeModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the ``probability`` of a return."""
-        vectors = rows.withColumn("features", array_to_vector(self.encoder.inputs()))
+        vectors = self.encoder.with_vectors(rows)
         chance = vector_to_array(F.col("probability"))[1]
         return self.ensemble.transform(vectors).select(*rows.columns, chance.alias("probability"))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Bootstrapped, class-balanced trees that try the square root of the inputs at each split."""
+    """Bootstrapped, class-balanced trees that try the square root of the inputs at each split.
+
+    Trees are fully grown, so their size follows the rows, and Spark ML keeps all of them in one
+    process. ``max_rows`` bounds that: of more training orders, about so many are drawn by their id.
+    """
 
     n_trees: int
     min_leaf_rows: int = 1
     standardize: bool = False
-
-    def depth(self, n_rows: int, max_nodes: int) -> int:
-        """Unlimited if fully grown trees stay within ``max_nodes``, else the deepest that does."""
-        nodes_per_tree = max_nodes / self.n_trees
-        if 2 * n_rows / self.min_leaf_rows <= nodes_per_tree:
-            return DEEPEST_SUPPORTED
-        return min(max(int(math.log2(nodes_per_tree + 1)) - 1, 1), DEEPEST_SUPPORTED)
+    max_rows: int = 100_000
 
     def fit(self, train: DataFrame, features: FeatureSet, summary: Summary) -> TreeModel:
         """Fit on ``train``, which ``summary`` describes."""
         summary.require_both_classes()
-        max_nodes = train.sparkSession.conf.get(MAX_FOREST_NODES_SETTING, str(MAX_FOREST_NODES))
         estimator = RandomForestClassifier(
             numTrees=self.n_trees,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
-            maxDepth=self.depth(summary.n_rows, int(max_nodes)),
+            maxDepth=DEEPEST_SUPPORTED,
             cacheNodeIds=True,
         )
         encoder = Encoder.learn(
             summary, standardize=self.standardize, drop_first=features.drop_first
         )
-        return _fit(estimator, train, encoder, summary.n_rows, summary.balanced_weights())
+        draw = F.pmod(F.xxhash64("order_id", F.lit(SEED)), F.lit(summary.n_rows))
+        drawn = train.where(draw < self.max_rows)
+        return _fit(estimator, drawn, encoder, summary.balanced_weights())
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Boosted trees for log loss, with returned orders weighted up to match the kept ones.
-
-    Spark ML puts no penalty on leaf values, so ``min_leaf_rows`` is what keeps a few heavily
-    weighted returns from earning a leaf of their own.
-    """
+    """Boosted trees for log loss, with returned orders weighted up to match the kept ones."""
 
     n_trees: int
     depth: int
     learning_rate: float
     row_share: float = 1.0
     feature_share: float = 1.0
-    min_leaf_rows: int = 1
     standardize: bool = False
 
     def fit(self, train: DataFrame, features: FeatureSet, summary: Summary) -> TreeModel:
@@ -102,30 +95,30 @@ class Boosting:
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(self.feature_share),
-            minInstancesPerNode=self.min_leaf_rows,
         )
         encoder = Encoder.learn(
             summary, standardize=self.standardize, drop_first=features.drop_first
         )
         kept_per_return = (summary.n_rows - summary.n_returns) / summary.n_returns
-        return _fit(estimator, train, encoder, summary.n_rows, (1.0, kept_per_return))
+        return _fit(estimator, train, encoder, (1.0, kept_per_return))
 
 
 def _fit(
     estimator: RandomForestClassifier | GBTClassifier,
     train: DataFrame,
     encoder: Encoder,
-    n_rows: int,
     class_weights: tuple[float, float],
 ) -> TreeModel:
+    spark = train.sparkSession
     # Checkpoints, here and within Spark ML's boosting, go to the shared folder.
-    shared_folder(train.sparkSession)
+    shared_folder(spark)
     estimator.setParams(weightCol="weight", seed=SEED)
     # Row sampling follows partition and position. Fixing both makes the seed decide alone, also
     # for a partition that is rebuilt after an executor was lost.
-    arranged = train.repartition(_task_count(n_rows), "order_id").sortWithinPartitions("order_id")
-    design = arranged.select(
-        array_to_vector(encoder.inputs()).alias("features"),
+    n_tasks = int(spark.conf.get(FIT_TASKS_SETTING, str(spark.sparkContext.defaultParallelism)))
+    arranged = train.repartition(n_tasks, "order_id").sortWithinPartitions("order_id")
+    design = encoder.with_vectors(arranged).select(
+        "features",
         F.col("returned").alias("label"),
         F.get(F.lit(list(class_weights)), "returned").alias("weight"),
     )
@@ -133,10 +126,5 @@ def _fit(
     ensemble = estimator.fit(design.checkpoint())
     if isinstance(ensemble, RandomForestClassificationModel):
         # The training summary holds the session, which cannot always be sent to the scoring tasks.
-        ensemble._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
+        ensemble._java_obj.setSummary(spark._jvm.scala.Option.empty())
     return TreeModel(encoder, ensemble.setRawPredictionCol("").setPredictionCol(""))
-
-
-def _task_count(n_rows: int) -> int:
-    """Every tree level is a job of its own, so tasks grow in both number and size with the data."""
-    return max(round(math.sqrt(n_rows) / 50), math.ceil(n_rows / MAX_ROWS_PER_TASK))

@@ -1,26 +1,79 @@
-"""Explain the order model's candidates on the validation year.
+"""Explain the selected models, and the order model's candidates on the validation year.
 
 These jobs describe how a model arrives at its scores, not what causes returns.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from returnscope.functions.literals import constant
 from returnscope.jobs import job
-from returnscope.models import attribution, shapley
+from returnscope.models.attribution import Explanation
 from returnscope.models.periods import TRAIN, VALIDATION, in_split
-from returnscope.models.recipes import ORDER_MODEL
-from returnscope.models.store import SavedModel, save_model
+from returnscope.models.recipes import ORDER_MODEL, PLACEMENT_MODEL
+from returnscope.models.store import SavedModel, load_model, save_model
 from returnscope.models.trees import SEED
 from returnscope.models.validation import permutation_losses
+from returnscope.operators.ranking import top_ranked
 from returnscope.operators.reshape import small_table
+from returnscope.orders.database import OrderDatabase
+from returnscope.plans.features.tables import placement_features_of
 from returnscope.plans.modeling.preparation import read_examples
-from returnscope.runtime.scratch import staged
+from returnscope.plans.modeling.training import winner_of
+from returnscope.runtime.scratch import materialize
 from returnscope.runtime.warehouse import Warehouse
 
 TREE_CANDIDATES = ("forest", "boosted")
 
 
+@job
+def explain_selected_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Explain the saved winner of model selection on the validation year, overall and per order.
+
+    Rows with ``scope`` 'order' give each order's eight largest contributions, and rows with
+    'overall' the 15 largest mean absolute ones. Selection runs first only if ``output_dir`` has no
+    winner. Publishes ``selected_by_order``, and ``selected_overall`` in JSON and CSV.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    saved = winner_of(ORDER_MODEL, data_dir, warehouse)
+    validation = in_split(read_examples(spark, data_dir, through=VALIDATION), VALIDATION)
+    explanation = Explanation(saved, validation, "order_id", centered=True)
+    by_order = explanation.by_row("customer_id", "order_date", "returned")
+    both = _both_scopes(
+        warehouse.write("selected_by_order", by_order),
+        publish_ranking(explanation, warehouse, "selected_overall"),
+    )
+    keys = ("scope", "order_id", "rank_no")
+    return both.select(*keys, *_context(explanation), *both.drop(*keys).columns)
+
+
+@job
+def placement_global_attribution(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rank all inputs of the saved placement model by their effect across the order database.
+
+    Every dated order without a null numeric counts, of any year. Selection runs first only if
+    ``output_dir`` has no winner. Publishes the table ``placement_attribution``.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    saved = winner_of(PLACEMENT_MODEL, data_dir, warehouse)
+    table = placement_features_of(OrderDatabase.read(spark, data_dir))
+    counts = F.col("order_date").isNotNull() & PLACEMENT_MODEL.features.is_complete(table)
+    orders = materialize(table.where(counts).select("order_id", *saved.features))
+    explanation = Explanation(saved, orders, "order_id", centered=True)
+    terms = saved.model.encoder.terms
+    term = F.get(constant(terms, "array<struct<feature string, category string>>"), "input")
+    effect = "mean_abs_contribution"
+    effects = explanation.mean_effects().withColumn("term", term).select("term.*", effect)
+    order = [F.desc(effect), F.col("feature"), F.asc_nulls_last("category")]
+    ranked = top_ranked(effects, order, len(terms))
+    columns = ("feature", "category", "rank_no", *_context(explanation), effect)
+    return warehouse.write("placement_attribution", ranked.select(*columns))
+
+
 @job
 def global_attribution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -29,8 +82,8 @@ def global_attribution(
 
     Publishes ``logistic_model``, and the ranking as ``global_attribution`` in JSON and CSV.
     """
-    examples = read_examples(spark, data_dir, through=VALIDATION)
-    return publish_global_attribution(examples, Warehouse(spark, output_dir))
+    warehouse = Warehouse(spark, output_dir)
+    return publish_ranking(_explain_logistic(data_dir, warehouse), warehouse, "global_attribution")
 
 
 @job
@@ -42,12 +95,7 @@ def local_attribution(
     Publishes ``logistic_model`` and the table ``local_attribution``.
     """
     warehouse = Warehouse(spark, output_dir)
-    examples = read_examples(spark, data_dir, through=VALIDATION)
-    model = _fit_and_reload("logistic", examples, warehouse).model
-    validation = in_split(examples, VALIDATION)
-    typical = attribution.input_means(model, validation)
-    explained = attribution.explain_rows(model, validation, "order_id", typical)
-    return warehouse.write("local_attribution", explained)
+    return warehouse.write("local_attribution", _explain_logistic(data_dir, warehouse).by_row())
 
 
 @job
@@ -58,66 +106,99 @@ def tree_shapley_attribution(
 
     Rows with ``scope`` 'order' give each validation order's eight largest values, in log-odds for
     the boosted model and in probability for the forest. Rows with ``scope`` 'overall' give the 15
-    largest mean absolute values. Publishes the model, ``shapley_by_order`` and ``shapley_overall``.
+    largest mean absolute values. The candidate is fitted and saved unless ``output_dir`` holds it.
+    Publishes ``shapley_by_order``, and ``shapley_overall`` in JSON and CSV.
     """
     _require_trees(candidate)
     warehouse = Warehouse(spark, output_dir)
     examples = read_examples(spark, data_dir, through=VALIDATION)
-    saved = _fit_and_reload(candidate, examples, warehouse)
-    names = saved.model.encoder.input_names
-    explained = shapley.with_shapley_values(saved, in_split(examples, VALIDATION), "order_id")
-    with staged(spark, explained) as values:
-        largest = shapley.explain_rows(values, "order_id", names)
-        by_order = warehouse.write("shapley_by_order", largest)
-        overall = warehouse.write_json("shapley_overall", shapley.rank_inputs(values, names))
-    overall = overall.withColumnRenamed("mean_abs_contribution", "contribution")
-    return by_order.select(F.lit("order").alias("scope"), "*").unionByName(
-        overall.withColumn("scope", F.lit("overall")), allowMissingColumns=True
+    saved = _saved_candidate(candidate, warehouse) or _fit_and_save(candidate, examples, warehouse)
+    explanation = Explanation(saved, in_split(examples, VALIDATION), "order_id")
+    return _both_scopes(
+        warehouse.write("shapley_by_order", explanation.by_row()),
+        publish_ranking(explanation, warehouse, "shapley_overall"),
     )
 
 
 @job
 def permutation_importance(
-    spark: SparkSession, data_dir: str, *, candidate: str = "boosted", seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    candidate: str = "boosted",
+    seed: int = SEED,
 ) -> DataFrame:
-    """Measure a model's reliance on each feature by the PR-AUC lost when it is shuffled."""
+    """Measure a model's reliance on each feature by the PR-AUC lost when it is shuffled.
+
+    The candidate is fitted and saved unless ``output_dir`` holds it.
+    """
+    warehouse = Warehouse(spark, output_dir)
     examples = read_examples(spark, data_dir, through=VALIDATION)
-    model = ORDER_MODEL.fit(candidate, examples)
-    return permutation_losses(model, ORDER_MODEL.features, in_split(examples, VALIDATION), seed)
+    saved = _saved_candidate(candidate, warehouse) or _fit_and_save(candidate, examples, warehouse)
+    validation = in_split(examples, VALIDATION)
+    return permutation_losses(saved.model, ORDER_MODEL.features, validation, seed)
 
 
 @job
 def split_gain_importance(
-    spark: SparkSession, data_dir: str, *, candidate: str = "forest"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, candidate: str = "forest"
 ) -> DataFrame:
     """Report each feature's share of the impurity that a tree model's splits remove in training.
 
     A category's indicators count together. This needs no pass beyond the fit, but it favours
-    features with many distinct values, which ``permutation_importance`` does not.
+    features with many distinct values, which ``permutation_importance`` does not. The candidate is
+    fitted and saved unless ``output_dir`` holds it.
     """
     _require_trees(candidate)
-    model = ORDER_MODEL.fit(candidate, read_examples(spark, data_dir, through=TRAIN))
-    columns = [*model.encoder.centers, *(name for name, _ in model.encoder.indicators)]
-    shares = model.ensemble.featureImportances.toArray().tolist()
-    records = [{"feature": name, "share": share} for name, share in zip(columns, shares)]
+    warehouse = Warehouse(spark, output_dir)
+    saved = _saved_candidate(candidate, warehouse) or _fit_and_save(
+        candidate, read_examples(spark, data_dir, through=TRAIN), warehouse
+    )
+    shares = saved.model.ensemble.featureImportances.toArray().tolist()
+    records = [term | {"share": share} for term, share in zip(saved.model.encoder.terms, shares)]
     inputs = small_table(spark, records, "feature string, share double")
     return inputs.groupBy("feature").agg(F.sum("share").alias("importance"))
 
 
-def publish_global_attribution(examples: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Fit and save the logistic model on stored ``examples``, and publish its reloaded ranking."""
-    model = _fit_and_reload("logistic", examples, warehouse).model
-    ranking = attribution.rank_inputs(model, in_split(examples, VALIDATION))
-    published = warehouse.write_json("global_attribution", ranking)
-    warehouse.write_csv("global_attribution_csv", published)
+def publish_ranking(explanation: Explanation, warehouse: Warehouse, name: str) -> DataFrame:
+    """Publish the overall ranking as the JSON report ``name`` and as the CSV ``<name>_csv``."""
+    published = warehouse.write_json(name, explanation.ranking())
+    warehouse.write_csv(f"{name}_csv", published)
     return published
 
 
+def _explain_logistic(data_dir: str, warehouse: Warehouse) -> Explanation:
+    examples = read_examples(warehouse.spark, data_dir, through=VALIDATION)
+    saved = _fit_and_save("logistic", examples, warehouse)
+    return Explanation(saved, in_split(examples, VALIDATION), "order_id", centered=True)
+
+
+def _both_scopes(by_order: DataFrame, ranking: DataFrame) -> DataFrame:
+    overall = ranking.withColumnRenamed("mean_abs_contribution", "contribution")
+    return by_order.select(F.lit("order").alias("scope"), "*").unionByName(
+        overall.withColumn("scope", F.lit("overall")), allowMissingColumns=True
+    )
+
+
+def _context(explanation: Explanation) -> list[Column]:
+    return [
+        F.lit(explanation.saved.kind).alias("model"),
+        F.lit(explanation.unit).alias("unit"),
+        F.lit(explanation.rows.count()).cast("bigint").alias("n_orders"),
+    ]
+
+
 def _require_trees(candidate: str) -> None:
     if candidate not in TREE_CANDIDATES:
         raise ValueError(f"The candidate must be one of {', '.join(TREE_CANDIDATES)}")
 
 
-def _fit_and_reload(candidate: str, examples: DataFrame, warehouse: Warehouse) -> SavedModel:
+def _saved_candidate(candidate: str, warehouse: Warehouse) -> SavedModel | None:
+    name = f"{candidate}_model"
+    return load_model(warehouse, name) if warehouse.has(name) else None
+
+
+def _fit_and_save(candidate: str, examples: DataFrame, warehouse: Warehouse) -> SavedModel:
     model = ORDER_MODEL.fit(candidate, examples)
     return save_model(warehouse, f"{candidate}_model", model, ORDER_MODEL.features)

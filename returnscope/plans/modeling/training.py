@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from returnscope.evaluation.selection import best_threshold, sweep_thresholds
 from returnscope.jobs import job
 from returnscope.models.base import scores_of
+from returnscope.models.logistic import NoConvergence
 from returnscope.models.periods import N_FOLDS, SPLITS, TRAIN, VALIDATION, in_split
-from returnscope.models.recipes import ORDER_MODEL, PLACEMENT_MODEL, UNUSABLE
+from returnscope.models.recipes import ORDER_MODEL, PLACEMENT_MODEL, UNUSABLE, Recipe
 from returnscope.models.store import SavedModel, load_model, save_model
 from returnscope.models.training import outputs_of, selected_model, train_and_select
 from returnscope.models.validation import cross_validate
@@ -53,11 +54,16 @@ def logistic_coefficients(
 ) -> DataFrame:
     """Fit the logistic model and list every term with its scaling and coefficient.
 
-    Publishes whether the fit converged as the note ``convergence``.
+    Publishes whether the fit converged as the note ``convergence``, and fails if it did not.
     """
-    model = ORDER_MODEL.fit("logistic", read_examples(spark, data_dir, through=TRAIN))
-    outcome = {"converged": model.converged, "iterations": model.iterations}
-    Warehouse(spark, output_dir).write_note("convergence", outcome | {"objective": model.objective})
+    warehouse = Warehouse(spark, output_dir)
+    try:
+        model = ORDER_MODEL.fit("logistic", read_examples(spark, data_dir, through=TRAIN))
+    except NoConvergence:
+        warehouse.write_note("convergence", {"converged": False})
+        raise
+    outcome = {"converged": True, "iterations": model.iterations, "objective": model.objective}
+    warehouse.write_note("convergence", outcome)
 
     encoder = model.encoder
     terms = [
@@ -126,16 +132,23 @@ def train_placement_models(
     return candidates
 
 
+def winner_of(recipe: Recipe, data_dir: str, warehouse: Warehouse) -> SavedModel:
+    """The order or placement model's saved winner; the selection runs first if there is none."""
+    if not outputs_of(recipe, warehouse).has("model"):
+        train = train_placement_models if recipe is PLACEMENT_MODEL else train_select_evaluate
+        train(warehouse.spark, data_dir, warehouse.root)
+    return selected_model(recipe, warehouse)
+
+
 def serving_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse, choice: str = "logistic"
 ) -> SavedModel:
     """The saved model that scores requests, with its threshold locked on validation.
 
-    The 'logistic' one is first fitted and saved if ``warehouse`` lacks it. The 'selected' one is
-    the winner of an earlier training run.
+    It is the 'logistic' one or the 'selected' winner, and is trained first if none is saved.
     """
     if choice == "selected":
-        return selected_model(ORDER_MODEL, warehouse)
+        return winner_of(ORDER_MODEL, data_dir, warehouse)
     if choice != "logistic":
         raise ValueError(f"The model must be 'logistic' or 'selected', not '{choice}'")
     if warehouse.has("serving_model"):

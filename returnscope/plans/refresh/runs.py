@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.jobs import job
+from returnscope.models.attribution import Explanation
+from returnscope.models.periods import VALIDATION, in_split
 from returnscope.models.recipes import ORDER_MODEL
+from returnscope.models.store import load_model
 from returnscope.models.training import outputs_of, train_and_select
 from returnscope.operators.reshape import as_record, document
 from returnscope.plans.features.tables import (
@@ -14,7 +17,7 @@ from returnscope.plans.features.tables import (
     stored_clean_orders,
 )
 from returnscope.plans.loading.workbook import load_order_database, loaded_database
-from returnscope.plans.modeling.explanations import publish_global_attribution
+from returnscope.plans.modeling.explanations import publish_ranking
 from returnscope.plans.quality.leakage import audit_features
 from returnscope.plans.reports.catalog import publish_catalog
 from returnscope.plans.reports.exploration import publish_insights, publish_rates
@@ -81,6 +84,12 @@ def full_refresh(
         outputs_of(ORDER_MODEL, warehouse).write_csv("feature_audit", audit)
         return train_and_select(ORDER_MODEL, ORDER_MODEL.examples(features()), warehouse)
 
+    def explain() -> DataFrame:
+        saved = load_model(outputs_of(ORDER_MODEL, warehouse), "logistic_model")
+        validation = in_split(ORDER_MODEL.examples(features()), VALIDATION)
+        explanation = Explanation(saved, validation, "order_id", centered=True)
+        return publish_ranking(explanation, warehouse, "global_attribution")
+
     def insights() -> DataFrame:
         model = as_record(_model_figures(warehouse))
         return publish_insights(warehouse.read("return_rates"), warehouse, model=model)
@@ -92,7 +101,7 @@ def full_refresh(
         "ztest": lambda: publish_prior_return_test(features(), warehouse),
         "catalog": lambda: publish_catalog(features(), warehouse),
         "train": train,
-        "explain": lambda: publish_global_attribution(ORDER_MODEL.examples(features()), warehouse),
+        "explain": explain,
         "insights": insights,
     }
     if stage:

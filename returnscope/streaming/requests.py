@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.jobs import job
-from returnscope.models.serving import answer_requests
+from returnscope.models.serving import score_requests
 from returnscope.orders import intake
 from returnscope.orders.cleaning import read_clean_orders
 from returnscope.orders.history import EVENT_COLUMNS, TOTALS, order_events
@@ -27,27 +27,36 @@ def stream_score_requests(
     output_dir: str | None = None,
     *,
     model: str = "logistic",
+    history_buckets: int = 32,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Answer each arriving request exactly once with the saved model.
 
-    ``model`` is chosen as for ``score_requests_batch``, before the stream starts. Appends to
-    ``live_request_scores`` and ``live_rejected_requests``.
+    ``model`` is chosen as for ``score_requests_batch``, before the stream starts. History is stored
+    in ``history_buckets`` folders by customer, and a batch reads only those of its own customers,
+    so choose several times as many as a batch has. Appends to ``live_request_scores`` and
+    ``live_rejected_requests``.
     """
     warehouse = Warehouse(spark, output_dir)
-    orders = read_clean_orders(spark, data_dir, *EVENT_COLUMNS)
-    daily = order_events(orders).groupBy("customer_id", "order_date")
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(history_buckets)).alias("bucket")
+    daily = (
+        order_events(read_clean_orders(spark, data_dir, *EVENT_COLUMNS))
+        .groupBy(bucket, "customer_id", "order_date")
+        .agg(*(F.sum(name).alias(name) for name in TOTALS))
+    )
     saved, history = concurrently(
         spark,
         lambda: serving_model(spark, data_dir, warehouse, model),
-        lambda: materialize(daily.agg(*(F.sum(name).alias(name) for name in TOTALS))),
+        lambda: materialize(daily.hint("rebalance", "bucket"), ["bucket"]),
     )
 
     def answer(requests: DataFrame, batch_id: int) -> None:
         asking = requests.select("customer_id").distinct()
-        relevant = history.join(asking, "customer_id", "left_semi")
-        with staged(spark, answer_requests(saved, requests, relevant)) as answers:
+        wanted = [row.bucket for row in requests.select(bucket).distinct().collect()]
+        nearby = history.where(F.col("bucket").isin(wanted))
+        relevant = nearby.join(asking, "customer_id", "left_semi")
+        with staged(spark, score_requests(saved, requests, relevant)) as answers:
             rejected = intake.rejected(answers.join(requests, "request_id"))
             concurrently(
                 spark,

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from returnscope.models.recipes import ORDER_MODEL, PLACEMENT_MODEL
+from returnscope.models.trees import FIT_TASKS_SETTING
 from returnscope.operators.slicing import MIN_SLICE_ROWS_SETTING
 from returnscope.runtime.warehouse import Warehouse
 from returnscope.session import build_session
@@ -20,6 +21,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            FIT_TASKS_SETTING: "2",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from returnscope.models.encoding import summarize
-from returnscope.models.logistic import Logistic
+from returnscope.models.logistic import Logistic, NoConvergence
 from returnscope.models.periods import TRAIN, in_split, with_folds
 from returnscope.plans.modeling import explanations, preparation, training
 from returnscope.plans.scoring import requests
@@ -87,11 +87,28 @@ def test_the_solver_for_wide_models_finds_the_same_optimum(spark, tiny):
     train = in_split(preparation.read_examples(spark, tiny), TRAIN)
     summary = summarize(train, FEATURES)
     newton = Logistic().fit(train, FEATURES, summary)
-    wide = Logistic(max_newton_inputs=0).fit(train, FEATURES, summary)
-    assert wide.converged and wide.objective == pytest.approx(newton.objective, rel=1e-7)
+    wide = Logistic(solver="lbfgs").fit(train, FEATURES, summary)
+    assert wide.objective == pytest.approx(newton.objective, rel=1e-7)
     assert wide.coefficients == pytest.approx(newton.coefficients, abs=1e-3)
 
 
+@pytest.mark.parametrize("solver", ["newton", "lbfgs"])
+def test_a_fit_that_does_not_converge_fails(spark, tiny, solver):
+    train = in_split(preparation.read_examples(spark, tiny), TRAIN)
+    with pytest.raises(NoConvergence, match="in 2 iterations"):
+        Logistic(2, solver).fit(train, FEATURES, summarize(train, FEATURES))
+
+
+def test_the_same_solver_is_exact_with_over_a_thousand_inputs(spark, data):
+    rows = [row | {"region": row["order_id"]} for row in odd_orders(2200)]
+    deliver(data, "labeled_orders", rows)
+    orders = brute_force.usable_orders(data)
+    local = LocalLogistic(orders.query("split == 'train'"))
+    scored = training.logistic_scores(spark, data).select("order_id", "probability")
+    assert len(local.coefficients) > 1000
+    assert dict(scored.collect()) == pytest.approx(local.probability(orders).to_dict(), rel=1e-5)
+
+
 def test_training_needs_both_classes(spark, data):
     rows = [order("A", "C", "2019-12-31"), order("B", "C", "2020-01-01", returned=1)]
     deliver(data, "labeled_orders", rows)

@@ -7,7 +7,6 @@ import pytest
 
 from returnscope.definitions import definition
 from returnscope.models.recipes import ORDER_MODEL, PLACEMENT_MODEL
-from returnscope.models.serving import explain
 from returnscope.models.training import outputs_of, selected_model, train_and_select
 from returnscope.plans.modeling import preparation, training
 from returnscope.plans.refresh import runs
@@ -81,8 +80,8 @@ def test_any_kind_of_model_can_win_and_the_first_wins_ties(spark, tiny, warehous
     saved, features = selected_model(recipe, warehouse), requests.scoring_features(spark, tiny)
     scores = answers.select("request_id", "probability").collect()
     assert_same_rows(scores, saved.model.score(features).select("request_id", "probability"))
-    explained = explain(saved, features, "request_id", 2).select("request_id", "probability")
-    assert_same_rows(explained, [] if name == "baseline" else scores * 2)
+    explained = requests.request_attribution(spark, tiny, warehouse.root, model="selected")
+    assert_same_rows(explained.select("request_id", "probability"), scores * 8)
 
 
 def test_requests_are_scored_by_the_saved_placement_model(spark, tiny, warehouse, few_trees):
@@ -100,7 +99,7 @@ def test_requests_are_scored_by_the_saved_placement_model(spark, tiny, warehouse
     assert_matches_definition(outputs.read("risk_segments"), "risk_segments", tiny)
     assert_matches_definition(outputs.read("class_distribution"), "year_split_distribution", tiny)
 
-    with mock.patch.object(requests, "train_placement_models", side_effect=AssertionError):
+    with mock.patch.object(training, "train_placement_models", side_effect=AssertionError):
         scores = requests.score_requests_placement(spark, tiny, warehouse.root)
         explained = requests.placement_request_attribution(spark, tiny, warehouse.root)
     chances = ["request_id", "probability"]

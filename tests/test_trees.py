@@ -2,6 +2,8 @@
 
 import itertools
 import math
+from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,12 +13,13 @@ from pyspark.sql import functions as F
 from returnscope.evaluation.metrics import evaluate
 from returnscope.models import shapley
 from returnscope.models.encoding import FeatureSet, summarize
+from returnscope.models.recipes import ORDER_MODEL
 from returnscope.models.store import save_model
 from returnscope.models.trees import Boosting, Forest
 from returnscope.models.validation import permutation_losses, shuffled_variants
 from returnscope.plans.modeling import explanations, training
 from tests import brute_force
-from tests.builders import deliver, load
+from tests.builders import deliver, load, order
 from tests.comparison import assert_same_rows
 
 FEATURES = FeatureSet(("size", "price", "flat"), ("colour",))
@@ -53,7 +56,10 @@ def expected_output(nodes, node, inputs, known, is_boosted):
 
 
 @pytest.mark.parametrize("learner", LEARNERS, ids=["forest", "boosted"])
-def test_shapley_values_equal_the_average_over_all_coalitions(spark, examples, warehouse, learner):
+def test_shapley_values_equal_the_average_over_all_coalitions(
+    spark, examples, warehouse, monkeypatch, learner
+):
+    monkeypatch.setattr(shapley, "NODES_PER_GROUP", 20)
     saved = save_model(warehouse, "model", fit(learner, examples), FEATURES)
     model, trees = saved.model, [{}, {}, {}]
     for tree, node in spark.read.parquet(f"{saved.trees_folder}/data").collect():
@@ -108,11 +114,27 @@ def test_importance_is_zero_for_a_constant_and_large_for_the_cause(examples):
     assert [row[1:3] for row in rows.values()] == [(400, pytest.approx(base))] * 4
 
 
-def test_forest_depth_is_limited_only_by_the_node_budget():
-    forest = Forest(n_trees=200, min_leaf_rows=5)
-    assert forest.depth(n_rows=5_000, max_nodes=500_000) == 30
-    assert forest.depth(n_rows=10**9, max_nodes=500_000) == 10
-    assert forest.depth(n_rows=10**9, max_nodes=50_000_000) == 16
+def test_a_forest_is_fully_grown_on_any_number_of_rows_up_to_its_bound(spark):
+    noise = spark.range(8000).selectExpr(
+        "string(id) AS order_id",
+        *(f"rand({seed}) AS {name}" for seed, name in enumerate(FEATURES.numerics)),
+        "'red' AS colour",
+        "int(rand(9) < 0.3) AS returned",
+    )
+    forest = replace(ORDER_MODEL.candidates["forest"], n_trees=3)
+    assert min(tree.depth for tree in fit(forest, noise).ensemble.trees) > 15
+    bounded = fit(replace(forest, max_rows=200), noise).ensemble
+    assert 3 < max(tree.numNodes for tree in bounded.trees) < 2 * 250 / forest.min_leaf_rows
+
+
+def test_vectors_are_sparse_and_equal_the_plain_inputs(spark, examples):
+    varied = examples.withColumn("colour", F.expr("nullif(concat('é', order_id % 150), 'é0')"))
+    encoder = fit(ORDER_MODEL.candidates["baseline"], varied).encoder
+    rows = encoder.with_vectors(varied.union(examples))
+    for vector, inputs, colour in rows.select("features", encoder.inputs(), "colour").collect():
+        names = [name for name, value in zip(encoder.input_names[3:], inputs[3:]) if value]
+        assert names == ([] if colour in ("red", "blue") else [f"colour_{colour or 'nan'}"])
+        assert len(vector.values) <= 4 and vector.toArray().tolist() == inputs
 
 
 @pytest.mark.parametrize("job", [training.forest_scores, training.boosted_scores])
@@ -132,10 +154,17 @@ def test_explanation_jobs_cover_all_validation_orders(spark, tiny, few_trees):
     assert_same_rows(importance, [(name, n_orders) for name in brute_force.FEATURES.names])
 
 
-def test_split_gains_are_shares_of_all_features(spark, tiny, few_trees):
-    gains = dict(explanations.split_gain_importance(spark, tiny).collect())
-    assert set(gains) == set(brute_force.FEATURES.names)
-    assert sum(gains.values()) == pytest.approx(1) and min(gains.values()) >= 0
+def test_split_gains_find_a_planted_cause_in_the_saved_model(spark, data, warehouse, few_trees):
+    def placed(n: int) -> dict:
+        fields = {"segment": ["Firm", "Home", "Club"][n % 3], "total_quantity": n % 7}
+        return order(str(n), str(n), "2019-01-01", returned=int(n % 3 == 0), **fields)
+
+    deliver(data, "labeled_orders", [placed(n) for n in range(210)])
+    job = explanations.split_gain_importance
+    gains = dict(job(spark, data, warehouse.root, candidate="boosted").collect())
+    assert gains == pytest.approx(dict.fromkeys(brute_force.FEATURES.names, 0) | {"segment": 1})
+    with mock.patch.object(Boosting, "fit", side_effect=AssertionError):
+        assert dict(job(spark, data, warehouse.root, candidate="boosted").collect()) == gains
 
 
 def test_a_forest_scores_in_a_session_that_has_observed_metrics(examples):
