@@ -37,7 +37,8 @@ def find_exact_duplicates(docs: DataFrame, hashing: Hashing = Hashing()) -> Data
     """For every row: ``key``, ``doc_id``, ``keep_id``, ``group_size`` and whether it is ``kept``.
 
     Of equal texts the smallest ``doc_id`` is kept, and a null id only if there is no other. Null
-    and empty texts are equal. A repeated row counts each time and is kept at most once.
+    and empty texts are equal. A repeated row counts each time and is kept at most once. Texts of
+    any length are compared whole, other columns are ignored, and no rows give none.
     """
     members = _verified_members(docs, hashing)
     sizes = members.groupBy("leader").agg(F.sum("n_rows").alias("group_size"))

@@ -51,6 +51,7 @@ def score_documents(
 
     A null or empty text is just its end. Every row counts and is scored, whatever its id, and a
     null condition is false. Without training rows every token is the unseen one, and scores are 0.
+    Texts of any length are scored whole, other columns are ignored, and no rows give none.
     """
     texts = docs.select(
         F.col("doc_id").cast("bigint"),

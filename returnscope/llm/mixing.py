@@ -62,7 +62,8 @@ def plan_mix(docs: DataFrame, weights: Weights, mixture: Mixture = Mixture()) ->
 
     Sizes are in words. Null is a source like any other, and a source without a weight gives
     nothing. Null, empty and blank texts are never taken. Ids may be null or repeated; rows that are
-    equal in id, source and text are taken or left together.
+    equal in id, source and text are taken or left together. A text longer than a block goes whole
+    with the block that it starts in. Other columns are ignored, and no rows give an empty plan.
     """
     spark, sources = docs.sparkSession, sorted(weights, key=lambda name: (name is None, name))
     numbered = [{"listed": name, "source_no": number} for number, name in enumerate(sources)]

@@ -71,9 +71,11 @@ RULES = {
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern is trusted once its values' confidences add up to ``min_support`` and, with one
-    unknown value counted against it, average ``min_confidence``. ``n_passes`` limits how far trust
-    can spread from the seeds."""
+    """When a pattern is trusted, and for how many passes trust spreads from the seeds.
+
+    The confidences of a pattern's values must add up to ``min_support`` and, with one unknown value
+    counted against it, average ``min_confidence``.
+    """
 
     n_passes: int = 3
     min_support: float = 3.0
@@ -86,7 +88,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Places count code points from 0, ends are exclusive, and spans are sorted by start and then in
     the order of ``RULES``. Finds of the fixed rules always stay, with confidence 1, and may overlap
     each other; a learned one overlaps none of them. A null or empty text has no spans. Ids may be
-    null or repeated, and copies of a text add no evidence.
+    null or repeated, and copies of a text add no evidence. Texts of any length are searched whole,
+    a column ``spans`` is replaced, and no rows give none.
     """
     mentions = stored(find_mentions(docs))
     found = mentions.join(learn_values(mentions, bootstrap), "value")

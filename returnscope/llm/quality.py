@@ -91,7 +91,8 @@ def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
     """``docs`` with ``score``, the chance of good quality, and ``top_passage``, which weighed most.
 
     Only the text counts, so equal texts get equal scores. A null, empty or blank text is scored as
-    one passage without words. Passages are numbered from 0.
+    one passage without words, and a long one on all its passages, which are numbered from 0.
+    Columns with the new names are replaced, and no rows give none.
     """
 
     def judge(texts: pa.Array) -> pa.Array:

@@ -39,7 +39,8 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` with the ``ids`` of each whole text, without begin or end ids.
 
     Every row is encoded alone, whatever its id, without a shuffle. A null or empty text has no
-    ids, and a character that the model lacks becomes the ids of its bytes.
+    ids, and a character that the model lacks becomes the ids of its bytes. A column ``ids`` is
+    replaced, and no rows give none.
     """
     encoder = Encoder(model_path)
     ids = in_slices(encoder.encode, whole_text(), "array<int>", ENCODING_SLICE_BYTES)

@@ -57,7 +57,8 @@ def find_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
 
     The component is the smallest ``doc_id`` that links reach, and null only if all of its ids are.
     A text with too few words is one shingle. Null, empty and blank texts have the fingerprint 0
-    and link like any other. Repeated rows get equal results.
+    and link like any other. Repeated rows get equal results. Texts of any length count whole, other
+    columns are ignored, and no rows give none.
     """
     fingerprint = in_slices(partial(fingerprints, search.shingle_words), whole_text(), "bigint")
     prints = stored(docs.select(document_key().alias("key"), fingerprint.alias("fingerprint")))

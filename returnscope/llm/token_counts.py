@@ -39,7 +39,7 @@ def count_tokens(
     Lengths are in code points. With ``keep_prefixes``, ``prefix_tokens[i]`` is the count of the
     first ``i + 1``, for ``tokens_within`` and ``longest_prefix``. A special token's string counts
     as one token. Every row is counted alone and whole, whatever its id, without a shuffle; a null
-    or empty text has no tokens.
+    or empty text has no tokens. Columns with the new names are replaced, and no rows give none.
     """
     counter = PrefixCounter(tokenizer_path)
     fields = {"n_tokens": "bigint", "fit_chars": "bigint"}
