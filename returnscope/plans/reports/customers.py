@@ -31,11 +31,12 @@ def customer_directory(
 
 @job
 def customer_search(
-    spark: SparkSession, data_dir: str, *, text: str = " eB. ", count: int = DIRECTORY_SIZE
+    spark: SparkSession, data_dir: str, *, text: str = "", count: int = DIRECTORY_SIZE
 ) -> DataFrame:
     """Find the customers whose id contains a text, most active first.
 
-    Case and white space around the text are ignored; every other character is literal.
+    Case and white space around the text are ignored; every other character is literal. An empty
+    text matches all.
     """
     matches = F.lower("customer_id").contains(F.lower(F.lit(text.strip())))
     return _most_active(spark, data_dir, matches, count)
