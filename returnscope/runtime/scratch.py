@@ -65,4 +65,5 @@ def _store(
     spark: SparkSession, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     rows.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    return stored.select(*rows.columns) if partition_by else stored
