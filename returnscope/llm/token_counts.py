@@ -21,8 +21,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 from returnscope.llm.arrays import changes, in_slices, lists, offsets_of, pack, ranges, unpack
 from returnscope.llm.documents import whole_text
 
-# A task forgets the pieces and merges that it has worked out when it holds this many.
+# A task remembers the short pieces and the merges that it has worked out, up to this many of each.
 MEMO_ENTRIES = 2**19
+MEMO_PIECE_BYTES = 32
 
 # The endings that form a piece of their own with the apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -157,16 +158,19 @@ class PrefixCounter:
         if len(self.piece_counts) > MEMO_ENTRIES:
             self.piece_counts = dict(self.special_counts)
         known, distinct = self.piece_counts, pieces.dictionary.to_numpy(zero_copy_only=False)
-        tables = [
-            known.get(piece) or known.setdefault(piece, self.merges.prefix_counts(piece).tobytes())
-            for piece in distinct
-        ]
+        tables = [known.get(piece) or self._count_new(piece) for piece in distinct]
         within, ends = unpack(pa.array(tables, pa.large_binary()).take(pieces.indices), np.int32)
         before = offsets_of(within[ends[1:] - 1])[:-1].astype(np.int32)
         running = np.zeros(len(places), np.int32)
         running[1:] = np.repeat(before, np.diff(bounds)) + within[places[1:] - 1]
         return running, unsure
 
+    def _count_new(self, piece: bytes) -> bytes:
+        table = self.merges.prefix_counts(piece).tobytes()
+        if len(piece) <= MEMO_PIECE_BYTES:
+            self.piece_counts[piece] = table
+        return table
+
     def _split(self, string: str, offsets: np.ndarray) -> tuple:
         """The offsets of the pieces, and the cuts that change them with where the change begins."""
         specials = [
