@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnscope.llm.arrays import changes, in_slices
+from returnscope.llm.arrays import changes
 from returnscope.llm.documents import whole_text
 
 SIGNATURE_SIZE = 128
@@ -21,14 +21,21 @@ def with_signatures(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
     """``docs`` with ``signature``: the ``size`` smallest 32-bit phrase hashes, in ascending order.
 
     Every row is parsed alone and whole, whatever its id, without a shuffle. Equal texts have equal
-    signatures, and that of a null or empty text is empty.
+    signatures, and that of a null or empty text is empty. A column ``signature`` is replaced, and
+    no rows give none.
     """
+    return docs.withColumn("signature", signature_of(whole_text(), size))
 
+
+def signature_of(text: Column, size: int = SIGNATURE_SIZE) -> Column:
+    """The signature of a text that is not null."""
+
+    @F.arrow_udf("array<int>")
     def sign(texts: pa.Array) -> pa.Array:
-        signatures = [_smallest_hashes(phrases(text), size) for text in texts.to_pylist()]
-        return pa.array(signatures, pa.list_(pa.int32()))
+        parsed = (phrases(text.as_buffer().to_pybytes()) for text in texts)
+        return pa.array([_smallest_hashes(found, size) for found in parsed], pa.list_(pa.int32()))
 
-    return docs.withColumn("signature", in_slices(sign, whole_text().cast("binary"), "array<int>"))
+    return sign(text)
 
 
 def likeness(left: Column, right: Column, size: int = SIGNATURE_SIZE) -> Column:
@@ -73,4 +80,4 @@ def phrases(data: bytes) -> set[bytes]:
 
 def _smallest_hashes(dictionary: set[bytes], size: int) -> np.ndarray:
     values = np.sort(np.fromiter(map(xxhash.xxh32_intdigest, dictionary), np.uint32).view(np.int32))
-    return values[changes(values)][:size]
+    return values[changes(values)][:size].copy()
