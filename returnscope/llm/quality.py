@@ -95,7 +95,7 @@ def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
     Columns with the new names are replaced, and no rows give none.
     """
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def assess(texts: pa.Array) -> pa.Array:
         bags = encode_passages(texts)
         chances, shares = model.predict(bags)
         by_share = np.lexsort([-shares, arrays.owners(np.diff(bags.offsets))])
@@ -103,9 +103,9 @@ def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
         # The last digits of a matrix product depend on the other rows in it.
         return pa.StructArray.from_arrays([chances.round(10), top], ["score", "top_passage"])
 
-    verdict = arrays.in_slices(judge, whole_text(), "score double, top_passage bigint")
+    result = arrays.in_slices(assess, whole_text(), "score double, top_passage bigint")
     fields = {name: F.col("score")[name] for name in ("score", "top_passage")}
-    return docs.withColumn("score", verdict).withColumns(fields)
+    return docs.withColumn("score", result).withColumns(fields)
 
 
 def drop_low_quality(docs: DataFrame, model: GatedAttention, threshold: float = 0.5) -> DataFrame:
