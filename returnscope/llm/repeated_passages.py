@@ -1,10 +1,13 @@
 """Find and remove passages that nearly repeat a passage of an earlier document.
 
-Compact windows group all passages of a text by their min-hashes, and an interval join within the
-text gives the windows on which a whole band of hashes is constant. A single min-hash is just one
+Compact windows group all runs of a text by their min-hashes, and an interval join across several
+hashes gives the windows on which a whole band of them is constant. A single min-hash is just one
 shingle, which any large corpus repeats by chance; a band is rare. Each window is matched with the
 first document that has its signature, so a passage in a million documents makes a million
 candidates and not a trillion. Every candidate is then verified on the words themselves.
+
+That first document may hold only a part of a passage that later ones share in full. So the runs
+that are shared in every band and still unexplained go through once more, signed by all their words.
 """
 
 from collections.abc import Iterator
@@ -13,14 +16,17 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.llm import arrays
-from returnscope.llm.compact_windows import compact_windows, intersect, similar_stretches
-from returnscope.llm.documents import WORD, document_key, whole_text, with_results
+from returnscope.llm.compact_windows import Windows, compact_windows, intersect, similar_stretches
+from returnscope.llm.documents import SPACE, WORD, document_key, whole_text, with_results
 from returnscope.llm.shuffles import stored, stored_briefly
 
+# Texts are stored in segments of this many words, so that Spark can cut out a candidate's part.
+SEGMENT_WORDS = 32
+
 _WINDOWS = "signature long, doc_id long, anchor int, first int, last int"
 _PASSAGES = "start long, end long, source_id long, source_start long, similarity double"
 
@@ -49,44 +55,39 @@ class Matching:
 def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per verified passage: the ``key`` of its document, its ``start`` and ``end``.
 
-    ``source_id`` and ``source_start`` place its first occurrence, always under a smaller id, and
-    ``similarity`` is that of its least similar run. Places count words from 0, ends are exclusive,
-    and the case of A to Z is ignored. Repeats within one document are not reported. Texts shorter
-    than ``min_words`` and rows without an id take no part, and repeated rows count once.
+    ``source_id`` and ``source_start`` place an occurrence under a smaller id, and ``similarity``
+    is that of the least similar run. Outside these passages, no two documents have an equal run of
+    ``min_words`` words. Places count words from 0, ends are exclusive, and the case of A to Z is
+    ignored. Repeats within one document are not reported. Null and shorter texts and rows without
+    an id take no part, and repeated rows count once.
     """
     named = docs.where(F.col("doc_id").isNotNull()).select(
         document_key().alias("key"), F.col("doc_id").cast("bigint"), whole_text().alias("text")
     )
-    candidates = _candidates(named.select("doc_id", "text"), matching)
-    involved = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-    texts = named.join(involved.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id", "key"])
-    split = texts.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0)).drop("text")
-
-    # A margin lets the check follow a passage beyond the windows that happened to match.
-    start = F.greatest(F.col("first") - matching.min_words, -F.col("shift"), F.lit(0))
-    length = F.col("last") + 2 * matching.min_words - start
-    with stored_briefly(split) as words:
-        ours = candidates.join(words, "doc_id").select(
-            "key",
-            start.alias("start"),
-            length.alias("length"),
-            F.array_join(F.slice("words", start + 1, length), " ").alias("ours"),
-            "source_id",
-            (start + F.col("shift")).alias("source_start"),
+    shared = _shared(named.drop("key").mapInArrow(partial(_sign_bands, matching), _WINDOWS))
+    # A document's length bounds its lists of windows and of passages.
+    starts = F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
+    involved = shared.groupBy("doc_id").agg(F.collect_list(starts).alias("shared"))
+    segments = F.regexp_extract_all("text", F.lit(f"(?:{WORD}+{SPACE}*+){{1,{SEGMENT_WORDS}}}+"), 0)
+    cut = named.join(involved, "doc_id").dropDuplicates(["doc_id", "key"])
+
+    with stored_briefly(cut.withColumn("segments", segments).drop("text")) as texts:
+        near = _verified(shared, texts, matching)
+        inside = F.struct("start", (F.col("end") - matching.min_words + 1).alias("end"))
+        explained = near.groupBy("key").agg(F.collect_list(inside).alias("explained"))
+        rest = texts.join(explained, "key", "left").select(
+            "doc_id", F.array_join("segments", "").alias("text"), "shared", "explained"
         )
-        theirs = F.array_join(F.slice("words", F.col("source_start") + 1, "length"), " ")
-        pairs = ours.join(words.select(F.col("doc_id").alias("source_id"), "words"), "source_id")
-        pairs = pairs.withColumn("theirs", theirs).drop("words")
-        layout = f"key {pairs.schema['key'].dataType.simpleString()}, {_PASSAGES}"
-        return stored(pairs.mapInArrow(partial(_verify, matching), layout))
+        equal = _shared(rest.mapInArrow(partial(_sign_whole_runs, matching), _WINDOWS))
+        return near if equal.isEmpty() else near.union(_verified(equal, texts, matching))
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Every row of ``docs``, its ``text`` without what ``find_repeated_passages`` reports.
 
-    So the first occurrence of a passage stays. ``passages`` lists what went, and
-    ``n_removed_words`` counts it. A word goes with the white space after it; any other text, null
-    included, stays exactly as it is.
+    So the first occurrence of a passage stays. ``passages`` lists what went and ``n_removed_words``
+    counts it; both replace columns of their names. A word goes with the white space after it. Any
+    other text, null included, stays exactly as it is, and a table without rows stays empty.
     """
     found = find_repeated_passages(docs, matching)
     listed = F.sort_array(F.collect_set(F.struct(*found.drop("key").columns)))
@@ -104,9 +105,12 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     )
 
 
-def _candidates(texts: DataFrame, matching: Matching) -> DataFrame:
-    """Per document, source and ``shift`` between them, the ``first`` and ``last`` match."""
-    with stored_briefly(texts.mapInArrow(partial(_sign, matching), _WINDOWS)) as windows:
+def _shared(signed: DataFrame) -> DataFrame:
+    """The windows whose signature several documents have, with the first one as ``source_id``.
+
+    ``shift`` leads from a place in the document to the matching place in its source.
+    """
+    with stored_briefly(signed) as windows:
         earliest = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("anchor").alias("at")))
         sources = stored(
             windows.groupBy("signature")
@@ -114,70 +118,128 @@ def _candidates(texts: DataFrame, matching: Matching) -> DataFrame:
             .where("source.source_id < latest")
             .select("signature", "source.*")
         )
-        return stored(
-            windows.join(sources, "signature")
-            .where("doc_id > source_id")
-            .groupBy("doc_id", "source_id", (F.col("at") - F.col("anchor")).alias("shift"))
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        shift = (F.col("at") - F.col("anchor")).alias("shift")
+        matched = windows.join(sources, "signature")
+        return stored(matched.select("doc_id", "first", "last", "source_id", shift))
+
+
+def _verified(shared: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """Merge the windows with one source and shift into a candidate, and check that on the words."""
+    # A margin lets the check follow a passage beyond the windows that happened to match.
+    start = F.greatest(F.min("first") - matching.min_words, -F.col("shift"), F.lit(0))
+    candidates = stored(
+        shared.where("doc_id > source_id")
+        .groupBy("doc_id", "source_id", "shift")
+        .agg(
+            start.alias("start"),
+            (start + F.col("shift")).alias("source_start"),
+            (F.max("last") + 2 * matching.min_words - start).alias("length"),
+        )
+    )
+    ours = candidates.join(texts.drop("shared"), "doc_id").withColumn("ours", _excerpt("start"))
+    sources = texts.select(F.col("doc_id").alias("source_id"), "segments")
+    pairs = ours.drop("segments").join(sources, "source_id")
+    pairs = pairs.withColumn("theirs", _excerpt("source_start")).drop("segments")
+    layout = f"key {pairs.schema['key'].dataType.simpleString()}, {_PASSAGES}"
+    return stored(pairs.mapInArrow(partial(_verify, matching), layout))
+
+
+def _excerpt(start: str) -> Column:
+    """The ``segments`` that hold the ``length`` words from ``start``."""
+    first = F.floor(F.col(start) / SEGMENT_WORDS).cast("int")
+    end = F.ceil((F.col(start) + F.col("length")) / SEGMENT_WORDS).cast("int")
+    return F.array_join(F.slice("segments", first + 1, end - first), "")
+
+
+class _Shingles:
+    """The hash of the shingle at each word of some texts, and where each text's begin and end."""
+
+    def __init__(self, texts: pa.Array, matching: Matching):
+        words, offsets = arrays.lower_words(texts)
+        self.hashes = arrays.run_hashes(arrays.hashes(words), matching.shingle_words)
+        self.begins = offsets[:-1]
+        self.ends = np.maximum(offsets[1:] - matching.shingle_words + 1, self.begins)
+
+    def rows(self, doc_ids: pa.Array, windows: Windows) -> pa.RecordBatch:
+        """The windows with their document, and with places that count from its first word."""
+        signature, *places = windows
+        text_of = np.searchsorted(self.ends, windows.anchor, "right")
+        within = [(place - self.begins[text_of]).astype(np.int32) for place in places]
+        columns = [signature.view(np.int64), doc_ids.take(text_of), *within]
+        return pa.record_batch(columns, ["signature", "doc_id", "anchor", "first", "last"])
+
+    def coverage(self, ranges: pa.Array, places: np.ndarray) -> np.ndarray:
+        """How many of its own text's ``ranges`` hold each of the ``places``."""
+        text_of = ranges.value_parent_indices().to_numpy()
+        opened, closed = (
+            np.sort(np.minimum(self.begins[text_of] + edge.to_numpy(), self.ends[text_of]))
+            for edge in ranges.flatten().flatten()
         )
+        return np.searchsorted(opened, places, "right") - np.searchsorted(closed, places, "right")
 
 
-def _shingles(texts: pa.Array, matching: Matching) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of the shingle that starts at each word, and where each text's begin and end."""
-    words, offsets = arrays.lower_words(texts)
-    ends = np.maximum(offsets[1:] - matching.shingle_words + 1, offsets[:-1])
-    return arrays.run_hashes(arrays.hashes(words), matching.shingle_words), offsets[:-1], ends
+def _in_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in arrays.slices(batch[text]))
 
 
-def _sign(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign_bands(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n_hashes = matching.n_bands * matching.band_hashes
     seeds = arrays.scramble(np.arange(1, n_hashes + 1, dtype=np.uint64))
-    for batch in batches:
-        for rows in arrays.slices(batch["text"]):
-            shingles, begins, ends = _shingles(batch["text"][rows], matching)
-            for band in seeds.reshape(matching.n_bands, -1):
-                by_hash = (
-                    compact_windows(arrays.scramble(shingles ^ seed), begins, ends, matching.width)
-                    for seed in band
-                )
-                signature, *places = reduce(intersect, by_hash)
-                text_of = np.searchsorted(ends, places[0], "right")
-                within = [(place - begins[text_of]).astype(np.int32) for place in places]
-                columns = [signature.view(np.int64), batch["doc_id"][rows].take(text_of), *within]
-                yield pa.record_batch(columns, ["signature", "doc_id", "anchor", "first", "last"])
+    for docs in _in_slices(batches, "text"):
+        shingles = _Shingles(docs["text"], matching)
+        limits = (shingles.begins, shingles.ends, matching.width)
+        for band in seeds.reshape(matching.n_bands, -1):
+            by_hash = (compact_windows(arrays.scramble(shingles.hashes ^ s), *limits) for s in band)
+            yield shingles.rows(docs["doc_id"], reduce(intersect, by_hash))
+
+
+def _sign_whole_runs(
+    matching: Matching, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for docs in _in_slices(batches, "text"):
+        shingles = _Shingles(docs["text"], matching)
+        n_runs = np.maximum(shingles.ends - shingles.begins - matching.width + 1, 0)
+        starts = arrays.ranges(shingles.begins, n_runs)
+        starts = starts[shingles.coverage(docs["shared"], starts) >= matching.n_bands]
+        starts = starts[shingles.coverage(docs["explained"], starts) == 0]
+        signature = shingles.hashes[starts + matching.width - 1]
+        for step in range(0, matching.width, matching.shingle_words):
+            signature = arrays.scramble(signature) + shingles.hashes[starts + step]
+        yield shingles.rows(docs["doc_id"], Windows(signature, starts, starts, starts))
 
 
 def _verify(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in arrays.slices(batch["ours"]):
-            pairs = batch[rows]
-            ours, theirs = (_shingle_lists(pairs[side], matching) for side in ("ours", "theirs"))
-            found = [
-                (row, start, end + matching.shingle_words - 1, similarity)
-                for row, pair in enumerate(zip(ours, theirs))
-                for start, end, similarity in similar_stretches(
-                    *pair, matching.width, matching.similarity
-                )
-                if end - start >= matching.width
-            ]
-            if found:
-                verified, starts, ends, similarities = map(np.array, zip(*found))
-                pairs = pairs.take(verified)
-                yield pa.record_batch(
-                    {
-                        "key": pairs["key"],
-                        "start": starts + pairs["start"].to_numpy(),
-                        "end": ends + pairs["start"].to_numpy(),
-                        "source_id": pairs["source_id"],
-                        "source_start": starts + pairs["source_start"].to_numpy(),
-                        "similarity": similarities,
-                    }
-                )
-
-
-def _shingle_lists(texts: pa.Array, matching: Matching) -> list[np.ndarray]:
-    shingles, begins, ends = _shingles(texts, matching)
-    return [shingles[begin:end] for begin, end in zip(begins, ends)]
+    for pairs in _in_slices(batches, "ours"):
+        ours = _excerpt_shingles(pairs, "ours", "start", matching)
+        theirs = _excerpt_shingles(pairs, "theirs", "source_start", matching)
+        found = [
+            (row, start, end + matching.shingle_words - 1, least)
+            for row, pair in enumerate(zip(ours, theirs))
+            for start, end, least in similar_stretches(*pair, matching.width, matching.similarity)
+            if end - start >= matching.width
+        ]
+        if found:
+            rows, starts, ends, similarities = map(np.array, zip(*found))
+            verified = pairs.drop_columns(["ours", "theirs"]).take(rows)
+            yield pa.record_batch(
+                {
+                    "key": verified["key"],
+                    "start": starts + verified["start"].to_numpy(),
+                    "end": ends + verified["start"].to_numpy(),
+                    "source_id": verified["source_id"],
+                    "source_start": starts + verified["source_start"].to_numpy(),
+                    "similarity": similarities,
+                }
+            )
+
+
+def _excerpt_shingles(
+    pairs: pa.RecordBatch, excerpt: str, start: str, matching: Matching
+) -> list[np.ndarray]:
+    shingles = _Shingles(pairs[excerpt], matching)
+    begins = shingles.begins + pairs[start].to_numpy() % SEGMENT_WORDS
+    ends = begins + pairs["length"].to_numpy() - matching.shingle_words + 1
+    return [shingles.hashes[a:b] for a, b in zip(begins, np.minimum(ends, shingles.ends))]
 
 
 def _without(text: bytes | None, passages: list[dict]) -> tuple[str | None, int]:

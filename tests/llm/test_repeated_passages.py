@@ -23,7 +23,8 @@ MIDDLES |= dict.fromkeys(range(100, 400), PASSAGE)
 
 
 def around(doc_id: int, middle: str) -> str:
-    return f"{prose(doc_id, doc_id % 90 + 1)}\n{middle}{prose(f'end {doc_id}', 30)}"
+    """Between words from so large a vocabulary that none lengthens a repeat by chance."""
+    return f"{prose(doc_id, doc_id % 90 + 1, 10**9)}\n{middle}{prose(f'end {doc_id}', 30, 10**9)}"
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +75,11 @@ def test_later_copies_go_to_the_word_and_name_the_first(cleaned):
     for doc_id in (2, 5, *range(100, 400)):
         row, source, start = cleaned[doc_id], 4 if doc_id == 5 else 1, doc_id % 90 + 1
         assert row.text == around(doc_id, "")
-        assert row.passages == [(start, start + row.n_removed_words, source, source + 1, 1.0)]
+        assert (start, start + row.n_removed_words, source, source + 1, 1.0) in row.passages
+        for found in row.passages:
+            ours, theirs = (words_of(around(n, MIDDLES[n])) for n in (doc_id, found.source_id))
+            assert found.source_id < doc_id and found.similarity >= 0.8
+            assert len({*ours[found.start :][:50]} & {*theirs[found.source_start :][:50]}) >= 45
 
 
 def test_an_edited_copy_goes_as_well(cleaned):
@@ -82,6 +87,15 @@ def test_an_edited_copy_goes_as_well(cleaned):
     assert all(0.8 <= passage.similarity < 1 for passage in cleaned[3].passages)
 
 
+def test_earlier_fragments_of_a_passage_hide_none_of_its_repeats(spark):
+    words = SHORTEST.split()
+    rows = [(n, around(n, " ".join([*words[n % 2 : 49 + n % 2], ""]))) for n in range(40)]
+    rows += [(50, around(50, f"{SHORTEST} ")), (51, "la " * 60)]
+    repeats = [(60, around(60, f"{SHORTEST} ")), (61, "la " * 700)]
+    result = remove_repeated_passages(documents(spark, rows + repeats)).select("doc_id", "text")
+    assert_same_rows(result, [*rows, (60, around(60, "")), (61, "")])
+
+
 def test_odd_rows_stay_and_their_copies_go(spark):
     rows = [*odd_rows(), (1, "la " * 5000), (None, prose("twice", 70))]
     copies = [(2000, prose("long", 40_000)), (2001, "la " * 5000)]
@@ -103,7 +117,8 @@ def test_the_job_covers_all_exact_repeats_and_leaves_unshared_documents_alone(sp
     for doc_id in words:
         gone = {at for found in result[doc_id].passages for at in range(found.start, found.end)}
         long_runs, shingles = runs(doc_id, 50), runs(doc_id, 5)
-        assert {at for at, run in enumerate(long_runs) if run in earlier_runs} <= gone
+        repeated = [at for at, run in enumerate(long_runs) if run in earlier_runs]
+        assert {at + step for at in repeated for step in range(50)} <= gone
         assert not gone or sum(shingle in earlier_shingles for shingle in shingles) >= 41
         earlier_runs.update(long_runs)
         earlier_shingles.update(shingles)
