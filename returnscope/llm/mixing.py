@@ -15,18 +15,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from returnscope.llm.arrays import in_slices, owners, ranges, scramble, unpack, word_spans
 from returnscope.llm.documents import SPACE, WORD, document_key, whole_text
 from returnscope.llm.shuffles import stored
 from returnscope.operators.reshape import small_table
-from returnscope.operators.running_totals import running_totals
 
 Weights = Mapping[str | None, float]
 
 FEISTEL_ROUNDS = 6
+STRIPES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -89,8 +89,7 @@ def plan_mix(docs: DataFrame, weights: Weights, mixture: Mixture = Mixture()) ->
     layout = "source_no bigint, source_size bigint, target double, goal bigint"
     by_source = F.broadcast(small_table(spark, goals, layout))
 
-    shuffled = [F.xxhash64("key", F.lit(mixture.seed)), F.col("key.document.text_hash")]
-    streams = running_totals(sized.where("size > 0"), ["source_no"], shuffled, {"before": words})
+    streams = _streams(sized.where("size > 0").withColumn("words", words), mixture.seed)
     quotas = np.array([-(-goal["goal"] // mixture.block_words) for goal in goals], np.int64)
     start = F.col("slot") * mixture.block_words + F.col("start") % mixture.block_words
     placements = (
@@ -192,6 +191,27 @@ def _sizes(texts: pa.Array) -> pa.Array:
     return pa.array(np.diff(word_spans(*unpack(texts))[2]))
 
 
+def _streams(sized: DataFrame, seed: int) -> DataFrame:
+    """Add the ``words`` that come ``before`` each document in its source's random order.
+
+    That order is a hash, so its leading bits cut any source into even stripes. Sums run within the
+    stripes and then over their totals, and no task sees a whole source.
+    """
+    partitions = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draw = F.xxhash64("key", F.lit(seed))
+    stripe = F.shiftright(draw, 64 - (STRIPES_PER_PARTITION * partitions).bit_length())
+    striped, groups = sized.withColumn("stripe", stripe), ["source_no", "stripe"]
+
+    def earlier(keys: list[str], *order: Column | str) -> Column:
+        window = Window.partitionBy(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("words").over(window))
+
+    totals = striped.groupBy(groups).agg(F.sum("words").alias("words"))
+    carried = totals.select(*groups, earlier(["source_no"], "stripe").alias("before"))
+    within = earlier(groups, draw, "key")
+    return striped.join(carried, groups).withColumn("before", F.col("before") + within)
+
+
 def _copies(streams: DataFrame, mixture: Mixture) -> DataFrame:
     """Every taken copy, with its ``start`` in its source's stream and the ``block`` of that."""
     epoch = F.explode(F.sequence(F.lit(0), F.lit(mixture.max_repeats - 1)))
@@ -214,7 +234,8 @@ def _draws(spark: SparkSession, quotas: np.ndarray, mixture: Mixture) -> DataFra
     n_shards = -(-int(quotas.sum()) // mixture.shard_blocks)
     draw = partial(_draw_shards, quotas, n_shards, mixture.seed)
     layout = "shard long, slot long, source_no long, block long"
-    return spark.range(n_shards).mapInArrow(draw, layout)
+    # Spark takes the few shard numbers for this table's size, and would broadcast it.
+    return spark.range(n_shards).mapInArrow(draw, layout).hint("merge")
 
 
 def _draw_shards(
