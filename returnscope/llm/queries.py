@@ -75,9 +75,8 @@ def sentence_piece_round_trip(
     spark: SparkSession, data_dir: str, *, model: str = PIECE_BPE
 ) -> DataFrame:
     """Encode and decode every document with a SentencePiece model, and digest both results."""
-    path = tokenizer_file(model)
-    encoded = sentence_pieces.encode(read_documents(spark, data_dir), path)
-    return sentence_pieces.decode(encoded, path).select("doc_id", *round_trip_digests())
+    decoded = sentence_pieces.round_trip(read_documents(spark, data_dir), tokenizer_file(model))
+    return decoded.select("doc_id", *round_trip_digests())
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
