@@ -205,7 +205,13 @@ def _sign_whole_runs(
         signature = shingles.hashes[starts + matching.width - 1]
         for step in range(0, matching.width, matching.shingle_words):
             signature = arrays.scramble(signature) + shingles.hashes[starts + step]
-        yield shingles.rows(docs["doc_id"], Windows(signature, starts, starts, starts))
+        runs = shingles.rows(docs["doc_id"], Windows(signature, starts, starts, starts))
+
+        # Of equal runs that start within one run's length, the outer two cover all their words.
+        stretch = runs["first"].to_numpy() // matching.min_words
+        alike = runs.select(["doc_id", "signature"]).to_pandas().assign(stretch=stretch)
+        is_inner = alike.duplicated() & alike.duplicated(keep="last")
+        yield runs.filter(~is_inner.to_numpy())
 
 
 def _verify(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
