@@ -1,10 +1,9 @@
 """Score texts with an n-gram model that is counted on the corpus itself, without any pruning.
 
 The model grows with the corpus, so no process ever holds it. Documents are packed into blocks of
-tokens. Each block sends its distinct n-grams, with its own counts, to hash shards and gets the
-corpus totals back (after Brants et al., 2007). From these it builds the part of the backoff
-automaton that its texts can reach, and walks it once. A block names an n-gram once, however
-frequent, so no word is a hot key. N-grams are told apart by 63-bit hashes.
+tokens, and each block asks ``corpus_counts`` for the totals of its distinct n-grams. From these it
+builds the part of the backoff automaton that its texts can reach, and walks it once. N-grams are
+told apart by 63-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -12,7 +11,6 @@ from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -20,13 +18,16 @@ from pyspark.sql import functions as F
 
 from returnscope.llm import arrays
 from returnscope.llm.automaton import BackoffAutomaton, Grams, Smoothing
+from returnscope.llm.corpus_counts import REQUESTS, Sharding, answer_requests, requests_of
 from returnscope.llm.documents import whole_text
 from returnscope.llm.shuffles import stored, stored_briefly
 from returnscope.operators.reshape import union_all
 
-# These bound a task's memory: the text of a block, and the n-grams that a shard is asked about.
+# These bound a task's memory: the text of a block, the n-grams that a shard is asked about, and the
+# blocks that ask it.
 BLOCK_BYTES = 6 * 2**20
 SHARD_GRAMS = 2**19
+REGION_BLOCKS = 2**14
 
 _END = 0
 _BLOCKS = "doc_ids array<long>, learns array<boolean>, words binary, tokens binary"
@@ -42,6 +43,7 @@ def score_documents(
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
     shard_grams: int = SHARD_GRAMS,
+    region_blocks: int = REGION_BLOCKS,
 ) -> DataFrame:
     """Learn from the rows where ``is_training`` holds, and score every row.
 
@@ -62,9 +64,12 @@ def score_documents(
     with ExitStack() as scratch:
         numbered = packed.withColumn("block", F.monotonically_increasing_id())
         blocks = scratch.enter_context(stored_briefly(numbered))
-        n_all, n_train = blocks.agg(F.zeroifnull(F.sum("n_all")), F.sum("n_train")).first()
+        sizes = blocks.agg(F.count("*"), F.zeroifnull(F.sum("n_all")), F.sum("n_train"))
+        n_blocks, n_all, n_train = sizes.first()
+        n_regions = n_blocks // region_blocks + 1
+        sharding = Sharding(n_regions, n_all // (n_regions * shard_grams) + 1)
         totals = [
-            scratch.enter_context(stored_briefly(_totals(blocks, length, n_all // shard_grams + 1)))
+            scratch.enter_context(stored_briefly(_totals(blocks, length, sharding)))
             for length in range(1, smoothing.order + 1)
         ]
         n_distinct = totals[0].agg(F.sum("n_distinct")).first()[0]
@@ -72,7 +77,7 @@ def score_documents(
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
             return _score(Block(block.to_pylist()[0]), answers, smoothing, n_train, n_distinct)
 
-        together = blocks.groupBy("block").cogroup(union_all(totals).groupBy("block"))
+        together = blocks.groupBy("block").cogroup(union_all(totals).groupBy("sender"))
         return stored(together.applyInArrow(score, _SCORES))
 
 
@@ -114,13 +119,10 @@ def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             )
 
 
-def _totals(blocks: DataFrame, length: int, n_shards: int) -> DataFrame:
+def _totals(blocks: DataFrame, length: int, sharding: Sharding) -> DataFrame:
     """Per block and shard, the corpus counts of the block's n-grams, ordered by their hashes."""
-    ask = partial(_ask, length, n_shards)
-    requests = blocks.mapInArrow(ask, "block long, shard long, keys binary, counts binary")
-    layout = "block long, shard long, totals binary, n_distinct long"
-    answers = requests.groupBy("shard").applyInArrow(_add_up, layout)
-    return answers.withColumn("length", F.lit(length))
+    requests = blocks.mapInArrow(partial(_ask, length, sharding.n_shards), REQUESTS)
+    return answer_requests(requests, sharding).withColumn("length", F.lit(length))
 
 
 def _ask(length: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,28 +135,7 @@ def _ask(length: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Itera
             marked = np.sort(keys << 1 | learns)
             firsts = np.flatnonzero(arrays.changes(marked >> 1))
             keys, counts = marked[firsts] >> 1, np.add.reduceat(marked & 1, firsts)
-            shards = ((keys >> 31) * n_shards >> 32).astype(np.int64)
-            bounds = np.append(np.flatnonzero(arrays.changes(shards)), len(keys))
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(bounds) - 1, row["block"]),
-                    "shard": shards[bounds[:-1]],
-                    "keys": arrays.pack(keys, bounds),
-                    "counts": arrays.pack(counts.astype(np.int32), bounds),
-                }
-            )
-
-
-def _add_up(requests: pa.Table) -> pa.Table:
-    """Answer one shard's requests. Its first row also counts the n-grams that training has seen."""
-    keys, offsets = arrays.unpack(requests["keys"].combine_chunks(), np.int64)
-    counts, _ = arrays.unpack(requests["counts"].combine_chunks(), np.int32)
-    numbers, _ = pd.factorize(keys)
-    totals = np.bincount(numbers, counts).astype(np.int64)
-    n_distinct = np.zeros(len(requests), np.int64)
-    n_distinct[0] = np.count_nonzero(totals)
-    answers = {"totals": arrays.pack(totals[numbers], offsets), "n_distinct": n_distinct}
-    return pa.table({"block": requests["block"], "shard": requests["shard"], **answers})
+            yield requests_of(row["block"], keys, counts.astype(np.int32), n_shards)
 
 
 def _score(

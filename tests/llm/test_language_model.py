@@ -53,6 +53,14 @@ def test_odd_rows_in_many_blocks_and_shards(spark, order):
     assert_same_rows(scores, plain_scores(rows, lambda doc_id: bool((doc_id or 0) % 4), smoothing))
 
 
+def test_odd_rows_in_several_regions(spark):
+    rows = [*odd_rows(), *((n, prose(n, n * 7 % 300, vocabulary=12)) for n in range(60))]
+    sizes = {"block_bytes": 2000, "shard_grams": 2000, "region_blocks": 4}
+    scores = score_documents(documents(spark, rows), F.col("doc_id") % 4 != 0, **sizes)
+    expected = plain_scores(rows, lambda doc_id: bool((doc_id or 0) % 4), Smoothing())
+    assert_same_rows(scores, expected)
+
+
 def test_blocks_that_are_shorter_than_an_n_gram(spark):
     rows = [(1, None), (2, ""), (3, "a")]
     scores = score_documents(documents(spark, rows), F.col("doc_id") != 2)
