@@ -21,6 +21,9 @@ LEARNED = "identifier"
 # Patterns are made from this many code points on either side of a value.
 CONTEXT_CHARS = 48
 
+# Spark finds a place in a string by reading up to it, so texts are redacted in pages of this size.
+PAGE_CHARS = 1024
+
 
 class Rule(NamedTuple):
     """The leftmost matches of ``pattern`` that do not overlap, if they pass ``is_valid``."""
@@ -100,18 +103,28 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind, like ``[EMAIL]``; overlapping ones by one."""
-
-    def mask(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        added = F.concat(before, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        so_far = F.concat(done["text"], F.when(span["start"] >= done["end"], added).otherwise(""))
-        return F.struct(so_far.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+    """``text`` with each span replaced by its kind, like ``[EMAIL]``; overlapping ones by one.
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(
-        spans, nothing, mask, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1))
-    )
+    The cost is linear in the text, however many spans it has, and a null text stays null.
+    """
+    # Among sorted starts and sorted ends, text is uncovered just from one end to the next start.
+    ends = F.array_prepend(F.sort_array(spans["end"]), 0)
+
+    def from_pages(pages: Column) -> Column:
+        def up_to(end: Column, span: Column) -> Column:
+            start = F.coalesce(span["start"], F.size(pages) * PAGE_CHARS)
+            numbers = F.sequence(*((place / PAGE_CHARS).cast("int") for place in (end, start)))
+            around = F.array_join(F.transform(numbers, lambda number: F.get(pages, number)), "")
+            plain = F.substring(around, end % PAGE_CHARS + 1, start - end)
+            mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(start >= end, F.concat_ws("", plain, mark))
+
+        return F.array_join(F.zip_with(ends, spans, up_to), "")
+
+    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE_CHARS}}}+"), 0)
+    # As the only element of an array, the pages are worked out once and not for every span.
+    masked = F.transform(F.array(paged), from_pages)[0]
+    return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:

@@ -95,6 +95,15 @@ def test_overlapping_spans_are_redacted_once(spark):
     assert sorted(texts) == [(1, "é [EMAIL] or [IP]!"), *rows[1:]]
 
 
+def test_long_texts_are_redacted_across_pages(spark):
+    line = "é😀 mail a@b.org\nor call 10.0.0.1, "
+    rows = [(1, line * 20_000), (2, f"{' ' * 1021}a@b.c"), (3, f"a@b.c{' ' * 1014}a@b.c")]
+    found = find_personal_data(documents(spark, rows), Bootstrap(n_passes=0))
+    texts = dict(found.select("doc_id", redacted(F.col("text"), F.col("spans"))).collect())
+    for doc_id, text in rows:
+        assert texts[doc_id] == re.sub(r"a@b\.\w+", "[EMAIL]", text).replace("10.0.0.1", "[IP]")
+
+
 def test_texts_never_reach_python(spark, tiny):
     mentions = find_mentions(spark.read.parquet(f"{tiny}/documents.parquet"))
     assert not re.search("Python|Arrow|Pandas", mentions._jdf.queryExecution().toString())
