@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from returnscope.llm.shuffles import stored
 from returnscope.sources.tables import table_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -13,6 +14,9 @@ LABELS = "doc_id bigint, quality bigint"
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A repeated row is spelled out in batches of this many copies, which bounds the arrays.
+COPIES_PER_BATCH = 2**16
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``, read with its declared schema."""
@@ -56,9 +60,25 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
-def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One unchanged row of ``docs`` for every ``key`` in ``keys``."""
-    return keyed(docs).join(keys, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+def each_copy(rows: DataFrame) -> DataFrame:
+    """Every row ``n_rows`` times, with the number of its ``copy``, from 1."""
+    firsts = F.sequence(F.lit(1), "n_rows", F.lit(COPIES_PER_BATCH))
+    batch = F.sequence("copy", F.least(F.col("copy") + COPIES_PER_BATCH - 1, "n_rows"))
+    return rows.withColumn("copy", F.explode(firsts)).withColumn("copy", F.explode(batch))
+
+
+def keep_documents(docs: DataFrame, decisions: DataFrame, stays: str) -> DataFrame:
+    """One unchanged row of ``docs`` for every ``key`` that ``stays`` in any of its ``decisions``.
+
+    There must be a decision for every row. Only the keys that lose rows are joined to the texts,
+    from a stored table, so texts are not shuffled while Spark finds it small enough to broadcast.
+    """
+    by_key = decisions.groupBy("key").agg(F.max(stays).alias("stays"), F.count("*").alias("n_rows"))
+    losing = stored(by_key.where("NOT stays OR n_rows > 1").drop("n_rows"))
+    kept = keyed(docs).join(losing, "key", "left_anti")
+    if not (repeated := losing.where("stays")).isEmpty():
+        kept = kept.union(keyed(docs).join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def with_results(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.llm.arrays import in_slices, lists, unpack
-from returnscope.llm.documents import SPACE, document_key, keep_documents, whole_text
+from returnscope.llm.documents import SPACE, document_key, each_copy, keep_documents, whole_text
 from returnscope.llm.shuffles import join_totals, stored, stored_briefly
 from returnscope.operators.reshape import union_all
 
@@ -42,10 +42,7 @@ def find_exact_duplicates(docs: DataFrame, hashing: Hashing = Hashing()) -> Data
     """
     members = _verified_members(docs, hashing)
     sizes = members.groupBy("leader").agg(F.sum("n_rows").alias("group_size"))
-    rows = join_totals(members, sizes, "leader").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), "n_rows"))
-    )
-    return rows.select(
+    return each_copy(join_totals(members, sizes, "leader")).select(
         "key",
         "key.doc_id",
         F.col("leader.doc_id").alias("keep_id"),
@@ -56,7 +53,7 @@ def find_exact_duplicates(docs: DataFrame, hashing: Hashing = Hashing()) -> Data
 
 def drop_exact_duplicates(docs: DataFrame, hashing: Hashing = Hashing()) -> DataFrame:
     """The rows of ``docs`` that ``find_exact_duplicates`` keeps, unchanged."""
-    return keep_documents(docs, find_exact_duplicates(docs, hashing).where("kept"))
+    return keep_documents(docs, find_exact_duplicates(docs, hashing), "kept")
 
 
 def fingerprints(docs: DataFrame, hashing: Hashing = Hashing()) -> DataFrame:

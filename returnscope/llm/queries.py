@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from returnscope.llm import mixing, personal_data, quality, sentence_pieces, token_counts
 from returnscope.llm.documents import (
     document_key,
+    each_copy,
     is_held_out,
     read_documents,
     read_labels,
@@ -101,8 +102,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     uses = plan.placements.groupBy("key").agg(
         F.sum("n_words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
     )
-    rows = plan.documents.join(uses, "key", "left")
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
+    return each_copy(plan.documents.join(uses, "key", "left")).select(
         "key.document.doc_id",
         "size",
         "source_size",

@@ -78,7 +78,7 @@ def find_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
 
 def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """One unchanged row of every component, that with the smallest ``doc_id``."""
-    return keep_documents(docs, find_near_duplicates(docs, search).where("is_first"))
+    return keep_documents(docs, find_near_duplicates(docs, search), "is_first")
 
 
 def fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

@@ -62,6 +62,17 @@ def test_dropping_keeps_one_unchanged_row_per_text(spark):
     assert_same_rows(drop_exact_duplicates(docs), expected)
 
 
+def test_dropping_a_few_rows_shuffles_no_text(spark, tiny):
+    kept = drop_exact_duplicates(spark.read.parquet(f"{tiny}/documents.parquet"))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dropping_needs_no_broadcast(spark, as_if_large):
+    rows = [*odd_rows(), (5, "two\tWords"), (None, "no id")]
+    kept = drop_exact_duplicates(documents(spark, rows)).select("doc_id")
+    assert_same_rows(kept, [(doc_id,) for doc_id, *_, stays in plain_groups(rows) if stays])
+
+
 def test_the_job_equals_its_definition(spark, small):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{small}/documents.parquet").to_view("documents")
