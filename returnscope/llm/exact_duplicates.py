@@ -76,9 +76,10 @@ def fingerprints(docs: DataFrame, hashing: Hashing = Hashing()) -> DataFrame:
 def _verified_members(docs: DataFrame, hashing: Hashing) -> DataFrame:
     """Every ``key`` with its ``n_rows`` and its ``leader``, the first key with the same text."""
     pending = _with_leaders(stored(fingerprints(docs, hashing)))
-    contested = docs.select(document_key().alias("key"), "text").join(
-        pending.where("n_alike > 1"), "key", "left_semi"
-    )
+    # Stored alone, the candidates have a known size, and few of them need no shuffle of all texts.
+    candidates = stored(pending.where("n_alike > 1").select("key"))
+    texts = docs.select(document_key().alias("key"), "text")
+    contested = texts.join(candidates, "key", "left_semi")
     settled = []
     with stored_briefly(_chunks(contested.dropDuplicates(["key"]), hashing)) as chunks:
         while not (different := stored(_unlike_their_leader(pending, chunks))).isEmpty():
