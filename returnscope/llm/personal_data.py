@@ -3,7 +3,8 @@
 The rules' finds are seeds. The words around every seed and every identifier-like token are lexical
 patterns, which gives a graph of patterns and values. A pattern is as reliable as the distinct
 values it holds, and a value as the best pattern that holds it. A few passes spread this from the
-seeds, as in Snowball (Agichtein and Gravano, 2000). It takes only Spark's built-in functions.
+seeds, as in Snowball (Agichtein and Gravano, 2000). Patterns such as "of ...", which mostly hold
+ordinary words, announce nothing and are left out. It takes only Spark's built-in functions.
 """
 
 from collections.abc import Callable
@@ -24,6 +25,9 @@ CONTEXT_CHARS = 48
 # Spark finds a place in a string by reading up to it, so texts are redacted in pages of this size.
 PAGE_CHARS = 1024
 
+# A word with the punctuation and white space after it.
+_WORD = r"\p{L}++[^\p{L}0-9]*+"
+
 
 class Rule(NamedTuple):
     """The leftmost matches of ``pattern`` that do not overlap, if they pass ``is_valid``."""
@@ -77,12 +81,14 @@ class Bootstrap:
     """When a pattern is trusted, and for how many passes trust spreads from the seeds.
 
     The confidences of a pattern's values must add up to ``min_support`` and, with one unknown value
-    counted against it, average ``min_confidence``.
+    counted against it, average ``min_confidence``. Of all its uses in the text around any value, a
+    share of ``min_specificity`` must hold a value and not a word; by chance, about one in 16 does.
     """
 
     n_passes: int = 3
     min_support: float = 3.0
     min_confidence: float = 0.75
+    min_specificity: float = 0.25
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -128,7 +134,10 @@ def redacted(text: Column, spans: Column) -> Column:
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """Every seed and candidate: ``key``, ``rule``, ``start``, ``end``, ``value``, ``patterns``."""
+    """Every seed and candidate: ``key``, ``rule``, ``start``, ``end`` and its hashed ``value``.
+
+    ``patterns`` are those that hold it, and ``word_patterns`` those that hold the words around it.
+    """
     by_rule = Window.partitionBy("key", "rule").orderBy("number")
     end = F.sum(F.col("gap") + F.length("value")).over(by_rule).cast("int")
     is_valid = F.coalesce(
@@ -151,13 +160,22 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         F.min(seed_start).over(in_text.orderBy(F.desc("start"))) < F.col("end")
     )
     apart = valid.withColumn("overlaps", overlaps).where("is_seed OR overlaps IS NOT TRUE")
-    value, patterns = F.xxhash64(F.lower("value")).alias("value"), _patterns().alias("patterns")
-    return apart.select("key", "rule", "is_seed", "start", "end", value, patterns)
+    sides = {side: F.regexp_replace(F.lower(side), r"\s+", " ") for side in ("before", "after")}
+    return apart.withColumns(sides).select(
+        "key",
+        "rule",
+        "is_seed",
+        "start",
+        "end",
+        F.xxhash64(F.lower("value")).alias("value"),
+        _value_patterns().alias("patterns"),
+        _word_patterns().alias("word_patterns"),
+    )
 
 
 def learn_values(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The ``confidence`` of every ``value`` that is a seed or stands in a trusted pattern."""
-    edges = stored(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
+    edges = stored(_specific_edges(mentions, bootstrap.min_specificity))
     seeds = mentions.where("is_seed").select("value", F.lit(1.0).alias("confidence")).distinct()
     values = seeds
     for _ in range(bootstrap.n_passes):
@@ -176,6 +194,18 @@ def learn_values(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     return values
 
 
+def _specific_edges(mentions: DataFrame, min_specificity: float) -> DataFrame:
+    """Every distinct ``pattern`` and ``value``, without the patterns that mostly hold words."""
+    edges, beside = (
+        mentions.select(F.explode(name).alias("pattern"), "value").distinct()
+        for name in ("patterns", "word_patterns")
+    )
+    uses = edges.withColumn("holds", F.lit(1)).union(beside.withColumn("holds", F.lit(0)))
+    shares = uses.groupBy("pattern").agg(F.avg("holds").alias("specificity"))
+    specific = stored(shares.where(F.col("specificity") >= min_specificity).select("pattern"))
+    return edges.join(specific, "pattern", "left_semi")
+
+
 def _matches(docs: DataFrame) -> DataFrame:
     """Every match by its ``number`` within its rule, with what the gaps around it hold.
 
@@ -207,15 +237,33 @@ def _matches(docs: DataFrame) -> DataFrame:
     return found.select("key", F.inline(F.concat(*map(records, patterns))))
 
 
-def _patterns() -> Column:
-    """The word before a value, the two words before it, and the word on either side of it.
+def _value_patterns() -> Column:
+    """The patterns that hold a value, from the text ``before`` and ``after`` it."""
+    last, last_two = (F.regexp_substr("before", F.lit(f"(?:{_WORD}){{{n}}}$")) for n in (1, 2))
+    return _patterns(last, last_two, F.regexp_substr("after", F.lit(r"^[^\p{L}0-9]*+\p{L}++")))
+
+
+def _word_patterns() -> Column:
+    """The patterns that hold the ordinary words ``before`` and ``after`` a value."""
+
+    def within(words: Column) -> Column:
+        def holding(word: Column, place: Column) -> Column:
+            earlier, last, upcoming = (F.get(words, place + step) for step in (-2, -1, 1))
+            following = F.regexp_substr(F.concat(word, upcoming), F.lit(r"[^\p{L}0-9]++\p{L}++"))
+            return _patterns(last, F.concat(earlier, last), following)
+
+        return F.flatten(F.transform(words, holding))
+
+    sides = (F.regexp_extract_all(side, F.lit(_WORD), 0) for side in ("before", "after"))
+    return F.flatten(F.transform(F.array(*sides), within))
+
+
+def _patterns(last: Column, last_two: Column, following: Column) -> Column:
+    """Hashes of the word before a slot, the two words before it, and the word on either side of it.
 
     Punctuation next to these words is part of a pattern; case and the kind of white space are not.
     """
-    before, after = (F.regexp_replace(F.lower(side), r"\s+", " ") for side in ("before", "after"))
-    word = r"\p{L}++[^\p{L}0-9]*+"
-    last, last_two = (F.regexp_substr(before, F.lit(f"(?:{word}){{{n}}}$")) for n in (1, 2))
-    following = F.regexp_substr(after, F.lit(r"^[^\p{L}0-9]*+\p{L}++"))
     slot = F.lit("<value>")
     shapes = [(last, slot), (last_two, slot), (last, slot, following)]
-    return F.array_compact(F.array(*(F.concat(*parts) for parts in shapes)))
+    spelled = F.array_compact(F.array(*(F.concat(*parts) for parts in shapes)))
+    return F.transform(spelled, lambda pattern: F.xxhash64(pattern))

@@ -18,7 +18,7 @@ from returnscope.llm.personal_data import (
     redacted,
 )
 from returnscope.llm.queries import personal_data_spans
-from tests.llm.corpus import documents, odd_rows, stored_texts
+from tests.llm.corpus import documents, odd_rows, prose, stored_texts
 
 
 def digits(value: str) -> list[int]:
@@ -88,6 +88,23 @@ def test_trust_spreads_from_seeds_to_patterns_to_unseen_values(spark, n_passes,
     assert all(0.75 <= span.confidence < 1 for _, span in spans)
 
 
+@pytest.mark.parametrize(
+    "bootstrap, expected",
+    [(Bootstrap(), {"KD-48213"}), (Bootstrap(min_specificity=0), {"KD-48213", "1250000"})],
+)
+def test_a_common_word_before_seeds_is_no_cue(spark, bootstrap, expected):
+    # The addresses and identifiers are made up for this test.
+    anywhere = [*(f"user{n}@example.org" for n in range(200)), "1250000"]
+    announced = [f"Contact: {value}" for value in ("KD-48213", *(f"10.0.0.{n}" for n in range(9)))]
+    texts = [
+        f"{prose(n, 8, vocabulary=12)} {middle} {prose(middle, 8, vocabulary=12)}"
+        for n, middle in enumerate(anywhere + announced)
+    ]
+    found = find_personal_data(documents(spark, enumerate(texts)), bootstrap).collect()
+    spans = [(row.text, span) for row in found for span in row.spans if span.kind == LEARNED]
+    assert {text[span.start : span.end] for text, span in spans} == expected
+
+
 def test_overlapping_spans_are_redacted_once(spark):
     rows = [(1, "é 1.2.3.4@example.org or 10.0.0.1!"), (2, "nothing here"), (3, None)]
     found = find_personal_data(documents(spark, rows), Bootstrap(n_passes=0))
