@@ -3,8 +3,9 @@
 The rules' finds are seeds. The words around every seed and every identifier-like token are lexical
 patterns, which gives a graph of patterns and values. A pattern is as reliable as the distinct
 values it holds, and a value as the best pattern that holds it. A few passes spread this from the
-seeds, as in Snowball (Agichtein and Gravano, 2000). Patterns such as "of ...", which mostly hold
-ordinary words, announce nothing and are left out. It takes only Spark's built-in functions.
+seeds, as in Snowball (Agichtein and Gravano, 2000). Ordinary prose has numbers too, so a bare
+number is learned only from a specific pattern, not from one like "of ..." that mostly holds words.
+It takes only Spark's built-in functions.
 """
 
 from collections.abc import Callable
@@ -81,8 +82,8 @@ class Bootstrap:
     """When a pattern is trusted, and for how many passes trust spreads from the seeds.
 
     The confidences of a pattern's values must add up to ``min_support`` and, with one unknown value
-    counted against it, average ``min_confidence``. Of all its uses in the text around any value, a
-    share of ``min_specificity`` must hold a value and not a word; by chance, about one in 16 does.
+    counted against it, average ``min_confidence``. It is specific if, of its uses in the text
+    around all values, a share of ``min_specificity`` holds a value; by chance, one in 16 does.
     """
 
     n_passes: int = 3
@@ -168,6 +169,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         "start",
         "end",
         F.xxhash64(F.lower("value")).alias("value"),
+        (~F.col("value").rlike(r"[\p{L}@]")).alias("is_number"),
         _value_patterns().alias("patterns"),
         _word_patterns().alias("word_patterns"),
     )
@@ -175,7 +177,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
 def learn_values(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The ``confidence`` of every ``value`` that is a seed or stands in a trusted pattern."""
-    edges = stored(_specific_edges(mentions, bootstrap.min_specificity))
+    edges = stored(_edges(mentions, bootstrap.min_specificity))
     seeds = mentions.where("is_seed").select("value", F.lit(1.0).alias("confidence")).distinct()
     values = seeds
     for _ in range(bootstrap.n_passes):
@@ -188,22 +190,23 @@ def learn_values(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
             .where(F.col("support") >= bootstrap.min_support)
             .where(F.col("confidence") >= bootstrap.min_confidence)
         )
-        held = join_totals(edges, trusted, "pattern").select("value", "confidence")
+        held = join_totals(edges.where("teaches"), trusted, "pattern").select("value", "confidence")
         best = F.max("confidence").alias("confidence")
         values = stored(values.union(held).groupBy("value").agg(best))
     return values
 
 
-def _specific_edges(mentions: DataFrame, min_specificity: float) -> DataFrame:
-    """Every distinct ``pattern`` and ``value``, without the patterns that mostly hold words."""
+def _edges(mentions: DataFrame, min_specificity: float) -> DataFrame:
+    """Every distinct ``pattern`` and ``value``, and whether the one ``teaches`` the other."""
     edges, beside = (
-        mentions.select(F.explode(name).alias("pattern"), "value").distinct()
+        mentions.select(F.explode(name).alias("pattern"), "value", "is_number").distinct()
         for name in ("patterns", "word_patterns")
     )
     uses = edges.withColumn("holds", F.lit(1)).union(beside.withColumn("holds", F.lit(0)))
     shares = uses.groupBy("pattern").agg(F.avg("holds").alias("specificity"))
-    specific = stored(shares.where(F.col("specificity") >= min_specificity).select("pattern"))
-    return edges.join(specific, "pattern", "left_semi")
+    specific = stored(shares.where(F.col("specificity") >= min_specificity))
+    teaches = (F.col("specificity").isNotNull() | ~F.col("is_number")).alias("teaches")
+    return edges.join(specific, "pattern", "left").select("pattern", "value", teaches)
 
 
 def _matches(docs: DataFrame) -> DataFrame:

@@ -89,20 +89,20 @@ def test_trust_spreads_from_seeds_to_patterns_to_unseen_values(spark, n_passes,
 
 
 @pytest.mark.parametrize(
-    "bootstrap, expected",
-    [(Bootstrap(), {"KD-48213"}), (Bootstrap(min_specificity=0), {"KD-48213", "1250000"})],
+    "bootstrap, numbers",
+    [(Bootstrap(), {"4821377"}), (Bootstrap(min_specificity=0), {"4821377", "1250000"})],
 )
-def test_a_common_word_before_seeds_is_no_cue(spark, bootstrap, expected):
+def test_a_bare_number_needs_a_specific_cue(spark, bootstrap, numbers):
     # The addresses and identifiers are made up for this test.
-    anywhere = [*(f"user{n}@example.org" for n in range(200)), "1250000"]
-    announced = [f"Contact: {value}" for value in ("KD-48213", *(f"10.0.0.{n}" for n in range(9)))]
+    anywhere = [*(f"user{n}@example.org" for n in range(200)), "1250000", "KD-48213"]
+    announced = [f"Contact: {value}" for value in ("4821377", *(f"10.0.0.{n}" for n in range(9)))]
     texts = [
         f"{prose(n, 8, vocabulary=12)} {middle} {prose(middle, 8, vocabulary=12)}"
         for n, middle in enumerate(anywhere + announced)
     ]
     found = find_personal_data(documents(spark, enumerate(texts)), bootstrap).collect()
     spans = [(row.text, span) for row in found for span in row.spans if span.kind == LEARNED]
-    assert {text[span.start : span.end] for text, span in spans} == expected
+    assert {text[span.start : span.end] for text, span in spans} == {"KD-48213", *numbers}
 
 
 def test_overlapping_spans_are_redacted_once(spark):
