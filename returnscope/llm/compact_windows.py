@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from returnscope.llm.arrays import changes, offsets_of, ranges, scramble
+from returnscope.llm.arrays import SLICE_BYTES, changes, offsets_of, ranges, scramble
 
 
 class Windows(NamedTuple):
@@ -63,6 +63,39 @@ def intersect(left: Windows, right: Windows) -> Windows:
     return Windows(signature[opens], left.anchor[ours][opens], first[opens], last[closes])
 
 
+def telling_places(
+    n_holders: np.ndarray, is_open: np.ndarray, width: int, threshold: float
+) -> np.ndarray:
+    """Places of which a similar run must share one to add an open shingle to a passage.
+
+    ``n_holders`` says how common each shingle is, and is 0 where nothing earlier has it. A similar
+    run lacks ``slack`` shingles at most, so it has one of any ``slack + 1``; the rarest are taken.
+    """
+    n_shared = np.arange(width + 1)
+    slack = int((n_shared / (2 * width - n_shared) >= threshold).sum()) - 1
+
+    # A passage's shared shingles span a whole run, and two runs' slack is the most between them.
+    held = np.flatnonzero(n_holders)
+    bounds = np.flatnonzero(np.diff(held, prepend=-np.inf, append=np.inf) > 2 * slack + 1)
+    held = held[np.repeat(held[bounds[1:] - 1] - held[bounds[:-1]] + 1 >= width, np.diff(bounds))]
+    is_held = np.zeros(len(n_holders), bool)
+    is_held[held] = True
+
+    n_held, n_open = (sums[width:] - sums[:-width] for sums in map(offsets_of, (is_held, is_open)))
+    starts = np.flatnonzero((n_held >= width - slack) & (n_open > 0))
+    tells = np.zeros(len(n_holders), bool)
+    for some in np.array_split(starts, len(starts) * width // SLICE_BYTES + 1):
+        runs = some[:, None] + np.arange(width)
+        usable = is_open[runs]
+        # A few open shingles between settled ones join a passage without being shared themselves.
+        before, after = (np.logical_or.accumulate(~usable[:, ::way], 1) for way in (1, -1))
+        usable[(usable & before & after[:, ::-1]).any(1) & (n_open[some] <= slack)] = True
+        cost = np.where(usable, n_holders[runs] * is_held[runs], np.inf)
+        rarest = np.argsort(cost, 1, kind="stable")[:, : slack + 1]
+        tells[(some[:, None] + rarest)[np.take_along_axis(usable, rarest, 1)]] = True
+    return np.flatnonzero(tells & is_held)
+
+
 def similar_stretches(
     ours: np.ndarray, theirs: np.ndarray, width: int, threshold: float
 ) -> list[tuple[int, int, float]]:

@@ -8,6 +8,10 @@ candidates and not a trillion. Every candidate is then verified on the words the
 
 That first document may hold only a part of a passage that later ones share in full. So the runs
 that are shared in every band and still unexplained go through once more, signed by all their words.
+
+What is unexplained even then is held against the other earlier holders of its signatures. Only
+those with one of a run's rarest shingles can match it, so a common line does not pair all its
+holders. They are tried in growing blocks, until the run is explained or none is left.
 """
 
 from collections.abc import Iterator
@@ -20,13 +24,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.llm import arrays
-from returnscope.llm.compact_windows import Windows, compact_windows, intersect, similar_stretches
+from returnscope.llm.compact_windows import (
+    Windows,
+    compact_windows,
+    intersect,
+    similar_stretches,
+    telling_places,
+)
 from returnscope.llm.documents import SPACE, WORD, document_key, whole_text, with_results
 from returnscope.llm.shuffles import stored, stored_briefly
 
 # Texts are stored in segments of this many words, so that Spark can cut out a candidate's part.
 SEGMENT_WORDS = 32
 
+# A shingle is first looked up in about this many of its holders, then in ever more, up to all.
+FIRST_BLOCK, BLOCK_GROWTH = 8, 32
+
 _WINDOWS = "signature long, doc_id long, anchor int, first int, last int"
 _PASSAGES = "start long, end long, source_id long, source_start long, similarity double"
 
@@ -79,7 +92,12 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
             "doc_id", F.array_join("segments", "").alias("text"), "shared", "explained"
         )
         equal = _shared(rest.mapInArrow(partial(_sign_whole_runs, matching), _WINDOWS))
-        return near if equal.isEmpty() else near.union(_verified(equal, texts, matching))
+        found = near if equal.isEmpty() else near.union(_verified(equal, texts, matching))
+
+        contested = _contested(shared, texts, found, matching)
+        regions = stored(contested.groupBy("doc_id").agg(F.collect_list(starts).alias("shared")))
+        with stored_briefly(texts.drop("shared").join(regions, "doc_id")) as holders:
+            return _with_other_holders(found, holders, matching)
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -108,19 +126,103 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
 def _shared(signed: DataFrame) -> DataFrame:
     """The windows whose signature several documents have, with the first one as ``source_id``.
 
-    ``shift`` leads from a place in the document to the matching place in its source.
+    ``shift`` leads from a place in the document to the matching place in its source. The
+    ``signature`` is null where a window and its source are its only holders.
     """
     with stored_briefly(signed) as windows:
         earliest = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("anchor").alias("at")))
+        # A window that goes on beyond its anchor holds its signature in several places.
+        has_others = (F.count("*") > 2) | F.max(F.col("last") > F.col("anchor"))
         sources = stored(
             windows.groupBy("signature")
-            .agg(earliest.alias("source"), F.max("doc_id").alias("latest"))
+            .agg(
+                earliest.alias("source"),
+                F.max("doc_id").alias("latest"),
+                has_others.alias("has_others"),
+            )
             .where("source.source_id < latest")
-            .select("signature", "source.*")
+            .select("signature", "source.*", "has_others")
         )
+        signature = F.when(F.col("has_others"), F.col("signature")).alias("signature")
         shift = (F.col("at") - F.col("anchor")).alias("shift")
         matched = windows.join(sources, "signature")
-        return stored(matched.select("doc_id", "first", "last", "source_id", shift))
+        return stored(matched.select("doc_id", "first", "last", "source_id", shift, signature))
+
+
+def _follows_source() -> Column:
+    return F.col("doc_id") > F.col("source_id")
+
+
+def _contested(
+    shared: DataFrame, texts: DataFrame, found: DataFrame, matching: Matching
+) -> DataFrame:
+    """All windows of the signatures that have an unexplained window and untried holders."""
+    crowded = shared.where("signature IS NOT NULL")
+    later = crowded.where(_follows_source()).join(texts.select("doc_id", "key"), "doc_id")
+    passages = found.select(F.col("key").alias("found_in"), "start", "end")
+    inside = (F.col("start") <= F.col("first")) & (
+        F.col("last") + matching.min_words <= F.col("end")
+    )
+    unexplained = later.join(passages, (F.col("key") == F.col("found_in")) & inside, "left_anti")
+    return crowded.join(stored(unexplained.select("signature").distinct()), "signature", "semi")
+
+
+def _with_other_holders(found: DataFrame, holders: DataFrame, matching: Matching) -> DataFrame:
+    """``found`` and what its unexplained runs repeat of the ``shared`` runs of the ``holders``."""
+    text = F.array_join("segments", "").alias("text")
+    shingles = holders.select("doc_id", text, "shared").mapInArrow(
+        partial(_sign_shingles, matching), "signature long, doc_id long, anchor int"
+    )
+    places = _recurring(shingles)
+    seen = F.collect_list(F.struct("anchor", "n_holders")).alias("seen")
+    repeating = places.where(_follows_source()).groupBy("doc_id").agg(seen)
+    waiting = askers = stored(holders.drop("shared").join(repeating, "doc_id"))
+    # Neighbouring shingles draw the same lot, so that their matches merge into one candidate.
+    lot = F.pmod(F.xxhash64("doc_id", F.floor(F.col("anchor") / matching.width)), F.lit(2**32))
+    sources = places.select(
+        "signature",
+        F.col("doc_id").alias("source_id"),
+        F.col("anchor").alias("at"),
+        (lot / 2**32 * F.col("n_holders")).alias("turn"),
+    )
+    block, exhausted = FIRST_BLOCK, places.select("signature", "doc_id", "anchor").limit(0)
+    further, spans = found.limit(0), F.collect_set(F.struct("start", "end")).alias("gone")
+    while True:
+        gone = found.union(further).groupBy("key").agg(spans)
+        rest = waiting.join(gone, "key", "left").select("doc_id", text, "seen", "gone")
+        probes = rest.mapInArrow(partial(_sign_rarest, matching), f"{_WINDOWS}, n_holders long")
+        probes = stored(probes.join(exhausted, exhausted.columns, "left_anti"))
+        if probes.isEmpty():
+            return found.union(_news(further, found))
+        matched = probes.join(sources.where(F.col("turn") < block), "signature")
+        matched = matched.withColumn("shift", F.col("at") - F.col("anchor"))
+        further = further.union(_verified(matched, holders, matching))
+        tried = probes.where(F.col("n_holders") <= block).select(*exhausted.columns)
+        block, exhausted = block * BLOCK_GROWTH, exhausted.union(tried)
+        waiting = askers.join(probes.select("doc_id").distinct(), "doc_id", "semi")
+
+
+def _news(passages: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``passages`` that lie within none already ``found``, each with its earliest source."""
+    source = F.min(F.struct("source_id", "source_start", "similarity")).alias("source")
+    distinct = passages.groupBy("key", "start", "end").agg(source)
+    known = found.select("key", "start", "end").toDF("found_in", "low", "high")
+    inside = F.expr("key = found_in AND low <= start AND `end` <= high")
+    return stored(distinct.join(known, inside, "anti").select("key", "start", "end", "source.*"))
+
+
+def _recurring(shingles: DataFrame) -> DataFrame:
+    """The places of shingles that recur, with ``n_holders`` and the first as their source."""
+    with stored_briefly(shingles) as places:
+        earliest = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("anchor").alias("at")))
+        totals = stored(
+            places.groupBy("signature")
+            .agg(earliest.alias("source"), F.count("*").alias("n_holders"))
+            .where("n_holders > 1")
+            .select("signature", "source.*", "n_holders")
+        )
+        matched = places.join(totals, "signature")
+        return stored(matched.withColumn("shift", F.col("at") - F.col("anchor")).drop("at"))
 
 
 def _verified(shared: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
@@ -128,7 +230,7 @@ def _verified(shared: DataFrame, texts: DataFrame, matching: Matching) -> DataFr
     # A margin lets the check follow a passage beyond the windows that happened to match.
     start = F.greatest(F.min("first") - matching.min_words, -F.col("shift"), F.lit(0))
     candidates = stored(
-        shared.where("doc_id > source_id")
+        shared.where(_follows_source())
         .groupBy("doc_id", "source_id", "shift")
         .agg(
             start.alias("start"),
@@ -157,7 +259,7 @@ class _Shingles:
     def __init__(self, texts: pa.Array, matching: Matching):
         words, offsets = arrays.lower_words(texts)
         self.hashes = arrays.run_hashes(arrays.hashes(words), matching.shingle_words)
-        self.begins = offsets[:-1]
+        self.n_words, self.begins = offsets[-1], offsets[:-1]
         self.ends = np.maximum(offsets[1:] - matching.shingle_words + 1, self.begins)
 
     def rows(self, doc_ids: pa.Array, windows: Windows) -> pa.RecordBatch:
@@ -177,6 +279,15 @@ class _Shingles:
         )
         return np.searchsorted(opened, places, "right") - np.searchsorted(closed, places, "right")
 
+    def marked(self, ranges: pa.Array, beyond: int = 0) -> np.ndarray:
+        """Whether each word lies in one of its text's ``ranges``, or up to ``beyond`` after one."""
+        begins = self.begins[ranges.value_parent_indices().to_numpy()]
+        opened, closed = (
+            np.bincount(begins + edge.to_numpy() + extra, minlength=self.n_words + 1)
+            for edge, extra in zip(ranges.flatten().flatten(), (0, beyond))
+        )
+        return np.cumsum(opened[: self.n_words] - closed[: self.n_words]) > 0
+
 
 def _in_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in arrays.slices(batch[text]))
@@ -214,6 +325,37 @@ def _sign_whole_runs(
         yield runs.filter(~is_inner.to_numpy())
 
 
+def _sign_shingles(
+    matching: Matching, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for docs in _in_slices(batches, "text"):
+        shingles = _Shingles(docs["text"], matching)
+        at = arrays.ranges(shingles.begins, shingles.ends - shingles.begins)
+        at = at[shingles.marked(docs["shared"], matching.width - 1)[at]]
+        rows = shingles.rows(docs["doc_id"], Windows(shingles.hashes[at], at, at, at))
+        yield rows.drop_columns(["first", "last"])
+
+
+def _sign_rarest(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in _in_slices(batches, "text"):
+        shingles = _Shingles(docs["text"], matching)
+        text_of = docs["seen"].value_parent_indices().to_numpy()
+        anchors, counts = (column.to_numpy() for column in docs["seen"].flatten().flatten())
+        places = shingles.begins[text_of] + anchors
+        # Texts with one id are given each other's places as well.
+        exists = places < shingles.ends[text_of]
+        n_holders = np.zeros(len(shingles.hashes), np.int64)
+        np.maximum.at(n_holders, places[exists], counts[exists])
+
+        n_kept = arrays.offsets_of(~shingles.marked(docs["gone"]))
+        is_open = n_kept[matching.shingle_words :] > n_kept[: -matching.shingle_words]
+        texts, limits = zip(shingles.begins, shingles.ends), (matching.width, matching.similarity)
+        by_text = [a + telling_places(n_holders[a:b], is_open[a:b], *limits) for a, b in texts]
+        at = np.concatenate(by_text)
+        rows = shingles.rows(docs["doc_id"], Windows(shingles.hashes[at], at, at, at))
+        yield rows.append_column("n_holders", pa.array(n_holders[at]))
+
+
 def _verify(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in _in_slices(batches, "ours"):
         ours = _excerpt_shingles(pairs, "ours", "start", matching)

@@ -96,6 +96,39 @@ def test_earlier_fragments_of_a_passage_hide_none_of_its_repeats(spark):
     assert_same_rows(result, [*rows, (60, around(60, "")), (61, "")])
 
 
+def with_word(text: str, place: int, word: str) -> str:
+    return " ".join([*text.split()[:place], word, *text.split()[place + 1 :]])
+
+
+def test_earlier_fragments_and_variants_hide_no_near_copy(spark):
+    # The passages and their edits are made up for this test.
+    rows = []
+    for family in range(12):
+        passage = prose(f"family {family}", 50 + family % 3 * 10)
+        words = passage.split()
+        middles = [" ".join(words[at : at + 49]) for at in range(len(words) - 48)]
+        middles += [with_word(with_word(passage, 21, f"a{n}"), 35, f"b{n}") for n in range(30)]
+        middles += [passage, with_word(passage, 23 + family, "changed")]
+        rows += [(n, around(n, f"{text} ")) for n, text in enumerate(middles, 100 * family)]
+    result = {row.doc_id: row for row in remove_repeated_passages(documents(spark, rows)).collect()}
+
+    earlier, n_near = {}, 0
+    for doc_id, text in rows:
+        words = words_of(text)
+        shingles = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        expected = set()
+        for at in range(len(words) - 49):
+            run = set(shingles[at : at + 46])
+            others = earlier.setdefault((shingles[at], shingles[at + 45]), [])
+            best = max((len(run & other) / len(run | other) for other in others), default=0)
+            expected.update(range(at, at + 50) if best >= 0.8 else ())
+            n_near += 0.8 <= best < 1
+            others.append(run)
+        gone = {at for found in result[doc_id].passages for at in range(found.start, found.end)}
+        assert gone == expected, doc_id
+    assert n_near >= 12
+
+
 def test_odd_rows_stay_and_their_copies_go(spark):
     rows = [*odd_rows(), (1, "la " * 5000), (None, prose("twice", 70))]
     copies = [(2000, prose("long", 40_000)), (2001, "la " * 5000)]
