@@ -1,4 +1,4 @@
-"""Find and remove passages that nearly repeat a passage of an earlier document.
+"""Find and remove passages that nearly repeat an earlier one, in their own document or another.
 
 Compact windows group all runs of a text by their min-hashes, and an interval join across several
 hashes gives the windows on which a whole band of them is constant. A single min-hash is just one
@@ -68,16 +68,17 @@ class Matching:
 def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per verified passage: the ``key`` of its document, its ``start`` and ``end``.
 
-    ``source_id`` and ``source_start`` place an occurrence under a smaller id, and ``similarity``
-    is that of the least similar run. Outside these passages, no two documents have an equal run of
-    ``min_words`` words. Places count words from 0, ends are exclusive, and the case of A to Z is
-    ignored. Repeats within one document are not reported. Null and shorter texts and rows without
-    an id take no part, and repeated rows count once.
+    ``source_id`` and ``source_start`` place an occurrence under a smaller id, or ``min_words`` or
+    more words earlier under the same id, and ``similarity`` is that of the least similar run.
+    Outside these passages, two runs of ``min_words`` words are equal only if they overlap. Places
+    count words from 0, ends are exclusive, and the case of A to Z is ignored. Null and shorter
+    texts and rows without an id take no part, and repeated rows count once.
     """
     named = docs.where(F.col("doc_id").isNotNull()).select(
         document_key().alias("key"), F.col("doc_id").cast("bigint"), whole_text().alias("text")
     )
-    shared = _shared(named.drop("key").mapInArrow(partial(_sign_bands, matching), _WINDOWS))
+    signed = named.drop("key").mapInArrow(partial(_sign_bands, matching), _WINDOWS)
+    shared = _shared(signed, matching)
     # A document's length bounds its lists of windows and of passages.
     starts = F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
     involved = shared.groupBy("doc_id").agg(F.collect_list(starts).alias("shared"))
@@ -91,7 +92,7 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
         rest = texts.join(explained, "key", "left").select(
             "doc_id", F.array_join("segments", "").alias("text"), "shared", "explained"
         )
-        equal = _shared(rest.mapInArrow(partial(_sign_whole_runs, matching), _WINDOWS))
+        equal = _shared(rest.mapInArrow(partial(_sign_whole_runs, matching), _WINDOWS), matching)
         found = near if equal.isEmpty() else near.union(_verified(equal, texts, matching))
 
         contested = _contested(shared, texts, found, matching)
@@ -123,8 +124,8 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     )
 
 
-def _shared(signed: DataFrame) -> DataFrame:
-    """The windows whose signature several documents have, with the first one as ``source_id``.
+def _shared(signed: DataFrame, matching: Matching) -> DataFrame:
+    """The windows whose signature separate runs have, with the first document as ``source_id``.
 
     ``shift`` leads from a place in the document to the matching place in its source. The
     ``signature`` is null where a window and its source are its only holders.
@@ -138,9 +139,10 @@ def _shared(signed: DataFrame) -> DataFrame:
             .agg(
                 earliest.alias("source"),
                 F.max("doc_id").alias("latest"),
+                (F.max("last") - F.min("first") >= matching.min_words).alias("lie_apart"),
                 has_others.alias("has_others"),
             )
-            .where("source.source_id < latest")
+            .where("source.source_id < latest OR lie_apart")
             .select("signature", "source.*", "has_others")
         )
         signature = F.when(F.col("has_others"), F.col("signature")).alias("signature")
@@ -149,8 +151,11 @@ def _shared(signed: DataFrame) -> DataFrame:
         return stored(matched.select("doc_id", "first", "last", "source_id", shift, signature))
 
 
-def _follows_source() -> Column:
-    return F.col("doc_id") > F.col("source_id")
+def _follows_source(matching: Matching) -> Column:
+    """Whether a run comes after the one that it is matched with, and does not overlap it."""
+    is_own = F.col("doc_id") == F.col("source_id")
+    is_clear = F.col("shift") <= -matching.min_words
+    return (F.col("doc_id") > F.col("source_id")) | (is_own & is_clear)
 
 
 def _contested(
@@ -158,7 +163,8 @@ def _contested(
 ) -> DataFrame:
     """All windows of the signatures that have an unexplained window and untried holders."""
     crowded = shared.where("signature IS NOT NULL")
-    later = crowded.where(_follows_source()).join(texts.select("doc_id", "key"), "doc_id")
+    is_later = F.expr(f"doc_id > source_id OR shift < 0 OR last - first >= {matching.min_words}")
+    later = crowded.where(is_later).join(texts.select("doc_id", "key"), "doc_id")
     passages = found.select(F.col("key").alias("found_in"), "start", "end")
     inside = (F.col("start") <= F.col("first")) & (
         F.col("last") + matching.min_words <= F.col("end")
@@ -175,7 +181,7 @@ def _with_other_holders(found: DataFrame, holders: DataFrame, matching: Matching
     )
     places = _recurring(shingles)
     seen = F.collect_list(F.struct("anchor", "n_holders")).alias("seen")
-    repeating = places.where(_follows_source()).groupBy("doc_id").agg(seen)
+    repeating = places.where(_follows_source(matching)).groupBy("doc_id").agg(seen)
     waiting = askers = stored(holders.drop("shared").join(repeating, "doc_id"))
     # Neighbouring shingles draw the same lot, so that their matches merge into one candidate.
     lot = F.pmod(F.xxhash64("doc_id", F.floor(F.col("anchor") / matching.width)), F.lit(2**32))
@@ -230,7 +236,7 @@ def _verified(shared: DataFrame, texts: DataFrame, matching: Matching) -> DataFr
     # A margin lets the check follow a passage beyond the windows that happened to match.
     start = F.greatest(F.min("first") - matching.min_words, -F.col("shift"), F.lit(0))
     candidates = stored(
-        shared.where(_follows_source())
+        shared.where(_follows_source(matching))
         .groupBy("doc_id", "source_id", "shift")
         .agg(
             start.alias("start"),
@@ -319,8 +325,10 @@ def _sign_whole_runs(
         runs = shingles.rows(docs["doc_id"], Windows(signature, starts, starts, starts))
 
         # Of equal runs that start within one run's length, the outer two cover all their words.
-        stretch = runs["first"].to_numpy() // matching.min_words
-        alike = runs.select(["doc_id", "signature"]).to_pandas().assign(stretch=stretch)
+        # Lengths count from the earliest, which sets the runs that overlap it apart from the rest.
+        alike = runs.select(["doc_id", "signature", "first"]).to_pandas()
+        earliest = alike.groupby(["doc_id", "signature"], sort=False)["first"].transform("min")
+        alike["first"] = (alike["first"] - earliest) // matching.min_words
         is_inner = alike.duplicated() & alike.duplicated(keep="last")
         yield runs.filter(~is_inner.to_numpy())
 

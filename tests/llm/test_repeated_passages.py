@@ -129,13 +129,29 @@ def test_earlier_fragments_and_variants_hide_no_near_copy(spark):
     assert n_near >= 12
 
 
+def test_a_text_keeps_only_the_first_copy_of_its_own_passage(spark):
+    # The passages and the edit are made up for this test.
+    other, one, two = prose("other", 60), prose("one", 20), prose("two", 20)
+    cases = [
+        (f"{PASSAGE} {one} {PASSAGE} {two} {PASSAGE}", f"{PASSAGE} {one} {two} "),
+        (f"{SHORTEST} {SHORTEST}", f"{SHORTEST} "),
+        (f"{other} and {with_word(other, 30, 'changed')}", f"{other} and "),
+        (f"{LINE} or {LINE}", f"{LINE} or {LINE}"),
+        ("now sing " + "la " * 400, "now sing " + "la " * 50),
+        ("do " * 99, "do " * 99),
+    ]
+    result = remove_repeated_passages(documents(spark, enumerate(text for text, _ in cases)))
+    assert_same_rows(result.select("doc_id", "text"), enumerate(kept for _, kept in cases))
+
+
 def test_odd_rows_stay_and_their_copies_go(spark):
-    rows = [*odd_rows(), (1, "la " * 5000), (None, prose("twice", 70))]
+    rows = [*odd_rows(), (None, prose("twice", 70))]
+    chant, first_run = (1, "la " * 5000), (1, "la " * 50)
     copies = [(2000, prose("long", 40_000)), (2001, "la " * 5000)]
     copies += [(2002, prose("twice", 70))] * 2
-    docs = documents(spark, rows + copies, "passages", "n_removed_words", "key", "words")
+    docs = documents(spark, [*rows, chant, *copies], "passages", "n_removed_words", "key", "words")
     result = remove_repeated_passages(docs).select("doc_id", "text")
-    assert_same_rows(result, rows + [(doc_id, "") for doc_id, _ in copies])
+    assert_same_rows(result, [*rows, first_run, *((doc_id, "") for doc_id, _ in copies)])
 
 
 def test_the_job_covers_all_exact_repeats_and_leaves_unshared_documents_alone(spark, small):
@@ -151,8 +167,13 @@ def test_the_job_covers_all_exact_repeats_and_leaves_unshared_documents_alone(sp
         gone = {at for found in result[doc_id].passages for at in range(found.start, found.end)}
         long_runs, shingles = runs(doc_id, 50), runs(doc_id, 5)
         repeated = [at for at, run in enumerate(long_runs) if run in earlier_runs]
+        first_at = {}
+        repeated += [n for n, run in enumerate(long_runs) if n - first_at.setdefault(run, n) >= 50]
         assert {at + step for at in repeated for step in range(50)} <= gone
-        assert not gone or sum(shingle in earlier_shingles for shingle in shingles) >= 41
+        sources = set(result[doc_id].source_doc_ids)
+        assert sources <= {doc_id} or sum(shingle in earlier_shingles for shingle in shingles) >= 41
+        n_own = sum(n - first_at.setdefault(shingle, n) >= 45 for n, shingle in enumerate(shingles))
+        assert doc_id not in sources or n_own >= 41
         earlier_runs.update(long_runs)
         earlier_shingles.update(shingles)
         tally[result[doc_id].has_duplicate] += 1
