@@ -81,9 +81,12 @@ RULES = {
 class Bootstrap:
     """When a pattern is trusted, and for how many passes trust spreads from the seeds.
 
-    The confidences of a pattern's values must add up to ``min_support`` and, with one unknown value
-    counted against it, average ``min_confidence``. It is specific if, of its uses in the text
-    around all values, a share of ``min_specificity`` holds a value; by chance, one in 16 does.
+    The confidences of a pattern's values must add up to ``min_support``, and to a share of
+    ``min_confidence`` of all evidence. Against it count its uses with ordinary words, and
+    ``min_support`` more for doubt; unknown values are unlabelled, however many there are. A pattern
+    whose values are nearly all known has only the unknown ones and one more against it, if those
+    are fewer. It is specific if, of its uses in the text around all values, a share of
+    ``min_specificity`` holds a value; by chance, one in 16 does.
     """
 
     n_passes: int = 3
@@ -177,16 +180,17 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
 def learn_values(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The ``confidence`` of every ``value`` that is a seed or stands in a trusted pattern."""
-    edges = stored(_edges(mentions, bootstrap.min_specificity))
+    edges = stored(_edges(mentions, bootstrap))
     seeds = mentions.where("is_seed").select("value", F.lit(1.0).alias("confidence")).distinct()
     values = seeds
     for _ in range(bootstrap.n_passes):
         # Decimals add up alike in any order, so a pattern on the threshold always falls one way.
         support = F.sum(F.col("confidence").cast("decimal(7,6)")).cast("double")
+        evidence = F.least(support + F.max("n_words") + bootstrap.min_support, F.count("*") + 1)
         trusted = (
             join_totals(edges, values, "value", "left")
             .groupBy("pattern")
-            .agg(support.alias("support"), (support / (F.count("*") + 1)).alias("confidence"))
+            .agg(support.alias("support"), (support / evidence).alias("confidence"))
             .where(F.col("support") >= bootstrap.min_support)
             .where(F.col("confidence") >= bootstrap.min_confidence)
         )
@@ -196,17 +200,23 @@ def learn_values(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     return values
 
 
-def _edges(mentions: DataFrame, min_specificity: float) -> DataFrame:
-    """Every distinct ``pattern`` and ``value``, and whether the one ``teaches`` the other."""
+def _edges(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Every distinct ``pattern`` and ``value``, and whether the one ``teaches`` the other.
+
+    ``n_words`` counts the pattern's uses with ordinary words; null stands for too many to trust.
+    """
     edges, beside = (
         mentions.select(F.explode(name).alias("pattern"), "value", "is_number").distinct()
         for name in ("patterns", "word_patterns")
     )
     uses = edges.withColumn("holds", F.lit(1)).union(beside.withColumn("holds", F.lit(0)))
-    shares = uses.groupBy("pattern").agg(F.avg("holds").alias("specificity"))
-    specific = stored(shares.where(F.col("specificity") >= min_specificity))
-    teaches = (F.col("specificity").isNotNull() | ~F.col("is_number")).alias("teaches")
-    return edges.join(specific, "pattern", "left").select("pattern", "value", teaches)
+    n_words = F.count_if(F.col("holds") == 0).alias("n_words")
+    shares = uses.groupBy("pattern").agg(F.avg("holds").alias("specificity"), n_words)
+    lowest = min(bootstrap.min_specificity, bootstrap.min_confidence)
+    specific = stored(shares.where(F.col("specificity") >= lowest))
+    is_specific = (F.col("specificity") >= bootstrap.min_specificity).eqNullSafe(True)
+    teaches = (is_specific | ~F.col("is_number")).alias("teaches")
+    return edges.join(specific, "pattern", "left").select("pattern", "value", teaches, "n_words")
 
 
 def _matches(docs: DataFrame) -> DataFrame:

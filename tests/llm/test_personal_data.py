@@ -105,6 +105,18 @@ def test_a_bare_number_needs_a_specific_cue(spark, bootstrap, numbers):
     assert {text[span.start : span.end] for text, span in spans} == {"KD-48213", *numbers}
 
 
+def test_unseen_values_do_not_count_against_a_cue_but_ordinary_words_do(spark):
+    # The addresses and identifiers are made up for this test.
+    accounts = {f"AC-{48200 + n}" for n in range(20)}
+    texts = [f"Contact: {value}" for value in (*accounts, *(f"u{n}@a.example" for n in range(20)))]
+    others = [*(f"10.0.0.{n}" for n in range(20)), *(f"ZX-{90400 + n}" for n in range(20))]
+    texts += [f"Some of the rest of the {value}" for value in others]
+    found = find_personal_data(documents(spark, enumerate(texts))).collect()
+    spans = [(row.text, span) for row in found for span in row.spans if span.kind == LEARNED]
+    assert {text[span.start : span.end] for text, span in spans} == accounts
+    assert all(0.75 <= span.confidence < 1 for _, span in spans)
+
+
 def test_overlapping_spans_are_redacted_once(spark):
     rows = [(1, "é 1.2.3.4@example.org or 10.0.0.1!"), (2, "nothing here"), (3, None)]
     found = find_personal_data(documents(spark, rows), Bootstrap(n_passes=0))
