@@ -7,6 +7,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.util import JavaMLReader
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -172,6 +173,15 @@ def test_a_forest_scores_in_a_session_that_has_observed_metrics(examples):
     assert len(fit(LEARNERS[0], examples).score(examples).collect()) == 400
 
 
+@pytest.mark.parametrize("learner", LEARNERS, ids=["forest", "boosted"])
+def test_split_gains_need_no_trees_on_the_driver(examples, warehouse, learner):
+    with mock.patch.object(JavaMLReader, "load", side_effect=AssertionError):
+        model = save_model(warehouse, "model", fit(learner, examples), FEATURES).model
+        shares = model.trees.gain_shares()
+    expected = model.ensemble.featureImportances
+    assert shares == pytest.approx(dict(zip(expected.indices, expected.values)), abs=1e-12)
+
+
 @pytest.mark.slow
 def test_full_ensembles_rank_about_as_well_as_the_logistic_model(spark, data_root):
     def roc_auc(job):
