@@ -7,6 +7,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.util import JavaMLReader
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -182,6 +183,20 @@ def test_split_gains_need_no_trees_on_the_driver(examples, warehouse, learner):
     assert shares == pytest.approx(dict(zip(expected.indices, expected.values)), abs=1e-12)
 
 
+def assert_scores_as_in_spark_ml(model, ensemble, rows):
+    scored = model.score(rows).withColumnRenamed("probability", "ours")
+    both = ensemble.transform(model.encoder.with_vectors(scored)).collect()
+    np.testing.assert_allclose([r.ours for r in both], [r.probability[1] for r in both], atol=1e-12)
+
+
+@pytest.mark.parametrize("learner", [Forest(n_trees=4), LEARNERS[1]], ids=["forest", "boosted"])
+def test_orders_are_scored_in_batches_to_the_same_probabilities(examples, learner):
+    model = fit(learner, examples)
+    odd = examples.withColumns({"colour": F.lit("unseen"), "price": F.lit(math.nan)})
+    assert_scores_as_in_spark_ml(model, model.ensemble, examples.union(odd))
+    assert "ArrowEvalPython" in model.score(odd)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.slow
 def test_full_ensembles_rank_about_as_well_as_the_logistic_model(spark, data_root):
     def roc_auc(job):
