@@ -17,7 +17,7 @@ from returnscope.models import shapley
 from returnscope.models.encoding import FeatureSet, summarize
 from returnscope.models.recipes import ORDER_MODEL
 from returnscope.models.store import save_model
-from returnscope.models.trees import Boosting, Forest
+from returnscope.models.trees import PLAIN_FIT_ROWS_SETTING, Boosting, Forest
 from returnscope.models.validation import permutation_losses, shuffled_variants
 from returnscope.plans.modeling import explanations, training
 from tests import brute_force
@@ -197,6 +197,18 @@ def test_orders_are_scored_in_batches_to_the_same_probabilities(examples, learne
     assert "ArrowEvalPython" in model.score(odd)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_large_forest_grows_all_its_trees_a_few_at_a_time(examples, configure):
+    configure({PLAIN_FIT_ROWS_SETTING: "100"})
+    grow = RandomForestClassifier.fit
+    with mock.patch.object(RandomForestClassifier, "fit", autospec=True, side_effect=grow) as fits:
+        model = fit(Forest(n_trees=12, min_leaf_rows=5), examples)
+    parts = [call.args[0] for call in fits.call_args_list]
+    assert sorted(part.getNumTrees() for part in parts) == [2, 5, 5]
+    assert {(part.getMaxDepth(), part.getMinInstancesPerNode()) for part in parts} == {(30, 5)}
+    assert len({tree.toDebugString.partition("\n")[2] for tree in model.ensemble.trees}) == 12
+    assert_scores_as_in_spark_ml(model, model.ensemble, examples)
+
+
 @pytest.mark.slow
 def test_full_ensembles_rank_about_as_well_as_the_logistic_model(spark, data_root):
     def roc_auc(job):
