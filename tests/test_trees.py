@@ -7,7 +7,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.util import JavaMLReader
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -209,6 +209,26 @@ def test_a_large_forest_grows_all_its_trees_a_few_at_a_time(examples, configure)
     assert_scores_as_in_spark_ml(model, model.ensemble, examples)
 
 
+def test_boosting_on_codes_grows_the_trees_of_spark_ml(examples, configure):
+    learner = Boosting(n_trees=12, depth=2, learning_rate=0.3)
+    plain = fit(learner, examples)
+    configure({PLAIN_FIT_ROWS_SETTING: "100"})
+    with mock.patch.object(GBTClassifier, "fit", side_effect=AssertionError):
+        model = fit(learner, examples)
+    assert_scores_as_in_spark_ml(model, plain.ensemble, examples)
+    assert_scores_as_in_spark_ml(model, model.ensemble, examples)
+    assert model.trees.gain_shares() == pytest.approx(plain.trees.gain_shares())
+
+
+def test_boosting_on_codes_draws_the_same_rows_in_any_layout(examples, configure):
+    configure({PLAIN_FIT_ROWS_SETTING: "100"})
+    learner = replace(LEARNERS[1], row_share=0.5, feature_share=0.5)
+    one, other = (fit(learner, rows).trees for rows in (examples, examples.repartition(3)))
+    assert_same_rows(one.nodes(), other.nodes())
+    sizes = {row.nodeData.rawCount for row in one.records().where("nodeData.id = 0").collect()}
+    assert len(sizes) > 1 and all(160 < size < 240 for size in sizes)
+
+
 @pytest.mark.slow
 def test_full_ensembles_rank_about_as_well_as_the_logistic_model(spark, data_root):
     def roc_auc(job):
