@@ -229,6 +229,20 @@ def test_boosting_on_codes_draws_the_same_rows_in_any_layout(examples, configure
     assert len(sizes) > 1 and all(160 < size < 240 for size in sizes)
 
 
+@pytest.mark.parametrize("learner", [LEARNERS[0], replace(LEARNERS[1], depth=6)])
+def test_shallow_trees_look_up_the_same_shapley_values(examples, warehouse, monkeypatch, learner):
+    saved = save_model(warehouse, "model", fit(learner, examples), FEATURES)
+
+    def values() -> list[list[float]]:
+        rows = shapley.with_shapley_values(saved, examples, "order_id").collect()
+        return [[row.base_value, *row.shapley] for row in sorted(rows)]
+
+    with mock.patch.object(shapley, "staged", side_effect=AssertionError):
+        looked_up = values()
+    monkeypatch.setattr(shapley, "NODES_PER_GROUP", 20)
+    np.testing.assert_allclose(looked_up, values(), atol=1e-12)
+
+
 @pytest.mark.slow
 def test_full_ensembles_rank_about_as_well_as_the_logistic_model(spark, data_root):
     def roc_auc(job):
