@@ -13,7 +13,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from returnscope.evaluation.metrics import evaluate
-from returnscope.models import shapley
+from returnscope.models import attribution, shapley
 from returnscope.models.encoding import FeatureSet, summarize
 from returnscope.models.recipes import ORDER_MODEL
 from returnscope.models.store import save_model
@@ -243,6 +243,15 @@ def test_shallow_trees_look_up_the_same_shapley_values(examples, warehouse, monk
     np.testing.assert_allclose(looked_up, values(), atol=1e-12)
 
 
+def test_mean_effects_of_shallow_trees_are_summed_within_tasks(examples, warehouse):
+    saved = save_model(warehouse, "model", fit(LEARNERS[1], examples), FEATURES)
+    rows = shapley.with_shapley_values(saved, examples, "order_id")
+    values = [row.shapley for row in rows.collect()]
+    with mock.patch.object(attribution, "with_shapley_values", side_effect=AssertionError):
+        means = dict(attribution.Explanation(saved, examples, "order_id").mean_effects().collect())
+    assert means == pytest.approx(dict(enumerate(np.abs(values).mean(axis=0))), abs=1e-12)
+
+
 @pytest.mark.slow
 def test_full_ensembles_rank_about_as_well_as_the_logistic_model(spark, data_root):
     def roc_auc(job):
