@@ -11,6 +11,9 @@ import numpy as np
 
 from returnscope.llm.arrays import SLICE_BYTES, changes, offsets_of, ranges, scramble
 
+# A shingle that one run holds this often is a refrain, as in a word said over and over.
+REFRAIN_COUNT = 7
+
 
 class Windows(NamedTuple):
     """Runs that start from ``first`` to ``last`` share a ``signature`` and hold the ``anchor``."""
@@ -63,16 +66,41 @@ def intersect(left: Windows, right: Windows) -> Windows:
     return Windows(signature[opens], left.anchor[ours][opens], first[opens], last[closes])
 
 
+def slack_of(width: int, threshold: float) -> int:
+    """The most shingles of a run that a similar run can lack."""
+    n_shared = np.arange(width + 1)
+    return int((n_shared / (2 * width - n_shared) >= threshold).sum()) - 1
+
+
+def refrains(
+    values: np.ndarray, width: int, count: int, reach: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``reach`` places of all runs that hold one value ``count`` times or more.
+
+    Gives each place once per such value, and beside it a place of that value.
+    """
+    order = np.argsort(values, kind="stable")
+    high = order[count - 1 :]
+    low = order[: len(high)]
+    is_dense = (values[low] == values[high]) & (high - low < width)
+    low, high = low[is_dense], high[is_dense]
+    first, end = np.maximum(high - width + 1, 0), np.minimum(low + reach, len(values))
+    opens = changes(values[low])
+    opens[1:] |= first[1:] > end[:-1]
+    sizes = end[np.roll(opens, -1)] - first[opens]
+    return ranges(first[opens], sizes), np.repeat(low[opens], sizes)
+
+
 def telling_places(
-    n_holders: np.ndarray, is_open: np.ndarray, width: int, threshold: float
-) -> np.ndarray:
+    hashes: np.ndarray, n_holders: np.ndarray, is_open: np.ndarray, width: int, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Places of which a similar run must share one to add an open shingle to a passage.
 
     ``n_holders`` says how common each shingle is, and is 0 where nothing earlier has it. A similar
     run lacks ``slack`` shingles at most, so it has one of any ``slack + 1``; the rarest are taken.
+    Beside each place is that of a refrain, which the similar run must hold as well, or else -1.
     """
-    n_shared = np.arange(width + 1)
-    slack = int((n_shared / (2 * width - n_shared) >= threshold).sum()) - 1
+    slack = slack_of(width, threshold)
 
     # A passage's shared shingles span a whole run, and two runs' slack is the most between them.
     held = np.flatnonzero(n_holders)
@@ -83,17 +111,57 @@ def telling_places(
 
     n_held, n_open = (sums[width:] - sums[:-width] for sums in map(offsets_of, (is_held, is_open)))
     starts = np.flatnonzero((n_held >= width - slack) & (n_open > 0))
-    tells = np.zeros(len(n_holders), bool)
+    if not len(starts):
+        return starts, starts
+    refrain_at, tells = np.full(len(hashes), -1), []
+    repetitive, repeated = refrains(hashes, width, REFRAIN_COUNT + slack, 1)
+    refrain_at[repetitive] = repeated
     for some in np.array_split(starts, len(starts) * width // SLICE_BYTES + 1):
         runs = some[:, None] + np.arange(width)
         usable = is_open[runs]
         # A few open shingles between settled ones join a passage without being shared themselves.
         before, after = (np.logical_or.accumulate(~usable[:, ::way], 1) for way in (1, -1))
         usable[(usable & before & after[:, ::-1]).any(1) & (n_open[some] <= slack)] = True
-        cost = np.where(usable, n_holders[runs] * is_held[runs], np.inf)
-        rarest = np.argsort(cost, 1, kind="stable")[:, : slack + 1]
-        tells[(some[:, None] + rarest)[np.take_along_axis(usable, rarest, 1)]] = True
-    return np.flatnonzero(tells & is_held)
+        # A refrain says least about its own run, so any other place is taken before it.
+        has_refrain = refrain_at[some] >= 0
+        is_refrain = has_refrain[:, None] & (hashes[runs] == hashes[refrain_at[some], None])
+        usable[(usable & is_refrain).any(1)] = True
+        cost = np.where(is_refrain, np.inf, n_holders[runs] * is_held[runs])
+        # Settled shingles tell a match as well, and serve where the open ones are far more common.
+        of_all, of_open = np.sort([cost, np.where(usable, cost, np.nan)])[..., : slack + 1]
+        usable[(slack + 1) * of_all.sum(1) < np.nansum(of_open, 1)] = True
+        rarest = np.argsort(np.where(usable, cost, np.inf), 1, kind="stable")[:, : slack + 1]
+        places = some[:, None] + rarest
+        pairs = (refrain_at[some, None] + 1) * len(hashes) + places
+        tells.append(np.unique(pairs[np.take_along_axis(usable, rarest, 1) & is_held[places]]))
+    beside, places = np.divmod(np.unique(np.concatenate(tells)), len(hashes))
+    places, beside = _beyond_short_refrains(hashes, places, beside - 1, width, 2 * slack + 1)
+    return places[is_held[places]], beside[is_held[places]]
+
+
+def _beyond_short_refrains(
+    hashes: np.ndarray, places: np.ndarray, beside: np.ndarray, width: int, gap: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Replace a refrain's own ``places`` by those around it, where it spans less than a run.
+
+    It is no passage by itself then, so a match shares a shingle at most ``gap`` beyond its ends.
+    """
+    is_own = (beside >= 0) & (hashes[places] == hashes[beside])
+    if not is_own.any():
+        return places, beside
+    alike = np.flatnonzero(np.isin(hashes, hashes[places[is_own]]))
+    alike = alike[np.argsort(hashes[alike], kind="stable")]
+    opens = changes(hashes[alike]) | (np.diff(alike, prepend=0) > gap)
+    first, last = alike[opens], alike[np.roll(opens, -1)]
+    stretch_of = np.zeros(len(hashes), np.int64)
+    stretch_of[alike] = np.cumsum(opens) - 1
+    goes = is_own & (last - first + 1 < width)[stretch_of[places]]
+
+    short, steps = np.unique(stretch_of[places[goes]]), np.arange(1, gap + 1)
+    around = np.hstack([first[short, None] - steps, last[short, None] + steps]).ravel()
+    exists = (around >= 0) & (around < len(hashes))
+    refrain_at = np.repeat(first[short], 2 * gap)
+    return np.append(places[~goes], around[exists]), np.append(beside[~goes], refrain_at[exists])
 
 
 def similar_stretches(

@@ -11,7 +11,9 @@ that are shared in every band and still unexplained go through once more, signed
 
 What is unexplained even then is held against the other earlier holders of its signatures. Only
 those with one of a run's rarest shingles can match it, so a common line does not pair all its
-holders. They are tried in growing blocks, until the run is explained or none is left.
+holders. They are tried in growing blocks, until the run is explained or none is left. In text that
+says one thing over and over, no shingle is rare. There a shingle is looked up together with the
+run's refrain, which every match must hold too.
 """
 
 from collections.abc import Iterator
@@ -25,10 +27,13 @@ from pyspark.sql import functions as F
 
 from returnscope.llm import arrays
 from returnscope.llm.compact_windows import (
+    REFRAIN_COUNT,
     Windows,
     compact_windows,
     intersect,
+    refrains,
     similar_stretches,
+    slack_of,
     telling_places,
 )
 from returnscope.llm.documents import SPACE, WORD, document_key, whole_text, with_results
@@ -40,6 +45,9 @@ SEGMENT_WORDS = 32
 # A shingle is first looked up in about this many of its holders, then in ever more, up to all.
 FIRST_BLOCK, BLOCK_GROWTH = 8, 32
 
+# A place is signed by its shingle alone, with a refrain near it, or as a refrain that fills a run.
+_ALONE, _NEAR_REFRAIN, _ALL_REFRAIN = range(3)
+
 _WINDOWS = "signature long, doc_id long, anchor int, first int, last int"
 _PASSAGES = "start long, end long, source_id long, source_start long, similarity double"
 
@@ -177,19 +185,22 @@ def _with_other_holders(found: DataFrame, holders: DataFrame, matching: Matching
     """``found`` and what its unexplained runs repeat of the ``shared`` runs of the ``holders``."""
     text = F.array_join("segments", "").alias("text")
     shingles = holders.select("doc_id", text, "shared").mapInArrow(
-        partial(_sign_shingles, matching), "signature long, doc_id long, anchor int"
+        partial(_sign_shingles, matching), "signature long, doc_id long, anchor int, kind byte"
     )
     places = _recurring(shingles)
-    seen = F.collect_list(F.struct("anchor", "n_holders")).alias("seen")
+    joint = F.when(F.col("kind") != _ALONE, F.col("signature")).alias("joint")
+    seen = F.collect_list(F.struct("anchor", "n_holders", joint)).alias("seen")
     repeating = places.where(_follows_source(matching)).groupBy("doc_id").agg(seen)
     waiting = askers = stored(holders.drop("shared").join(repeating, "doc_id"))
     # Neighbouring shingles draw the same lot, so that their matches merge into one candidate.
     lot = F.pmod(F.xxhash64("doc_id", F.floor(F.col("anchor") / matching.width)), F.lit(2**32))
+    # Runs that one refrain fills are much alike, so the first of them explains most of the others.
+    leads = (F.col("kind") == _ALL_REFRAIN) & ~_follows_source(matching)
     sources = places.select(
         "signature",
         F.col("doc_id").alias("source_id"),
         F.col("anchor").alias("at"),
-        (lot / 2**32 * F.col("n_holders")).alias("turn"),
+        F.when(leads, 0).otherwise(lot / 2**32 * F.col("n_holders")).alias("turn"),
     )
     block, exhausted = FIRST_BLOCK, places.select("signature", "doc_id", "anchor").limit(0)
     further, spans = found.limit(0), F.collect_set(F.struct("start", "end")).alias("gone")
@@ -276,6 +287,10 @@ class _Shingles:
         columns = [signature.view(np.int64), doc_ids.take(text_of), *within]
         return pa.record_batch(columns, ["signature", "doc_id", "anchor", "first", "last"])
 
+    def joint(self, places: np.ndarray, refrain_at: np.ndarray) -> np.ndarray:
+        """One hash for the shingle at each of the ``places`` and the refrain that goes with it."""
+        return arrays.scramble(self.hashes[refrain_at]) + self.hashes[places]
+
     def coverage(self, ranges: pa.Array, places: np.ndarray) -> np.ndarray:
         """How many of its own text's ``ranges`` hold each of the ``places``."""
         text_of = ranges.value_parent_indices().to_numpy()
@@ -339,29 +354,56 @@ def _sign_shingles(
     for docs in _in_slices(batches, "text"):
         shingles = _Shingles(docs["text"], matching)
         at = arrays.ranges(shingles.begins, shingles.ends - shingles.begins)
-        at = at[shingles.marked(docs["shared"], matching.width - 1)[at]]
-        rows = shingles.rows(docs["doc_id"], Windows(shingles.hashes[at], at, at, at))
-        yield rows.drop_columns(["first", "last"])
+        is_wanted = np.zeros(shingles.n_words, bool)
+        is_wanted[at] = shingles.marked(docs["shared"], matching.width - 1)[at]
+        for kind, places, signatures in _signatures(shingles, at, matching):
+            signatures, places = signatures[is_wanted[places]], places[is_wanted[places]]
+            rows = shingles.rows(docs["doc_id"], Windows(signatures, places, places, places))
+            kinds = pa.array(np.full(len(places), kind, np.int8))
+            yield rows.drop_columns(["first", "last"]).append_column("kind", kinds)
+
+
+def _signatures(
+    shingles: _Shingles, at: np.ndarray, matching: Matching
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each kind of signature, the places that have one and the signatures themselves."""
+    hashes, width = shingles.hashes, matching.width
+    yield _ALONE, at, hashes[at]
+    near, refrain_at = refrains(hashes, width, REFRAIN_COUNT, width)
+    differs = hashes[near] != hashes[refrain_at]
+    yield _NEAR_REFRAIN, near[differs], shingles.joint(near, refrain_at)[differs]
+    if len(near):
+        n_filling = width - slack_of(width, matching.similarity)
+        near, refrain_at = refrains(hashes, width, n_filling, width)
+        own = near[hashes[near] == hashes[refrain_at]]
+        yield _ALL_REFRAIN, own, shingles.joint(own, own)
 
 
 def _sign_rarest(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in _in_slices(batches, "text"):
         shingles = _Shingles(docs["text"], matching)
         text_of = docs["seen"].value_parent_indices().to_numpy()
-        anchors, counts = (column.to_numpy() for column in docs["seen"].flatten().flatten())
-        places = shingles.begins[text_of] + anchors
+        anchors, counts, joints = docs["seen"].flatten().flatten()
+        places, counts = shingles.begins[text_of] + anchors.to_numpy(), counts.to_numpy()
+        is_joint = joints.is_valid().to_numpy(zero_copy_only=False)
         # Texts with one id are given each other's places as well.
-        exists = places < shingles.ends[text_of]
+        exists = (places < shingles.ends[text_of]) & ~is_joint
         n_holders = np.zeros(len(shingles.hashes), np.int64)
         np.maximum.at(n_holders, places[exists], counts[exists])
+        n_joint = dict(zip(joints.drop_null().to_numpy().view(np.uint64), counts[is_joint]))
 
         n_kept = arrays.offsets_of(~shingles.marked(docs["gone"]))
         is_open = n_kept[matching.shingle_words :] > n_kept[: -matching.shingle_words]
-        texts, limits = zip(shingles.begins, shingles.ends), (matching.width, matching.similarity)
-        by_text = [a + telling_places(n_holders[a:b], is_open[a:b], *limits) for a, b in texts]
-        at = np.concatenate(by_text)
-        rows = shingles.rows(docs["doc_id"], Windows(shingles.hashes[at], at, at, at))
-        yield rows.append_column("n_holders", pa.array(n_holders[at]))
+        by_text, limits = [], (matching.width, matching.similarity)
+        for a, b in zip(shingles.begins, shingles.ends):
+            at, beside = telling_places(shingles.hashes[a:b], n_holders[a:b], is_open[a:b], *limits)
+            by_text.append((a + at, a + beside, beside >= 0))
+        at, beside, has_refrain = map(np.concatenate, zip(*by_text))
+        signatures, counts = shingles.hashes[at], n_holders[at]
+        signatures[has_refrain] = shingles.joint(at[has_refrain], beside[has_refrain])
+        counts[has_refrain] = [n_joint.get(signature, 0) for signature in signatures[has_refrain]]
+        rows = shingles.rows(docs["doc_id"], Windows(signatures, at, at, at))
+        yield rows.append_column("n_holders", pa.array(counts)).filter(counts > 0)
 
 
 def _verify(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

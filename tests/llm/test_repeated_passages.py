@@ -3,12 +3,19 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from returnscope.llm import repeated_passages
 from returnscope.llm.arrays import scramble
-from returnscope.llm.compact_windows import compact_windows, intersect, similar_stretches
+from returnscope.llm.compact_windows import (
+    compact_windows,
+    intersect,
+    similar_stretches,
+    telling_places,
+)
 from returnscope.llm.queries import deduplicated_passages
 from returnscope.llm.repeated_passages import remove_repeated_passages
 from tests.comparison import assert_same_rows
@@ -144,6 +151,52 @@ def test_a_text_keeps_only_the_first_copy_of_its_own_passage(spark):
     assert_same_rows(result.select("doc_id", "text"), enumerate(kept for _, kept in cases))
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", "c d"]), st.integers(1, 50)), min_size=1),
+    st.integers(5, 44),
+    st.sampled_from("abz"),
+)
+def test_a_near_copy_of_a_repetitive_run_asks_for_a_signature_of_its_source(parts, place, word):
+    source = " ".join((" ".join(" ".join([said] * n) for said, n in parts).split() * 50)[:50])
+    matching = repeated_passages.Matching()
+    texts = (with_word(source, place, word), source)
+    ours, theirs = (repeated_passages._Shingles(pa.array([text]), matching) for text in texts)
+    n_holders = (ours.hashes[:, None] == theirs.hashes).sum(axis=1)
+    at, beside = telling_places(ours.hashes, n_holders, np.ones(46, bool), 46, 0.8)
+    asked = np.where(beside >= 0, ours.joint(at, beside), ours.hashes[at])
+    signed = repeated_passages._signatures(theirs, np.arange(46), matching)
+    assert any(np.isin(asked, signatures).any() for _, _, signatures in signed)
+
+
+def test_rare_settled_shingles_are_looked_up_in_place_of_common_open_ones():
+    is_open = np.arange(46) >= 40
+    at, _ = telling_places(np.arange(46), np.where(is_open, 9000, 2), is_open, 46, 0.8)
+    assert len(at) == 6 and not is_open[at].any()
+
+
+def test_texts_that_share_only_a_repeated_word_are_not_all_paired(spark, monkeypatch):
+    # These stuttering texts are made up for this test.
+    def stutter(*words: str) -> str:
+        return "".join(f"{word} " * 30 for word in words)
+
+    rows = [(n, stutter(f"a{n}", "la", f"b{n}")) for n in range(60)]
+    rows += [(100 + n, "do " * 47 + stutter(f"a{n}", f"d{n}")) for n in range(60)]
+    rows += [(200 + n, stutter(f"w{n // 12}", f"v{n % 12}")) for n in range(144)]
+    rows = [(doc_id, around(doc_id, text)) for doc_id, text in rows]
+    copy = (400, around(400, stutter("w7", "v7")))
+    verified, sizes = repeated_passages._verified, []
+
+    def counted(pairs, *others):
+        sizes.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(repeated_passages, "_verified", counted)
+    result = remove_repeated_passages(documents(spark, [*rows, copy])).select("doc_id", "text")
+    assert_same_rows(result, [*rows, (400, around(400, ""))])
+    assert sum(sizes) < 40 * len(rows)
+
+
 def test_odd_rows_stay_and_their_copies_go(spark):
     rows = [*odd_rows(), (None, prose("twice", 70))]
     chant, first_run = (1, "la " * 5000), (1, "la " * 50)
