@@ -8,8 +8,11 @@ for all of them (Peng et al., 2023), and about ``2n / width`` nodes have a subtr
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from returnscope.llm.arrays import SLICE_BYTES, changes, offsets_of, ranges, scramble
+from returnscope.llm.arrays import SLICE_BYTES, changes, offsets_of, owners, ranges, scramble
 
 # A shingle that one run holds this often is a refrain, as in a word said over and over.
 REFRAIN_COUNT = 7
@@ -29,25 +32,29 @@ def compact_windows(
 ) -> Windows:
     """The windows of all runs of ``width`` values within the ranges ``lefts[i] : rights[i]``.
 
-    The Cartesian trees of all ranges grow a level at a time, and a subtree narrower than ``width``
-    is not entered. Equal minima split their range together, so repetitive texts stay shallow.
+    A node of a range's Cartesian tree has a subtree wide enough exactly if it is the minimum of a
+    run, so the narrow subtrees are never built. Of equal minima, a run belongs to the first.
     """
-    found = [np.zeros((3, 0), np.int64)]
-    while (is_wide := rights - lefts >= width).any():
-        lefts, rights = np.sort(lefts[is_wide]), np.sort(rights[is_wide])
-        sizes = rights - lefts
-        places, bounds = ranges(lefts, sizes), offsets_of(sizes)
-        inside = values[places]
-        minima = np.minimum.reduceat(inside, bounds[:-1])
-        lowest = np.flatnonzero(inside == np.repeat(minima, sizes))
-        roots, tree = places[lowest], np.searchsorted(bounds, lowest, "right") - 1
-        begins = np.maximum(lefts[tree], np.append(0, roots[:-1] + 1))
-        first, last = np.maximum(begins, roots - width + 1), np.minimum(roots, rights[tree] - width)
-        found.append(np.stack([roots, first, last])[:, first <= last])
-        final_roots = roots[np.append(changes(tree)[1:], True)]
-        lefts, rights = np.append(begins, final_roots + 1), np.append(roots, rights)
-    nodes = np.hstack(found)
-    anchor, first, last = nodes[:, np.argsort(nodes[1])]
+    is_wide = rights - lefts >= width
+    if not is_wide.any():
+        return Windows(values[:0], *np.zeros((3, 0), np.int64))
+    begins, ends = np.sort(lefts[is_wide]), np.sort(rights[is_wide]) - width + 1
+    minima, span = values, 1
+    while step := min(span, width - span):
+        minima, span = np.minimum(minima[:-step], minima[step:]), span + step
+
+    # A window closes where a smaller value enters the run, or where its node leaves it.
+    opens = np.append(changes(minima), True)
+    opens[1:] |= values[: len(minima)] == minima
+    opens[begins] = opens[ends] = True
+    bounds = np.flatnonzero(opens)
+    n_begun, n_ended = (np.searchsorted(edges, bounds[:-1], "right") for edges in (begins, ends))
+    first, last = bounds[:-1][n_begun > n_ended], bounds[1:][n_begun > n_ended] - 1
+
+    anchor, runs = last.copy(), sliding_window_view(values, width)
+    outlasting = np.flatnonzero(values[last] != minima[last])
+    for some in np.array_split(outlasting, len(outlasting) * width // SLICE_BYTES + 1):
+        anchor[some] += runs[last[some]].argmin(axis=1)
     return Windows(values[anchor], anchor, first, last)
 
 
@@ -174,28 +181,51 @@ def similar_stretches(
     so where shingles repeat the similarity can be understated, but never overstated.
     """
     size = min(len(ours), len(theirs))
-    if size < width:
-        return []
-    is_same = ours[:size] == theirs[:size]
+    _, *found = stretches_of_pairs(ours[:size], theirs[:size], np.array([size]), width, threshold)
+    return list(zip(*(column.tolist() for column in found)))
+
+
+def stretches_of_pairs(
+    ours: np.ndarray, theirs: np.ndarray, sizes: np.ndarray, width: int, threshold: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The ``similar_stretches`` of many pairs of the given ``sizes``, which lie end to end.
+
+    Gives each stretch's pair, its start and end within that pair, and its least similarity.
+    """
+    pair_of, offsets, size = owners(sizes), offsets_of(sizes), len(ours)
+    is_same = ours == theirs
     same, rest = np.flatnonzero(is_same), np.flatnonzero(~is_same)
-    _, here, there = np.intersect1d(ours[rest], theirs[rest], return_indices=True)
-    here, there = np.append(same, rest[here]), np.append(same, rest[there])
+    # A salt keeps a moved shingle from meeting one of another pair.
+    salt = scramble(np.arange(len(sizes), dtype=np.uint64))[pair_of[rest]]
+    moved = (side[rest].astype(np.uint64) + salt for side in (ours, theirs))
+    here, there = (np.append(same, rest[places]) for places in _first_in_both(*moved))
 
-    # A pair counts for the runs that hold both of its places.
+    # Two equal shingles count for the runs that hold both of their places.
     enters = np.maximum(np.maximum(here, there) - width + 1, 0)
     leaves = np.maximum(np.minimum(here, there) + 1, enters)
     steps = np.bincount(enters, minlength=size + 1) - np.bincount(leaves, minlength=size + 1)
-    n_shared = np.cumsum(steps)[: size - width + 1]
+    n_shared = np.cumsum(steps)[:size]
     similarity = n_shared / (2 * width - n_shared)
-    starts = np.flatnonzero(similarity >= threshold)
+    is_similar = (similarity >= threshold) & (np.arange(size) + width <= offsets[1:][pair_of])
+    starts, n_before = np.flatnonzero(is_similar), offsets_of(is_similar)
     if not len(starts):
-        return []
-
-    shared = np.sort(here[np.searchsorted(starts, enters) < np.searchsorted(starts, leaves)])
-    stretches = []
-    for runs in np.split(starts, np.flatnonzero(np.diff(starts) > width) + 1):
-        low, high = np.searchsorted(shared, [runs[0], runs[-1] + width])
-        start, end = int(shared[low]), int(shared[high - 1]) + 1
-        inner = runs[(start <= runs) & (runs + width <= end)]
-        stretches.append((start, end, similarity[inner].min(initial=similarity[runs].max())))
-    return stretches
+        return starts, starts, starts, similarity[:0]
+
+    shared = np.sort(here[n_before[enters] < n_before[leaves]], kind="stable")
+    opens = changes(pair_of[starts]) | (np.diff(starts, prepend=0) > width)
+    firsts, stretch_of = np.flatnonzero(opens), np.cumsum(opens) - 1
+    start = shared[np.searchsorted(shared, starts[opens])]
+    end = shared[np.searchsorted(shared, starts[np.roll(opens, -1)] + width) - 1] + 1
+    is_inner = (start[stretch_of] <= starts) & (starts + width <= end[stretch_of])
+    best = np.maximum.reduceat(similarity[starts], firsts)
+    least = np.minimum.reduceat(np.where(is_inner, similarity[starts], best[stretch_of]), firsts)
+    pair = pair_of[start]
+    return pair, start - offsets[pair], end - offsets[pair], least
+
+
+def _first_in_both(ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every value that both sides have, its first place in each."""
+    there = pc.index_in(ours, pa.array(theirs)).fill_null(-1).to_numpy()
+    here = np.flatnonzero(there >= 0)
+    there, firsts = np.unique(there[here], return_index=True)
+    return here[firsts], there

@@ -32,12 +32,18 @@ from returnscope.llm.compact_windows import (
     compact_windows,
     intersect,
     refrains,
-    similar_stretches,
     slack_of,
+    stretches_of_pairs,
     telling_places,
 )
 from returnscope.llm.documents import SPACE, WORD, document_key, whole_text, with_results
-from returnscope.llm.shuffles import stored, stored_briefly
+from returnscope.llm.shuffles import (
+    bucketed_briefly,
+    join_totals,
+    stored,
+    stored_briefly,
+    suited_to_hashes,
+)
 
 # Texts are stored in segments of this many words, so that Spark can cut out a candidate's part.
 SEGMENT_WORDS = 32
@@ -85,28 +91,8 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
     named = docs.where(F.col("doc_id").isNotNull()).select(
         document_key().alias("key"), F.col("doc_id").cast("bigint"), whole_text().alias("text")
     )
-    signed = named.drop("key").mapInArrow(partial(_sign_bands, matching), _WINDOWS)
-    shared = _shared(signed, matching)
-    # A document's length bounds its lists of windows and of passages.
-    starts = F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
-    involved = shared.groupBy("doc_id").agg(F.collect_list(starts).alias("shared"))
-    segments = F.regexp_extract_all("text", F.lit(f"(?:{WORD}+{SPACE}*+){{1,{SEGMENT_WORDS}}}+"), 0)
-    cut = named.join(involved, "doc_id").dropDuplicates(["doc_id", "key"])
-
-    with stored_briefly(cut.withColumn("segments", segments).drop("text")) as texts:
-        near = _verified(shared, texts, matching)
-        inside = F.struct("start", (F.col("end") - matching.min_words + 1).alias("end"))
-        explained = near.groupBy("key").agg(F.collect_list(inside).alias("explained"))
-        rest = texts.join(explained, "key", "left").select(
-            "doc_id", F.array_join("segments", "").alias("text"), "shared", "explained"
-        )
-        equal = _shared(rest.mapInArrow(partial(_sign_whole_runs, matching), _WINDOWS), matching)
-        found = near if equal.isEmpty() else near.union(_verified(equal, texts, matching))
-
-        contested = _contested(shared, texts, found, matching)
-        regions = stored(contested.groupBy("doc_id").agg(F.collect_list(starts).alias("shared")))
-        with stored_briefly(texts.drop("shared").join(regions, "doc_id")) as holders:
-            return _with_other_holders(found, holders, matching)
+    with suited_to_hashes(docs.sparkSession):
+        return _passages(named, matching)
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -132,6 +118,32 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     )
 
 
+def _passages(named: DataFrame, matching: Matching) -> DataFrame:
+    """What the passes on bands, on whole runs and on other holders find, from stored tables."""
+    signed = named.drop("key").mapInArrow(partial(_sign_bands, matching), _WINDOWS)
+    shared = _shared(signed, matching)
+    # A document's length bounds its lists of windows and of passages.
+    starts = F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
+    involved = shared.groupBy("doc_id").agg(F.collect_list(starts).alias("shared"))
+    segments = F.regexp_extract_all("text", F.lit(f"(?:{WORD}+{SPACE}*+){{1,{SEGMENT_WORDS}}}+"), 0)
+    cut = named.join(involved, "doc_id").dropDuplicates(["doc_id", "key"])
+
+    with bucketed_briefly(cut.withColumn("segments", segments).drop("text"), "doc_id") as texts:
+        near = _verified(shared, texts, matching)
+        inside = F.struct("start", (F.col("end") - matching.min_words + 1).alias("end"))
+        explained = near.groupBy("key").agg(F.collect_list(inside).alias("explained"))
+        rest = texts.join(explained, "key", "left").select(
+            "doc_id", F.array_join("segments", "").alias("text"), "shared", "explained"
+        )
+        equal = _shared(rest.mapInArrow(partial(_sign_whole_runs, matching), _WINDOWS), matching)
+        found = near if equal.isEmpty() else near.union(_verified(equal, texts, matching))
+
+        contested = _contested(shared, texts, found, matching)
+        regions = stored(contested.groupBy("doc_id").agg(F.collect_list(starts).alias("shared")))
+        with bucketed_briefly(texts.drop("shared").join(regions, "doc_id"), "doc_id") as holders:
+            return _with_other_holders(found, holders, matching)
+
+
 def _shared(signed: DataFrame, matching: Matching) -> DataFrame:
     """The windows whose signature separate runs have, with the first document as ``source_id``.
 
@@ -139,13 +151,12 @@ def _shared(signed: DataFrame, matching: Matching) -> DataFrame:
     ``signature`` is null where a window and its source are its only holders.
     """
     with stored_briefly(signed) as windows:
-        earliest = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("anchor").alias("at")))
         # A window that goes on beyond its anchor holds its signature in several places.
         has_others = (F.count("*") > 2) | F.max(F.col("last") > F.col("anchor"))
         sources = stored(
             windows.groupBy("signature")
             .agg(
-                earliest.alias("source"),
+                _earliest(windows).alias("source"),
                 F.max("doc_id").alias("latest"),
                 (F.max("last") - F.min("first") >= matching.min_words).alias("lie_apart"),
                 has_others.alias("has_others"),
@@ -159,6 +170,20 @@ def _shared(signed: DataFrame, matching: Matching) -> DataFrame:
         return stored(matched.select("doc_id", "first", "last", "source_id", shift, signature))
 
 
+def _earliest(places: DataFrame) -> Column:
+    """The aggregate first of some stored ``places``, as a record of ``source_id`` and ``at``.
+
+    Spark sorts all rows to find a least record, so the two share one number wherever they fit.
+    """
+    low, high, last = places.agg(F.min("doc_id"), F.max("doc_id"), F.max("anchor")).first()
+    n_bits = (last or 0).bit_length()
+    if low is None or max(-low, high).bit_length() + n_bits > 63:
+        return F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("anchor").alias("at")))
+    least = F.min(F.shiftleft("doc_id", n_bits) + F.col("anchor"))
+    at = least.bitwiseAND(2**n_bits - 1).cast("int")
+    return F.struct(F.shiftright(least, n_bits).alias("source_id"), at.alias("at"))
+
+
 def _follows_source(matching: Matching) -> Column:
     """Whether a run comes after the one that it is matched with, and does not overlap it."""
     is_own = F.col("doc_id") == F.col("source_id")
@@ -191,7 +216,15 @@ def _with_other_holders(found: DataFrame, holders: DataFrame, matching: Matching
     joint = F.when(F.col("kind") != _ALONE, F.col("signature")).alias("joint")
     seen = F.collect_list(F.struct("anchor", "n_holders", joint)).alias("seen")
     repeating = places.where(_follows_source(matching)).groupBy("doc_id").agg(seen)
-    waiting = askers = stored(holders.drop("shared").join(repeating, "doc_id"))
+    with bucketed_briefly(holders.drop("shared").join(repeating, "doc_id"), "doc_id") as askers:
+        return found.union(_news(_in_blocks(found, askers, holders, places, matching), found))
+
+
+def _in_blocks(
+    found: DataFrame, waiting: DataFrame, holders: DataFrame, places: DataFrame, matching: Matching
+) -> DataFrame:
+    """What the ``waiting`` texts repeat of ever more holders of their rarest shingles."""
+    text = F.array_join("segments", "").alias("text")
     # Neighbouring shingles draw the same lot, so that their matches merge into one candidate.
     lot = F.pmod(F.xxhash64("doc_id", F.floor(F.col("anchor") / matching.width)), F.lit(2**32))
     # Runs that one refrain fills are much alike, so the first of them explains most of the others.
@@ -210,13 +243,13 @@ def _with_other_holders(found: DataFrame, holders: DataFrame, matching: Matching
         probes = rest.mapInArrow(partial(_sign_rarest, matching), f"{_WINDOWS}, n_holders long")
         probes = stored(probes.join(exhausted, exhausted.columns, "left_anti"))
         if probes.isEmpty():
-            return found.union(_news(further, found))
+            return further
         matched = probes.join(sources.where(F.col("turn") < block), "signature")
         matched = matched.withColumn("shift", F.col("at") - F.col("anchor"))
         further = further.union(_verified(matched, holders, matching))
         tried = probes.where(F.col("n_holders") <= block).select(*exhausted.columns)
         block, exhausted = block * BLOCK_GROWTH, exhausted.union(tried)
-        waiting = askers.join(probes.select("doc_id").distinct(), "doc_id", "semi")
+        waiting = stored(waiting.join(probes.select("doc_id").distinct(), "doc_id", "semi"))
 
 
 def _news(passages: DataFrame, found: DataFrame) -> DataFrame:
@@ -231,10 +264,9 @@ def _news(passages: DataFrame, found: DataFrame) -> DataFrame:
 def _recurring(shingles: DataFrame) -> DataFrame:
     """The places of shingles that recur, with ``n_holders`` and the first as their source."""
     with stored_briefly(shingles) as places:
-        earliest = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("anchor").alias("at")))
         totals = stored(
             places.groupBy("signature")
-            .agg(earliest.alias("source"), F.count("*").alias("n_holders"))
+            .agg(_earliest(places).alias("source"), F.count("*").alias("n_holders"))
             .where("n_holders > 1")
             .select("signature", "source.*", "n_holders")
         )
@@ -257,7 +289,9 @@ def _verified(shared: DataFrame, texts: DataFrame, matching: Matching) -> DataFr
     )
     ours = candidates.join(texts.drop("shared"), "doc_id").withColumn("ours", _excerpt("start"))
     sources = texts.select(F.col("doc_id").alias("source_id"), "segments")
-    pairs = ours.drop("segments").join(sources, "source_id")
+    asked = sources.join(candidates.select("source_id").distinct(), "source_id", "semi")
+    # One source can have countless candidates, which must not all go to its bucket.
+    pairs = join_totals(ours.drop("segments"), asked, "source_id")
     pairs = pairs.withColumn("theirs", _excerpt("source_start")).drop("segments")
     layout = f"key {pairs.schema['key'].dataType.simpleString()}, {_PASSAGES}"
     return stored(pairs.mapInArrow(partial(_verify, matching), layout))
@@ -408,16 +442,16 @@ def _sign_rarest(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _verify(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in _in_slices(batches, "ours"):
-        ours = _excerpt_shingles(pairs, "ours", "start", matching)
-        theirs = _excerpt_shingles(pairs, "theirs", "source_start", matching)
-        found = [
-            (row, start, end + matching.shingle_words - 1, least)
-            for row, pair in enumerate(zip(ours, theirs))
-            for start, end, least in similar_stretches(*pair, matching.width, matching.similarity)
-            if end - start >= matching.width
-        ]
-        if found:
-            rows, starts, ends, similarities = map(np.array, zip(*found))
+        ours, our_begins, our_sizes = _excerpt_shingles(pairs, "ours", "start", matching)
+        theirs, begins, sizes = _excerpt_shingles(pairs, "theirs", "source_start", matching)
+        sizes = np.maximum(np.minimum(our_sizes, sizes), 0)
+        aligned = ours[arrays.ranges(our_begins, sizes)], theirs[arrays.ranges(begins, sizes)]
+        rows, starts, ends, least = stretches_of_pairs(
+            *aligned, sizes, matching.width, matching.similarity
+        )
+        if (is_long := ends - starts >= matching.width).any():
+            rows, starts, similarities = rows[is_long], starts[is_long], least[is_long]
+            ends = ends[is_long] + matching.shingle_words - 1
             verified = pairs.drop_columns(["ours", "theirs"]).take(rows)
             yield pa.record_batch(
                 {
@@ -433,11 +467,12 @@ def _verify(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _excerpt_shingles(
     pairs: pa.RecordBatch, excerpt: str, start: str, matching: Matching
-) -> list[np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of all excerpts, and where each candidate's begin and how many they are."""
     shingles = _Shingles(pairs[excerpt], matching)
     begins = shingles.begins + pairs[start].to_numpy() % SEGMENT_WORDS
     ends = begins + pairs["length"].to_numpy() - matching.shingle_words + 1
-    return [shingles.hashes[a:b] for a, b in zip(begins, np.minimum(ends, shingles.ends))]
+    return shingles.hashes, begins, np.minimum(ends, shingles.ends) - begins
 
 
 def _without(text: bytes | None, passages: list[dict]) -> tuple[str | None, int]:
