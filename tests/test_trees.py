@@ -13,7 +13,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from returnscope.evaluation.metrics import evaluate
-from returnscope.models import attribution, shapley
+from returnscope.models import attribution, encoding, shapley
 from returnscope.models.encoding import FeatureSet, summarize
 from returnscope.models.recipes import ORDER_MODEL
 from returnscope.models.store import save_model
@@ -139,6 +139,18 @@ def test_vectors_are_sparse_and_equal_the_plain_inputs(spark, examples):
         assert len(vector.values) <= 4 and vector.toArray().tolist() == inputs
 
 
+def test_short_category_lists_are_searched_without_hashing(examples, monkeypatch):
+    encoder = fit(ORDER_MODEL.candidates["baseline"], examples).encoder
+    rows = examples.union(examples.withColumn("colour", F.lit("unseen")))
+    expected = {"blue": 0, "red": 1, None: 2, "unseen": None}
+    searched = encoder.active()["colour"]
+    monkeypatch.setattr(encoding, "SEARCHED_VALUES", 0)
+    hashed = encoder.active()["colour"]
+    assert "crc32" in str(hashed) and "crc32" not in str(searched)
+    for position in (searched, hashed):
+        assert set(rows.select("colour", position).collect()) == set(expected.items())
+
+
 @pytest.mark.parametrize("job", [training.forest_scores, training.boosted_scores])
 def test_a_fit_ignores_file_layout_and_later_orders(spark, tiny, data, few_trees, job):
     rows = load(tiny, "labeled_orders").to_pylist()[::-1]
