@@ -16,7 +16,8 @@ says one thing over and over, no shingle is rare. There a shingle is looked up t
 run's refrain, which every match must hold too.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -39,11 +40,13 @@ from returnscope.llm.compact_windows import (
 from returnscope.llm.documents import SPACE, WORD, document_key, whole_text, with_results
 from returnscope.llm.shuffles import (
     bucketed_briefly,
+    in_buckets,
     join_totals,
     stored,
     stored_briefly,
     suited_to_hashes,
 )
+from returnscope.llm.sieve import recurring, shards_for
 
 # Texts are stored in segments of this many words, so that Spark can cut out a candidate's part.
 SEGMENT_WORDS = 32
@@ -55,6 +58,7 @@ FIRST_BLOCK, BLOCK_GROWTH = 8, 32
 _ALONE, _NEAR_REFRAIN, _ALL_REFRAIN = range(3)
 
 _WINDOWS = "signature long, doc_id long, anchor int, first int, last int"
+_PLACES = "signature long, doc_id long, anchor int, kind byte"
 _PASSAGES = "start long, end long, source_id long, source_start long, similarity double"
 
 
@@ -120,68 +124,82 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
 
 def _passages(named: DataFrame, matching: Matching) -> DataFrame:
     """What the passes on bands, on whole runs and on other holders find, from stored tables."""
-    signed = named.drop("key").mapInArrow(partial(_sign_bands, matching), _WINDOWS)
-    shared = _shared(signed, matching)
-    # A document's length bounds its lists of windows and of passages.
+    n_shards = shards_for(named)
+    with ExitStack() as lifetime:
+        with (
+            _shared(named.drop("key"), _sign_bands, matching, n_shards) as shared,
+            bucketed_briefly(_involved(named, shared), "doc_id") as texts,
+        ):
+            found = _with_whole_runs(_verified(shared, texts, matching), texts, matching, n_shards)
+            regions = _regions(_contested(shared, texts, found, matching))
+            holders = texts.drop("shared").join(regions, "doc_id")
+            holders = lifetime.enter_context(bucketed_briefly(holders, "doc_id"))
+        return _with_other_holders(found, holders, matching, n_shards)
+
+
+def _regions(windows: DataFrame) -> DataFrame:
+    """Each document's ``shared`` starts of runs, in a list that its length bounds."""
     starts = F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
-    involved = shared.groupBy("doc_id").agg(F.collect_list(starts).alias("shared"))
+    return stored(windows.groupBy("doc_id").agg(F.collect_list(starts).alias("shared")))
+
+
+def _involved(named: DataFrame, shared: DataFrame) -> DataFrame:
+    """The texts with ``shared`` windows, in segments. No other moves while their ids are few."""
+    regions = _regions(shared)
+    wanted = in_buckets(named.join(stored(regions.select("doc_id")), "doc_id", "semi"), "doc_id")
     segments = F.regexp_extract_all("text", F.lit(f"(?:{WORD}+{SPACE}*+){{1,{SEGMENT_WORDS}}}+"), 0)
-    cut = named.join(involved, "doc_id").dropDuplicates(["doc_id", "key"])
-
-    with bucketed_briefly(cut.withColumn("segments", segments).drop("text"), "doc_id") as texts:
-        near = _verified(shared, texts, matching)
-        inside = F.struct("start", (F.col("end") - matching.min_words + 1).alias("end"))
-        explained = near.groupBy("key").agg(F.collect_list(inside).alias("explained"))
-        rest = texts.join(explained, "key", "left").select(
-            "doc_id", F.array_join("segments", "").alias("text"), "shared", "explained"
-        )
-        equal = _shared(rest.mapInArrow(partial(_sign_whole_runs, matching), _WINDOWS), matching)
-        found = near if equal.isEmpty() else near.union(_verified(equal, texts, matching))
+    distinct = wanted.join(regions, "doc_id").dropDuplicates(["doc_id", "key"])
+    return distinct.withColumn("segments", segments).drop("text")
+
+
+def _with_whole_runs(
+    near: DataFrame, texts: DataFrame, matching: Matching, n_shards: int
+) -> DataFrame:
+    """The ``near`` passages, and the exact repeats among the runs that they leave unexplained."""
+    inside = F.struct("start", (F.col("end") - matching.min_words + 1).alias("end"))
+    rest = _with_passages(texts, near, F.collect_list(inside).alias("explained")).select(
+        "doc_id", F.array_join("segments", "").alias("text"), "shared", "explained"
+    )
+    with _shared(rest, _sign_whole_runs, matching, n_shards) as equal:
+        return near if equal.isEmpty() else near.union(_verified(equal, texts, matching))
+
 
-        contested = _contested(shared, texts, found, matching)
-        regions = stored(contested.groupBy("doc_id").agg(F.collect_list(starts).alias("shared")))
-        with bucketed_briefly(texts.drop("shared").join(regions, "doc_id"), "doc_id") as holders:
-            return _with_other_holders(found, holders, matching)
+def _with_passages(texts: DataFrame, passages: DataFrame, listed: Column) -> DataFrame:
+    """``texts`` with an aggregate of their ``passages``. The id keeps them in their buckets."""
+    by_text = passages.groupBy(F.col("key.doc_id").cast("bigint").alias("doc_id"), "key")
+    return texts.join(by_text.agg(listed), ["doc_id", "key"], "left")
 
 
-def _shared(signed: DataFrame, matching: Matching) -> DataFrame:
+@contextmanager
+def _shared(
+    docs: DataFrame, sign: Callable, matching: Matching, n_shards: int
+) -> Iterator[DataFrame]:
     """The windows whose signature separate runs have, with the first document as ``source_id``.
 
     ``shift`` leads from a place in the document to the matching place in its source. The
     ``signature`` is null where a window and its source are its only holders.
     """
-    with stored_briefly(signed) as windows:
-        # A window that goes on beyond its anchor holds its signature in several places.
-        has_others = (F.count("*") > 2) | F.max(F.col("last") > F.col("anchor"))
-        sources = stored(
-            windows.groupBy("signature")
-            .agg(
-                _earliest(windows).alias("source"),
-                F.max("doc_id").alias("latest"),
-                (F.max("last") - F.min("first") >= matching.min_words).alias("lie_apart"),
-                has_others.alias("has_others"),
-            )
-            .where("source.source_id < latest OR lie_apart")
-            .select("signature", "source.*", "has_others")
-        )
-        signature = F.when(F.col("has_others"), F.col("signature")).alias("signature")
-        shift = (F.col("at") - F.col("anchor")).alias("shift")
-        matched = windows.join(sources, "signature")
-        return stored(matched.select("doc_id", "first", "last", "source_id", shift, signature))
 
+    def repeats_itself(windows: np.ndarray) -> np.ndarray:
+        return windows["last"] - windows["first"] >= matching.min_words
 
-def _earliest(places: DataFrame) -> Column:
-    """The aggregate first of some stored ``places``, as a record of ``source_id`` and ``at``.
+    maxima = {
+        "latest": lambda windows: windows["doc_id"],
+        "highest": lambda windows: windows["last"],
+        "minus_lowest": lambda windows: -windows["first"],
+        # A window that goes on beyond its anchor holds its signature in several places.
+        "goes_on": lambda windows: windows["last"] > windows["anchor"],
+    }
+    signature = F.expr("if(n_holders > 2 OR goes_on = 1, signature, NULL) AS signature")
+    lie_apart = F.col("highest") + F.col("minus_lowest") >= matching.min_words
+    signer = partial(sign, matching)
+    with recurring(docs, signer, _WINDOWS, n_shards, maxima, repeats_itself) as windows:
+        matched = windows.where((F.col("source_id") < F.col("latest")) | lie_apart)
+        yield matched.select("doc_id", "first", "last", "source_id", _shift(), signature)
 
-    Spark sorts all rows to find a least record, so the two share one number wherever they fit.
-    """
-    low, high, last = places.agg(F.min("doc_id"), F.max("doc_id"), F.max("anchor")).first()
-    n_bits = (last or 0).bit_length()
-    if low is None or max(-low, high).bit_length() + n_bits > 63:
-        return F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("anchor").alias("at")))
-    least = F.min(F.shiftleft("doc_id", n_bits) + F.col("anchor"))
-    at = least.bitwiseAND(2**n_bits - 1).cast("int")
-    return F.struct(F.shiftright(least, n_bits).alias("source_id"), at.alias("at"))
+
+def _shift() -> Column:
+    return (F.col("at") - F.col("anchor")).alias("shift")
 
 
 def _follows_source(matching: Matching) -> Column:
@@ -206,18 +224,18 @@ def _contested(
     return crowded.join(stored(unexplained.select("signature").distinct()), "signature", "semi")
 
 
-def _with_other_holders(found: DataFrame, holders: DataFrame, matching: Matching) -> DataFrame:
+def _with_other_holders(
+    found: DataFrame, holders: DataFrame, matching: Matching, n_shards: int
+) -> DataFrame:
     """``found`` and what its unexplained runs repeat of the ``shared`` runs of the ``holders``."""
-    text = F.array_join("segments", "").alias("text")
-    shingles = holders.select("doc_id", text, "shared").mapInArrow(
-        partial(_sign_shingles, matching), "signature long, doc_id long, anchor int, kind byte"
-    )
-    places = _recurring(shingles)
+    texts = holders.select("doc_id", F.array_join("segments", "").alias("text"), "shared")
     joint = F.when(F.col("kind") != _ALONE, F.col("signature")).alias("joint")
     seen = F.collect_list(F.struct("anchor", "n_holders", joint)).alias("seen")
-    repeating = places.where(_follows_source(matching)).groupBy("doc_id").agg(seen)
-    with bucketed_briefly(holders.drop("shared").join(repeating, "doc_id"), "doc_id") as askers:
-        return found.union(_news(_in_blocks(found, askers, holders, places, matching), found))
+    with recurring(texts, partial(_sign_shingles, matching), _PLACES, n_shards) as shingles:
+        places = shingles.select("*", _shift()).drop("at")
+        repeating = places.where(_follows_source(matching)).groupBy("doc_id").agg(seen)
+        with bucketed_briefly(holders.drop("shared").join(repeating, "doc_id"), "doc_id") as askers:
+            return found.union(_news(_in_blocks(found, askers, holders, places, matching), found))
 
 
 def _in_blocks(
@@ -238,14 +256,14 @@ def _in_blocks(
     block, exhausted = FIRST_BLOCK, places.select("signature", "doc_id", "anchor").limit(0)
     further, spans = found.limit(0), F.collect_set(F.struct("start", "end")).alias("gone")
     while True:
-        gone = found.union(further).groupBy("key").agg(spans)
-        rest = waiting.join(gone, "key", "left").select("doc_id", text, "seen", "gone")
+        marked = _with_passages(waiting, found.union(further), spans)
+        rest = marked.select("doc_id", text, "seen", "gone")
         probes = rest.mapInArrow(partial(_sign_rarest, matching), f"{_WINDOWS}, n_holders long")
         probes = stored(probes.join(exhausted, exhausted.columns, "left_anti"))
         if probes.isEmpty():
             return further
         matched = probes.join(sources.where(F.col("turn") < block), "signature")
-        matched = matched.withColumn("shift", F.col("at") - F.col("anchor"))
+        matched = matched.select("*", _shift())
         further = further.union(_verified(matched, holders, matching))
         tried = probes.where(F.col("n_holders") <= block).select(*exhausted.columns)
         block, exhausted = block * BLOCK_GROWTH, exhausted.union(tried)
@@ -261,19 +279,6 @@ def _news(passages: DataFrame, found: DataFrame) -> DataFrame:
     return stored(distinct.join(known, inside, "anti").select("key", "start", "end", "source.*"))
 
 
-def _recurring(shingles: DataFrame) -> DataFrame:
-    """The places of shingles that recur, with ``n_holders`` and the first as their source."""
-    with stored_briefly(shingles) as places:
-        totals = stored(
-            places.groupBy("signature")
-            .agg(_earliest(places).alias("source"), F.count("*").alias("n_holders"))
-            .where("n_holders > 1")
-            .select("signature", "source.*", "n_holders")
-        )
-        matched = places.join(totals, "signature")
-        return stored(matched.withColumn("shift", F.col("at") - F.col("anchor")).drop("at"))
-
-
 def _verified(shared: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     """Merge the windows with one source and shift into a candidate, and check that on the words."""
     # A margin lets the check follow a passage beyond the windows that happened to match.
