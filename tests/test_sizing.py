@@ -17,3 +17,15 @@ def test_category_rates_spread_their_orders_over_enough_tasks(spark, small, monk
     assert max(map(int, re.findall(r"hashpartitioning\(order_id#\d+, (\d+)\)", plan))) >= 20
     assert "collect_set" not in plan
     assert_same_rows(rates, expected)
+
+
+def test_category_rates_keep_their_tasks_when_returns_are_too_many_to_broadcast(
+    spark, small, configure
+):
+    expected = list(map(tuple, rate_by_category(spark, small).collect()))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "601"})
+    rates = rate_by_category(spark, small)
+    plan = rates._jdf.queryExecution().executedPlan().toString()
+    n_tasks = re.findall(r"Exchange hashpartitioning\(order_id#\d+, (\d+)\)", plan)
+    assert len(n_tasks) == 3 and len(set(n_tasks)) == 1
+    assert_same_rows(rates, expected)
